@@ -14,7 +14,8 @@ def _features(lines: str) -> str:
     SELECT product_id, aisle_id, department_id, count(DISTINCT user_id) AS n_users,
            median(order_dow)::DOUBLE AS median_dow,
            median(order_hour_of_day)::DOUBLE AS median_hour_of_day,
-           avg(nullif(days_since_prior_order, 'NaN')) AS mean_days_between_orders,
+           avg(days_since_prior_order) FILTER (NOT isnan(days_since_prior_order))
+               AS mean_days_between_orders,
            median(add_to_cart_order)::DOUBLE AS median_cart_position,
            coalesce(sum(reordered), 0)::BIGINT AS total_reordered
     FROM ({lines}) WHERE aisle_id IS NOT NULL AND department_id IS NOT NULL GROUP BY ALL

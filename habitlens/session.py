@@ -25,7 +25,9 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session; without ``master``, the one given to ``spark-submit`` applies."""
+    """The active session as it is, or a new one; ``master`` defaults to ``spark-submit``'s."""
+    if active := SparkSession.getActiveSession():
+        return active
     conf = SparkConf().setAppName(app_name).setAll(list({**SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

@@ -35,9 +35,13 @@ def read_csv(
     in_file_order = StructType(
         [schema[field.name] if field.name in schema.names else field for field in header.schema]
     )
+    # Spark can compare the header of every part file with the schema only if all columns have
+    # names; it calls a nameless one ``_c`` plus its place.
+    nameless = any(name == f"_c{place}" for place, name in enumerate(header.columns))
     rows = spark.read.csv(
         path,
         schema=in_file_order,
+        enforceSchema=nameless,
         multiLine=line_breaks,
         nullValue=_UNUSED_NULL_MARKER,
         mode="FAILFAST",

@@ -99,7 +99,8 @@ PURCHASES_PROFILE = " UNION ALL ".join(
            CASE WHEN '{name}' = 'days_since_prior_order' THEN 'float'
                 WHEN min(v) < -2147483648 OR max(v) > 2147483647 THEN 'bigint'
                 ELSE 'int' END AS narrow_type
-    FROM (SELECT nullif({name}::DOUBLE, 'NaN') AS v FROM purchases JOIN products USING (product_id))
+    FROM (SELECT if(isnan({name}::DOUBLE), NULL, {name}::DOUBLE) AS v
+          FROM purchases JOIN products USING (product_id))
     """
     for name in (*PURCHASES.columns, "aisle_id", "department_id")
 )
