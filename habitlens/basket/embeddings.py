@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from habitlens.basket.features import GAP
 from habitlens.basket.history import SHELF
-from habitlens.functions.arrays import constant, indicators
+from habitlens.functions.arrays import constant, one_hot
 from habitlens.functions.numbers import finite
 from habitlens.ml import silhouette
 from habitlens.ml.clustering import Clustering, elbow, elbow_ratios, kmeans
@@ -53,7 +53,7 @@ def embeddings(vectors: Vectors, clustering: Clustering) -> DataFrame:
         "indx",
         F.lit(count).alias("cluster_count"),
         "cluster",
-        F.concat(vectors.dense(), indicators(F.array("cluster"), count)).alias("embedding"),
+        F.concat(vectors.dense(), one_hot(F.col("cluster"), count)).alias("embedding"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from habitlens.churn.customers import clean, examples
 from habitlens.errors import ModelStateError
-from habitlens.ml.classifiers import LinearModel, Logistic
+from habitlens.ml.classifiers import LinearModel, Logistic, with_verdict
 from habitlens.ml.encoding import Encoding
 from habitlens.operators.reshaping import small_table
 from habitlens.plans.staging import materialize
@@ -47,7 +47,10 @@ class ChurnModel:
 
     def score(self, subscribers: DataFrame) -> DataFrame:
         """Score a table or a stream. A record with a missing or unseen value is not ``scored``."""
-        encoded = subscribers.select("customer_id", self.encoding.features().alias("features"))
-        return self.linear(encoded).select(
-            "customer_id", F.col("features").isNotNull().alias("scored"), "probability", "predicted"
+        encoded = subscribers.select(
+            "customer_id",
+            self.encoding.covers().alias("scored"),
+            self.encoding.features().alias("features"),
         )
+        probability = F.when(F.col("scored"), self.linear.probability(F.col("features")))
+        return with_verdict(encoded, probability).drop("features")

@@ -7,7 +7,7 @@ from habitlens.courses.facts import STATUSES, homework
 from habitlens.functions.dates import elapsed_days
 from habitlens.functions.numbers import percent
 from habitlens.operators import quantiles
-from habitlens.plans.staging import materialize
+from habitlens.plans.staging import lookup_table, materialize
 
 MODULE = ["course_title", "module_number"]
 
@@ -39,7 +39,7 @@ def student_spans(facts: DataFrame) -> DataFrame:
     start, finish = F.col("start_date"), F.col("finish_date")
     return (
         _finished_homework(facts)
-        .join(materialize(ends.toDF(*MODULE, "first_lesson", "last_lesson")), MODULE)
+        .join(lookup_table(ends.toDF(*MODULE, "first_lesson", "last_lesson")), MODULE)
         .where(on_first | on_last)
         .groupBy(*MODULE, "student_id")
         .agg(

@@ -10,15 +10,16 @@ from habitlens.sources import schemas
 from habitlens.sources.parquet import write_tables
 from habitlens.sources.validation import require_columns
 
-PAGE_SCHEMA = """
-struct<response: struct<items: array<struct<
+# The part of a page's ``response.items`` that is used.
+ITEMS_SCHEMA = """
+array<struct<
     id: bigint,
     date: bigint,
     text: string,
     views: struct<count: bigint>,
     likes: struct<count: bigint>,
     comments: struct<count: bigint>
->>>>
+>>
 """
 
 
@@ -36,8 +37,9 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
 def flat_posts(parsed: DataFrame) -> DataFrame:
     """One row per item of each page; a post that is on several pages repeats."""
     text = F.col("item.text")
-    entries = parsed.select("page_id", "fetched_at", F.posexplode("items").alias("place", "item"))
-    return entries.select(
+    # For a plain posexplode, Spark adds a filter on the list that would parse each page again.
+    entries = parsed.select("*", F.posexplode_outer("items").alias("place", "item"))
+    return entries.dropna(subset="place").select(
         "page_id",
         "fetched_at",
         (F.col("place") + 1).alias("item_no"),
@@ -66,8 +68,7 @@ def _items(body: Column) -> Column:
 
     Unlike ``from_json``, the variant parser is strict about syntax, and a field of the wrong type
     costs only that field. Both stop reading after the first value, so the body is put in an
-    envelope whose end is only reached if nothing trails it.
+    envelope that trailing text would break.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}')))
-    read = F.try_variant_get(envelope, "$", f"struct<page: {PAGE_SCHEMA}, whole: boolean>")
-    return F.when(read["whole"], read["page"]["response"]["items"])
+    envelope = F.try_parse_json(F.concat(F.lit('[{"page":'), body, F.lit("}]")))
+    return F.try_variant_get(envelope, "$[0].page.response.items", ITEMS_SCHEMA)

@@ -32,9 +32,7 @@ def level_index(value: Column, levels: list[str]) -> Column:
     return F.nullifzero(place) - 1
 
 
-def indicators(places: Column, width: int) -> Column:
-    """``width`` doubles: 1 at each of the given places, counted from 0, and 0 elsewhere."""
-    return F.transform(
-        constant(list(range(width)), "array<bigint>"),
-        lambda place: F.array_contains(places, place).cast("double"),
-    )
+def one_hot(place: Column, width: int) -> Column:
+    """``width`` doubles: 1 at the place, counted from 0, and 0 elsewhere; null for a null place."""
+    zeros = [0.0] * (width - 1)
+    return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), width - place, width)

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from habitlens.functions.arrays import array_total, constant, dot
 from habitlens.functions.numbers import TOLERANCE
+from habitlens.ml.centers import as_centers
+from habitlens.ml.sums import add_up
 from habitlens.ml.vectors import Vectors
-from habitlens.plans.parallel import run_jobs
+from habitlens.operators.points import Block
 
 
 @dataclass(frozen=True)
@@ -25,16 +25,19 @@ class Projection:
 
     @classmethod
     def fit(cls, vectors: Vectors) -> "Projection":
-        """Each direction is signed so that its largest entry is positive, which makes it unique."""
+        """One pass sums the second moments, where MLlib's PCA takes five over dense vectors.
+
+        Each direction is signed so that its largest entry is positive, which makes it unique.
+        """
         width, numeric = len(vectors.names), len(vectors.numeric_names)
-        if vectors.count < 2:
-            return cls(np.zeros(width), np.zeros((2, width)), numeric)
-        dense = vectors.points.select(array_to_vector(vectors.dense()).alias("vector"))
-        mean, directions = run_jobs(
-            dense.sparkSession,
-            lambda: dense.agg(Summarizer.mean(F.col("vector"))).first()[0].toArray(),
-            lambda: PCA(k=2, inputCol="vector").fit(dense).pc.toArray().T,
-        )
+
+        def tally(batch: pa.RecordBatch) -> list[np.ndarray]:
+            dense = as_centers(Block.of(batch), width)
+            return [dense.sum(axis=0), dense.T @ dense]
+
+        sums = add_up(vectors.points, tally, [(width,), (width, width)])
+        mean, moments = (total / max(vectors.count, 1) for total in sums)
+        directions = np.linalg.eigh(moments - np.outer(mean, mean)).eigenvectors.T[[-1, -2]]
         magnitudes = np.abs(directions)
         largest = (magnitudes >= magnitudes.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)
         return cls(mean, directions * np.sign(directions[(0, 1), largest])[:, None], numeric)

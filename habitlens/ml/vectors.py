@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.functions.arrays import indicators, level_index
+from habitlens.functions.arrays import level_index, one_hot
 from habitlens.operators.reshaping import distinct_levels
 from habitlens.plans.parallel import run_jobs
 
@@ -18,7 +19,7 @@ class Vectors:
     points: DataFrame
     count: int
     numeric_names: list[str]
-    one_hot_names: list[str]
+    levels: dict[str, list[str]]
 
     @classmethod
     def encode(
@@ -28,22 +29,29 @@ class Vectors:
         levels, count = run_jobs(
             df.sparkSession, lambda: distinct_levels(df, categorical), df.count
         )
-        names, places = [], []
-        for column in categorical:
-            places.append(len(names) + level_index(F.col(column), levels[column]))
-            names += [f"{column}_{level}" for level in levels[column]]
+        places = (
+            start + level_index(F.col(column), levels[column])
+            for column, start in zip(levels, _block_starts(levels))
+        )
         points = df.select(
             F.col(key).alias("id"),
             F.array(*numeric).cast("array<double>").alias("coordinates"),
             F.array(*places).cast("array<bigint>").alias("categories"),
         )
-        return cls(points, count, list(numeric), names)
+        return cls(points, count, list(numeric), levels)
 
     @property
     def names(self) -> list[str]:
         """The name of every place of a vector."""
-        return self.numeric_names + self.one_hot_names
+        places = (f"{name}_{level}" for name, levels in self.levels.items() for level in levels)
+        return [*self.numeric_names, *places]
 
     def dense(self) -> Column:
         """The whole vector of a row of ``points``."""
-        return F.concat("coordinates", indicators(F.col("categories"), len(self.one_hot_names)))
+        layout = enumerate(zip(_block_starts(self.levels), map(len, self.levels.values())))
+        blocks = (one_hot(F.get("categories", i) - start, width) for i, (start, width) in layout)
+        return F.concat("coordinates", *blocks)
+
+
+def _block_starts(levels: dict[str, list[str]]) -> list[int]:
+    return list(accumulate(map(len, levels.values()), initial=0))

@@ -20,13 +20,17 @@ _SEED = 17
 
 @dataclass(frozen=True)
 class CellTree:
-    """Node ``i`` sends points above ``cuts[i]`` on ``axes[i]`` to ``children[i] + 1``, and the
-    others to ``children[i]``. A leaf has child 0; its node number is its cell."""
+    """A tree over the ``numeric`` coordinates of the points, followed by their categories.
+
+    Node ``i`` sends points above ``cuts[i]`` on ``axes[i]`` to ``children[i] + 1``, and the others
+    to ``children[i]``. A leaf has child 0; its node number is its cell.
+    """
 
     axes: list[int]
     cuts: list[float]
     children: list[int]
     depth: int
+    numeric: int
     dimensions: int
 
     @classmethod
@@ -35,13 +39,13 @@ class CellTree:
         fraction = min(1.0, 1.5 * fewest / cell_rows, MAX_SAMPLE_ROWS / count)
         drawn = points.select("coordinates", "categories").sample(fraction, _SEED)
         sample = Block.of(drawn.toArrow())
-        values = _axis_values(sample)
+        values, numeric = _axis_values(sample), sample.coordinates.shape[1]
         axes, cuts, children, depth = [], [], [], 0
         level = [values]
         while level:
             first_child, below = len(axes) + len(level), []
             for members in level:
-                split = _best_split(members, sample.coordinates.shape[1], fewest)
+                split = _best_split(members, numeric, fewest)
                 axis, cut = split or (0, 0.0)
                 axes.append(axis)
                 cuts.append(cut)
@@ -50,7 +54,7 @@ class CellTree:
                     above = members[:, axis] > cut
                     below += [members[~above], members[above]]
             level, depth = below, depth + 1
-        return cls(axes, cuts, children, depth, values.shape[1])
+        return cls(axes, cuts, children, depth, numeric, values.shape[1])
 
     def route(self, points: DataFrame) -> DataFrame:
         """The points with the ``cell`` that each falls in."""
@@ -58,12 +62,13 @@ class CellTree:
         cuts = constant(self.cuts, "array<double>")
 
         def descend(node: Column, _: Column) -> Column:
-            above = F.get("_axes", F.get(axes, node)) > F.get(cuts, node)
-            child = F.get(children, node)
+            axis, child = F.get(axes, node), F.get(children, node)
+            category = F.get("categories", axis - self.numeric).cast("double")
+            above = F.coalesce(F.get("coordinates", axis), category) > F.get(cuts, node)
             return F.when(child > 0, child + above.cast("int")).otherwise(node)
 
         cell = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
-        return points.withColumn("_axes", _axes_column()).withColumn("cell", cell).drop("_axes")
+        return points.withColumn("cell", cell)
 
 
 @dataclass(frozen=True)
@@ -82,8 +87,9 @@ class CellBoxes:
             F.expr(f"array({', '.join(f'{end}(axes[{i}])' for i in range(tree.dimensions))})")
             for end in ("min", "max")
         )
+        axes = F.concat("coordinates", F.col("categories").cast("array<double>"))
         measured = (
-            routed.select("cell", _axes_column().alias("axes"))
+            routed.select("cell", axes.alias("axes"))
             .groupBy("cell")
             .agg(F.count("*").alias("size"), lowest.alias("low"), highest.alias("high"))
             .toArrow()
@@ -116,10 +122,6 @@ class CellBoxes:
         return rows, cells
 
 
-def _axes_column() -> Column:
-    return F.concat("coordinates", F.col("categories").cast("array<double>"))
-
-
 def _axis_values(points: Block) -> np.ndarray:
     return np.hstack([points.coordinates, points.categories.astype(float)])
 

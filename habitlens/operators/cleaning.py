@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.numbers import TOLERANCE, parse_decimal
 from habitlens.operators import quantiles
-from habitlens.plans.staging import materialize
+from habitlens.plans.staging import lookup_table
 
 
 def repair_number(df: DataFrame, column: str, fallback: Column, raw: str) -> DataFrame:
@@ -50,7 +50,7 @@ def high_outliers(
     A group of one row has none.
     """
     limit = F.avg(column) + deviations * F.stddev_samp(column)
-    thresholds = materialize(df.groupBy(*keys).agg(limit.alias(threshold)))
+    thresholds = lookup_table(df.groupBy(*keys).agg(limit.alias(threshold)))
     return df.join(thresholds, list(keys)).where(F.col(column) - F.col(threshold) > TOLERANCE)
 
 

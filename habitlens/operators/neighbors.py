@@ -25,8 +25,9 @@ from habitlens.operators.tiles import BLOCK_ROWS, cogroup_tiles
 from habitlens.plans.parallel import run_jobs
 from habitlens.plans.staging import materialize
 
-# Queries are matched in slices whose distance matrix fits the processor's cache.
-_SLICE_ROWS = 128
+# An item this much beyond the k-th distance may still tie with it.
+_TIE_MARGIN = 2 * TOLERANCE
+
 _FEWEST_CELL_SAMPLES = 32
 
 
@@ -123,50 +124,40 @@ class NeighborSearch:
         return tiles.applyInArrow(match_tile, schema)
 
     def _match(self, query_rows: pa.Table, item_rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        """The matches in one tile, and each query's radius after them."""
+        """The matches in one tile, whose items are in id order, and each query's new radius."""
         queries, items = Block.of(query_rows), Block.of(item_rows)
+        rows, columns = self._shortlist(query_rows, item_rows)
+        distances = np.sqrt(queries[rows].paired_squares(items[columns]))
+        nearest_first = np.lexsort((np.rint(distances * TIE_SCALE), rows))
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best, kth = nearest_first[places < self.k], nearest_first[places == self.k - 1]
         radii = query_rows["radius"].to_numpy().copy()
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for start in range(0, len(queries) if len(items) else 0, _SLICE_ROWS):
-            part = slice(start, start + _SLICE_ROWS)
-            barred = None
-            if self.apart:
-                own = query_rows[self.apart][part].to_numpy()
-                barred = own[:, None] == item_rows[self.apart].to_numpy()
-            rows, columns, distances = _nearest(queries[part], items, self.k, radii[part], barred)
-            found.append((start + rows, columns, distances))
-        rows, columns, distances = map(np.concatenate, zip(*found))
-        kth = _place_in_run(rows) == self.k - 1
-        radii[rows[kth]] = distances[kth] + 2 * TOLERANCE
+        radii[rows[kth]] = distances[kth] + _TIE_MARGIN
         matches = {
-            "id": query_rows["id"].take(rows),
-            "neighbor_id": item_rows["id"].take(columns),
-            "distance": distances,
-            **{name: item_rows[name].take(columns) for name in self.carry},
+            "id": query_rows["id"].take(rows[best]),
+            "neighbor_id": item_rows["id"].take(columns[best]),
+            "distance": distances[best],
+            **{name: item_rows[name].take(columns[best]) for name in self.carry},
         }
         return pa.table(matches), radii
 
+    def _shortlist(self, query_rows: pa.Table, item_rows: pa.Table) -> tuple[np.ndarray, ...]:
+        """The rows of the pairs that are worth measuring exactly, in ascending order.
 
-def _nearest(
-    queries: Block, items: Block, k: int, radii: np.ndarray, barred: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, item rows and distances of each query's best matches, nearest first.
-
-    Fast, slightly inexact distances make a shortlist that is wide enough for their error and for
-    ties; only the shortlist is measured exactly.
-    """
-    squares, error = queries.all_squares(items)
-    if barred is not None:
-        np.copyto(squares, np.inf, where=barred)
-    if len(items) > k:
-        kth = np.partition(squares, k - 1, axis=1)[:, k - 1]
-        radii = np.minimum(radii, np.sqrt(kth.clip(0) + error) + 2 * TOLERANCE)
-    shortlist = np.flatnonzero(squares < (radii**2 + error)[:, None])
-    rows, columns = np.divmod(shortlist, len(items))
-    distances = np.sqrt(queries[rows].paired_squares(items[columns]))
-    order = np.lexsort((np.rint(distances * TIE_SCALE), rows))
-    best = order[_place_in_run(rows) < k]
-    return rows[best], columns[best], distances[best]
+        The cut is made on fast, inexact distances, and is wide enough for their error and for ties.
+        """
+        radii, pairs = query_rows["radius"].to_numpy(), [np.empty(0, int)]
+        for part, squares, error in Block.of(query_rows).all_squares(Block.of(item_rows)):
+            if self.apart:
+                own, theirs = query_rows[self.apart][part], item_rows[self.apart]
+                np.copyto(squares, np.inf, where=own.to_numpy()[:, None] == theirs.to_numpy())
+            limits = radii[part]
+            if item_rows.num_rows > self.k:
+                kth = np.partition(squares, self.k - 1, axis=1)[:, self.k - 1]
+                limits = np.minimum(limits, np.sqrt(kth.clip(0) + error) + _TIE_MARGIN)
+            near = np.flatnonzero(squares < (limits**2 + error)[:, None])
+            pairs.append(part.start * item_rows.num_rows + near)
+        return np.divmod(np.concatenate(pairs), item_rows.num_rows)
 
 
 def _further_visits(
@@ -183,10 +174,6 @@ def _further_visits(
     )
 
 
-def _place_in_run(ascending: np.ndarray) -> np.ndarray:
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
-
-
 def _cell_sizes(routed: DataFrame, tree: CellTree) -> list[int]:
     """The rows in each node of the tree, whose size is bounded by that of its sample."""
     sizes = dict(routed.groupBy("cell").count().collect())

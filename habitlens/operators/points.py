@@ -5,13 +5,16 @@ A *points table* has a unique ``id``, ``coordinates`` (array<double>) and ``cate
 with 170 dimensions crosses the network as eight numbers.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 # Two one-hot blocks that differ do so in two places.
-MISMATCH = 2.0
+MISMATCH = 2
+
+_BUFFER_VALUES = 100_000
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,18 +47,31 @@ class Block:
         differing = (self.categories != other.categories).sum(axis=1)
         return ((self.coordinates - other.coordinates) ** 2).sum(axis=1) + MISMATCH * differing
 
-    def all_squares(self, other: "Block") -> tuple[np.ndarray, float]:
-        """Squared distances to all of ``other`` from one matrix product, and their error bound."""
-        origin = self.coordinates[0]
+    def all_squares(self, other: "Block") -> Iterator[tuple[slice, np.ndarray, float]]:
+        """Squared distances to all of ``other``, from a matrix product and so slightly inexact.
+
+        Yields a slice of this block, its distances and a bound of their error. The distances
+        share one buffer that fits the processor's cache, so they last until the next slice.
+        """
+        if not len(self) or not len(other):
+            return
+        origin = np.median(other.coordinates, axis=0)
         here, there = self.coordinates - origin, other.coordinates - origin
         here_norms, there_norms = (here**2).sum(axis=1), (there**2).sum(axis=1)
         left = np.column_stack([-2 * here, here_norms, np.ones(len(here))])
-        right = np.column_stack([there, np.ones(len(there)), there_norms])
-        squares = left @ right.T
-        if self.categories.size:
-            differing = np.zeros(squares.shape, np.min_scalar_type(self.categories.shape[1]))
-            for mine, theirs in zip(self.categories.T, other.categories.T.copy()):
-                differing += (mine[:, None] != theirs).view(np.uint8)
-            squares += MISMATCH * differing
-        noise = 4 * left.shape[1] * np.finfo(float).eps
-        return squares, noise * (here_norms.max() + there_norms.max())
+        right = np.column_stack([there, np.ones(len(there)), there_norms]).T.copy()
+        error = 4 * len(right) * np.finfo(float).eps * (here_norms.max() + there_norms.max())
+        codes = [
+            np.unique(values, return_inverse=True)[1].astype(np.min_scalar_type(len(values)))
+            for values in np.vstack([self.categories, other.categories]).T
+        ]
+        buffer = np.empty((1 + _BUFFER_VALUES // len(other), len(other)))
+        for start in range(0, len(self), len(buffer)):
+            part = slice(start, min(start + len(buffer), len(self)))
+            squares = np.matmul(left[part], right, out=buffer[: part.stop - start])
+            if codes:
+                differing = np.zeros(squares.shape, np.min_scalar_type(MISMATCH * len(codes)))
+                for values in codes:
+                    differing += (values[part, None] != values[len(self) :]).view(np.uint8)
+                squares += MISMATCH * differing
+            yield part, squares, error

@@ -11,7 +11,7 @@ from habitlens.functions.nulls import is_true
 from habitlens.functions.numbers import percent, sample_variance, without_nan
 from habitlens.operators import quantiles
 from habitlens.operators.reshaping import fill_gaps, long_levels, long_numbers
-from habitlens.plans.staging import materialize
+from habitlens.plans.staging import lookup_table
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
@@ -115,7 +115,7 @@ def histogram(
     low, high = F.col("_low"), F.col("_high")
     ranges = values.groupBy(key).agg(F.min("value").alias("_low"), F.max("value").alias("_high"))
     counts = (
-        values.join(materialize(ranges), key)
+        values.join(lookup_table(ranges), key)
         .groupBy(key, low, high, equal_width_bin(F.col("value"), low, high, bins).alias("bin"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in series.items()))
     )

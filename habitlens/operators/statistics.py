@@ -15,7 +15,7 @@ from habitlens.functions.arrays import constant
 from habitlens.functions.numbers import TOLERANCE, finite, sample_variance
 from habitlens.operators import quantiles
 from habitlens.operators.reshaping import fill_gaps
-from habitlens.plans.staging import materialize
+from habitlens.plans.staging import lookup_table
 
 # The two-sided 95% point of the standard normal distribution.
 Z_95 = 1.96
@@ -107,7 +107,7 @@ def fence_outliers(values: DataFrame, keys: Sequence[str], reach: float = 1.5) -
         .withColumns({"lower_fence": F.col("p25") - margin, "upper_fence": F.col("p75") + margin})
     )
     return (
-        values.join(materialize(fences), list(keys))
+        values.join(lookup_table(fences), list(keys))
         .groupBy(*fences.columns)
         .agg(
             F.count_if(F.col("lower_fence") - F.col("value") > TOLERANCE).alias("low_outliers"),

@@ -5,11 +5,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from habitlens.errors import TooManyValues
 from habitlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +42,18 @@ def materialize(df: DataFrame) -> DataFrame:
     which Spark does not do for a side that comes straight out of an aggregation. The folder is
     made here and is removed when the application ends.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "stage")
-    df.write.parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stage(df)[0]
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
+    """``materialize`` for per-group figures that are joined back to the groups' rows.
+
+    If they turn out to be small they are broadcast, so the rows are not shuffled by a key that has
+    few values. Beyond ``MAX_BROADCAST_BYTES`` they take part in an ordinary, splittable join.
+    """
+    stored, path = _stage(df)
+    small = files.size_in_bytes(df.sparkSession, path) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if small else stored
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -53,3 +62,11 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise TooManyValues(f"more than {limit} {what}")
     return rows
+
+
+def _stage(df: DataFrame) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = new_folder(spark, "stage")
+    df.write.parquet(path)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path), path

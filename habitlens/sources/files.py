@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, file)

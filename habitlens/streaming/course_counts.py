@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from habitlens.courses.facts import School, homework, lesson_facts
 from habitlens.courses.workload import REPORT_PERIOD, Period, open_months
 from habitlens.functions.dates import month_start
-from habitlens.plans.staging import materialize
+from habitlens.plans.staging import lookup_table
 from habitlens.sources import schemas
 from habitlens.sources.files import child
 from habitlens.sources.stored import StoredTable
@@ -71,7 +71,7 @@ class NewStudents(MonthlyCount):
             .select("course_title", "first.*")
         )
         return (
-            attempts.join(materialize(first_homework), ["course_title", *lesson])
+            attempts.join(lookup_table(first_homework), ["course_title", *lesson])
             .select("course_title", month_start(F.col("start_date")).alias("month"), "student_id")
             .dropna()
             .dropDuplicates()
