@@ -70,8 +70,6 @@ def popularity(facts: DataFrame, audiences: DataFrame) -> DataFrame:
     typical = quantiles.discrete_distribution(sizes, [], "student_count").agg(quantiles.median())
     return (
         facts.dropna(subset="course_title")
-        .select("course_title", "course_field")
-        .distinct()
         .groupBy("course_title")
         .agg(F.min("course_field").alias("course_field"))
         .join(sizes, "course_title", "left")

@@ -17,8 +17,6 @@ def boundaries(facts: DataFrame) -> DataFrame:
     lesson = F.struct("lesson_number", "lesson_title")
     return (
         homework(facts)
-        .select(*MODULE, "lesson_number", "lesson_title")
-        .distinct()
         .groupBy(*MODULE, "lesson_number")
         .agg(F.min("lesson_title").alias("lesson_title"))
         .groupBy(*MODULE)

@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep a stored result current.
 
-No row is ever too late, so there are no watermarks. Each result equals its batch counterpart for
-any order of arrival, batching or restart.
+Each result equals its batch counterpart for any order of arrival, batching or restart.
+
+What a job remembers lives in its tables, not in Spark's state store. No row is ever too late, so
+no watermark could expire that state, and a stateful query runs without adaptive execution, which
+is what splits the hot keys of a batch's joins.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from habitlens.courses.facts import School, homework, lesson_facts
 from habitlens.courses.workload import REPORT_PERIOD, Period, open_months
 from habitlens.functions.dates import month_start
-from habitlens.plans.staging import lookup_table
+from habitlens.plans.staging import lookup_table, materialize
 from habitlens.sources import schemas
 from habitlens.sources.files import child
 from habitlens.sources.stored import StoredTable
@@ -18,10 +18,11 @@ from habitlens.streaming.folded import FoldedTable
 from habitlens.streaming.job import StreamingJob
 
 _KEYS = ["course_title", "month"]
+_LESSON = ["module_number", "lesson_number"]
 
 
 class MonthlyCount(StreamingJob):
-    """A stateful count of homework rows whose changes are stored after every batch."""
+    """A stored count per course and month, to which every batch adds its own."""
 
     schema = schemas.PROGRESS_PHASES
     count_name: ClassVar[str]
@@ -32,7 +33,7 @@ class MonthlyCount(StreamingJob):
         self._counts = FoldedTable(
             StoredTable(spark, child(folder, "counts")),
             f"course_title string, month date, {self.count_name} bigint",
-            self._latest,
+            lambda rows: rows.groupBy(*_KEYS).agg(F.sum(self.count_name).alias(self.count_name)),
         )
 
     def result(self) -> DataFrame:
@@ -40,17 +41,17 @@ class MonthlyCount(StreamingJob):
         return self._counts.read()
 
     @abstractmethod
-    def _countable(self, attempts: DataFrame) -> DataFrame:
-        """From homework attempts, one row with a course and a month for each thing to count."""
+    def _take_in(self, attempts: DataFrame, batch_id: int) -> None:
+        """Count the homework attempts of one batch."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = self._countable(homework(lesson_facts(stream, self._school)))
-        counts = rows.groupBy(*_KEYS).agg(F.count("*").alias(self.count_name))
-        return counts.writeStream.outputMode("update").foreachBatch(self._counts.add)
+        def process(phases: DataFrame, batch_id: int) -> None:
+            self._take_in(homework(lesson_facts(phases, self._school)), batch_id)
 
-    def _latest(self, counts: DataFrame) -> DataFrame:
-        """A count never falls, so its greatest stored value is the current one."""
-        return counts.groupBy(*_KEYS).agg(F.max(self.count_name).alias(self.count_name))
+        return stream.writeStream.foreachBatch(process)
+
+    def _count(self, rows: DataFrame, batch_id: int) -> None:
+        self._counts.add(rows.groupBy(*_KEYS).agg(F.count("*").alias(self.count_name)), batch_id)
 
 
 class NewStudents(MonthlyCount):
@@ -61,21 +62,32 @@ class NewStudents(MonthlyCount):
 
     count_name = "new_students"
 
-    def _countable(self, attempts: DataFrame) -> DataFrame:
-        lesson = ["module_number", "lesson_number"]
-        first_homework = (
-            self._school.contents.where("is_homework")
-            .join(self._school.titles(), "course_id")
+    def __init__(self, spark: SparkSession, folder: str, school: School) -> None:
+        super().__init__(spark, folder, school)
+        self._first_homework = lookup_table(
+            school.contents.where("is_homework")
+            .join(school.titles(), "course_id")
             .groupBy("course_title")
-            .agg(F.min(F.struct(*lesson)).alias("first"))
+            .agg(F.min(F.struct(*_LESSON)).alias("first"))
             .select("course_title", "first.*")
         )
-        return (
-            attempts.join(lookup_table(first_homework), ["course_title", *lesson])
+        self._counted = FoldedTable(
+            StoredTable(spark, child(folder, "counted_students")),
+            "course_title string, month date, student_id string",
+        )
+
+    def _take_in(self, attempts: DataFrame, batch_id: int) -> None:
+        starters = (
+            attempts.join(self._first_homework, ["course_title", *_LESSON])
             .select("course_title", month_start(F.col("start_date")).alias("month"), "student_id")
             .dropna()
-            .dropDuplicates()
+            .distinct()
         )
+        unseen = materialize(starters.join(self._counted.read(), starters.columns, "left_anti"))
+        # In this order, a batch that is replayed after a stop still finds its students unseen
+        # for as long as they have not been counted.
+        self._count(unseen, batch_id)
+        self._counted.add(unseen, batch_id)
 
 
 class HomeworkLoad(MonthlyCount):
@@ -89,5 +101,5 @@ class HomeworkLoad(MonthlyCount):
         super().__init__(spark, folder, school)
         self._period = period
 
-    def _countable(self, attempts: DataFrame) -> DataFrame:
-        return open_months(attempts, self._period).dropna()
+    def _take_in(self, attempts: DataFrame, batch_id: int) -> None:
+        self._count(open_months(attempts, self._period).dropna(), batch_id)

@@ -21,15 +21,13 @@ class FoldedTable:
 
     table: StoredTable
     columns: str
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = COMPACT_AFTER
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch, unless it was stored just before a restart."""
         version = self.table.version()
         if version and version.properties.get("batch_id", -1) >= batch_id:
-            # Spark commits the state of a replayed batch only if all its rows are read.
-            rows.write.format("noop").mode("append").save()
             return
         self.table.append(rows, batch_id=batch_id)
         if version and len(version.folders) >= self.compact_after:
@@ -39,4 +37,5 @@ class FoldedTable:
         """The folded rows of all stored batches."""
         if self.table.version() is None:
             return small_table(self.table.spark, [], self.columns)
-        return self.fold(self.table.read())
+        rows = self.table.read()
+        return self.fold(rows) if self.fold else rows

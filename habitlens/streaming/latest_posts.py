@@ -38,9 +38,7 @@ class LatestPosts(StreamingJob):
             _latest,
         )
         self.unreadable = FoldedTable(
-            StoredTable(spark, child(folder, "unreadable_pages")),
-            self.schema.toDDL(),
-            DataFrame.distinct,
+            StoredTable(spark, child(folder, "unreadable_pages")), self.schema.toDDL()
         )
 
     def result(self) -> DataFrame:

@@ -14,11 +14,7 @@ from habitlens.streaming.job import StreamingJob
 
 
 class TopProducts(StreamingJob):
-    """Stores the weight of every user and product, so one that left the top can come back.
-
-    There are nearly as many weights as order lines, too many to hold as streaming state as well,
-    so each batch adds its own counts to the table.
-    """
+    """Stores the weight of every user and product, so one that left the top can come back."""
 
     schema = schemas.PURCHASES
 
