@@ -1,9 +1,11 @@
 """From a user's favourite products and their neighbours to a ranked list."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitlens.functions.numbers import tie_key
+from habitlens.functions.numbers import TOLERANCE, tie_key
 from habitlens.operators.ranking import top_k_within
 
 
@@ -16,8 +18,11 @@ def rank_candidates(
     several places. A user has at most ``k * k`` candidates, however much they have bought.
     """
     score = (F.col("distance") + 1) / F.col("weight")
-    candidates = seeds.join(neighbors, "product_id").select(
-        "user_id", F.col("neighbor_id").alias("product_id"), score.alias("score")
+    candidates = (
+        _with_cutoff(seeds, neighbors, k)
+        .join(neighbors, "product_id")
+        .where(score <= F.col("cutoff"))
+        .select("user_id", F.col("neighbor_id").alias("product_id"), score.alias("score"))
     )
     if distinct:
         candidates = candidates.groupBy("user_id", "product_id").agg(F.min("score").alias("score"))
@@ -39,3 +44,16 @@ def as_lists(ranked: DataFrame) -> DataFrame:
 def products_by_rank() -> Column:
     """Aggregate of a few top-ranked rows: their product ids, best first."""
     return F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+
+
+def _with_cutoff(seeds: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+    """The seeds that have neighbours, with a score above which no candidate can make the list.
+
+    Each is its own neighbour, so ``k`` of them already fill the list at ``1 / weight`` or better.
+    That rules out most candidates before they are shuffled and sorted.
+    """
+    described = neighbors.where(F.col("neighbor_id") == F.col("product_id")).select("product_id")
+    user = Window.partitionBy("user_id")
+    weakest = 1 / F.min("weight").over(user) + TOLERANCE
+    cutoff = F.when(F.count("*").over(user) >= k, weakest).otherwise(math.inf)
+    return seeds.join(described, "product_id").withColumn("cutoff", cutoff)

@@ -142,7 +142,7 @@ def basket_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's list after merging the update files and retraining."""
-    store = Store.open(spark, new_folder(spark, "store"), tables_dir)
+    store = Store(spark, new_folder(spark, "store"), tables_dir)
     updates = read_table(spark, tables_dir, "store_updates")
     return jobs.refresh(_new_workspace(spark), store, updates)
 

@@ -62,14 +62,14 @@ def refresh(
     spark: SparkSession, work_dir: str, store_dir: str, tables_dir: str, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Merge the pending updates, retrain the recommender and publish new lists."""
-    store = Store.open(spark, store_dir, tables_dir)
+    store = Store(spark, store_dir, tables_dir)
     updates = read_table(spark, tables_dir, "store_updates")
     return jobs.refresh(jobs.Workspace(spark, work_dir), store, updates, k)
 
 
 def merge(spark: SparkSession, store_dir: str, tables_dir: str) -> DataFrame:
     """Merge the pending updates into the store and account for their rows."""
-    store = Store.open(spark, store_dir, tables_dir)
+    store = Store(spark, store_dir, tables_dir)
     updates = read_table(spark, tables_dir, "store_updates")
     before = [store.table(name).read() for name in ("products", "purchases")]
     store.merge_all(updates)
@@ -78,7 +78,7 @@ def merge(spark: SparkSession, store_dir: str, tables_dir: str) -> DataFrame:
 
 def sync_catalogue(spark: SparkSession, store_dir: str, tables_dir: str) -> DataFrame:
     """Make the store's catalogue equal to the latest complete one."""
-    store = Store.open(spark, store_dir, tables_dir)
+    store = Store(spark, store_dir, tables_dir)
     changes = store.sync_catalogue(read_table(spark, tables_dir, "store_updates"))
     return changes.products.groupBy("action").count()
 
@@ -102,10 +102,10 @@ def staff_report(spark: SparkSession, tables_dir: str, report_dir: str) -> DataF
 
 
 def post_report(
-    spark: SparkSession, tables_dir: str, report_dir: str, time_zone: str = "UTC"
+    spark: SparkSession, pages_dir: str, report_dir: str, time_zone: str = "UTC"
 ) -> DataFrame:
     """Write the engagement report from the saved feed pages."""
-    return engagement.write_report(spark, tables_dir, report_dir, time_zone)
+    return engagement.write_report(spark, pages_dir, report_dir, time_zone)
 
 
 def satisfaction_study(spark: SparkSession, answers_csv: str, report_dir: str) -> DataFrame:

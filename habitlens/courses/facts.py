@@ -36,29 +36,23 @@ class School:
     contents: DataFrame
     courses: DataFrame
 
-    def titles(self) -> DataFrame:
-        """The courses under the names that the facts use."""
-        return self.courses.select(
-            F.col("id").alias("course_id"),
-            F.col("title").alias("course_title"),
-            F.col("field").alias("course_field"),
-        )
 
+def course_titles(courses: DataFrame) -> DataFrame:
+    """The courses under the column names that the facts use."""
+    return courses.select("id", "title", "field").toDF("course_id", "course_title", "course_field")
 
-def lesson_facts(phases: DataFrame, school: School) -> DataFrame:
-    """Every attempt of a known enrolment with its student, lesson and course.
 
-    An unlisted lesson or course leaves nulls. ``phases`` may be a stream.
-    """
-    enrolments = school.progresses.select(
-        F.col("id").alias("progress_id"), "student_id", "course_id"
-    )
-    return (
-        phases.join(enrolments, "progress_id")
-        .join(school.contents, ["course_id", "module_number", "lesson_number"], "left")
-        .join(school.titles(), "course_id", "left")
-        .select(*FACT_COLUMNS)
-    )
+def enrolled_attempts(phases: DataFrame, progresses: DataFrame, courses: DataFrame) -> DataFrame:
+    """Every attempt of a known enrolment with its student and, if it is listed, its course."""
+    enrolments = progresses.select(F.col("id").alias("progress_id"), "student_id", "course_id")
+    return phases.join(enrolments, "progress_id").join(course_titles(courses), "course_id", "left")
+
+
+def lesson_facts(phases: DataFrame, school: School) -> DataFrame:
+    """``enrolled_attempts`` with what is known of each lesson; an unlisted one leaves nulls."""
+    attempts = enrolled_attempts(phases, school.progresses, school.courses)
+    lesson = ["course_id", "module_number", "lesson_number"]
+    return attempts.join(school.contents, lesson, "left").select(*FACT_COLUMNS)
 
 
 def homework(facts: DataFrame) -> DataFrame:

@@ -2,27 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitlens.courses import audience, modules, risk, workload
-from habitlens.courses.facts import SCHOOL_TABLES, School, lesson_facts, missing_values, structure
+from habitlens.courses import audience, facts, modules, risk, workload
 from habitlens.plans.staging import materialize
 from habitlens.sources.parquet import read_table, read_tables
 
 
 def course_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lesson attempts with their student, lesson and course."""
-    phases, *school = read_tables(spark, tables_dir, "progress_phases", *SCHOOL_TABLES)
-    return lesson_facts(phases, School(*school))
+    phases, *school = read_tables(spark, tables_dir, "progress_phases", *facts.SCHOOL_TABLES)
+    return facts.lesson_facts(phases, facts.School(*school))
 
 
 def course_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column of the facts and the student profiles."""
     students = read_table(spark, tables_dir, "students")
-    return missing_values(course_facts(spark, tables_dir), students)
+    return facts.missing_values(course_facts(spark, tables_dir), students)
 
 
 def course_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The modules and lessons in use in each course."""
-    return structure(course_facts(spark, tables_dir))
+    return facts.structure(course_facts(spark, tables_dir))
 
 
 def student_age_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +87,8 @@ def module_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts by status per course and student."""
-    return risk.status_counts(course_facts(spark, tables_dir))
+    tables = read_tables(spark, tables_dir, "progress_phases", "progresses", "courses")
+    return risk.status_counts(facts.enrolled_attempts(*tables))
 
 
 def student_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from habitlens.plans.staging import materialize
 STUDENT = ["course_title", "student_id"]
 
 
-def status_counts(facts: DataFrame) -> DataFrame:
+def status_counts(attempts: DataFrame) -> DataFrame:
     """Per course and student, the attempts at any lesson, in all and by status."""
     by_status = (F.count_if(F.col("status") == name).alias(f"{name}_count") for name in STATUSES)
-    attempts = facts.dropna(subset=STUDENT).groupBy(*STUDENT)
-    return attempts.agg(F.count("*").alias("attempt_count"), *by_status)
+    students = attempts.dropna(subset=STUDENT).groupBy(*STUDENT)
+    return students.agg(F.count("*").alias("attempt_count"), *by_status)
 
 
 def breaks(spans: DataFrame, across_courses: bool = False) -> DataFrame:

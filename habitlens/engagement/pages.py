@@ -1,13 +1,13 @@
 """Flattening saved JSON pages of a feed into posts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.dates import from_epoch
 from habitlens.functions.text import hashtags
 from habitlens.plans.staging import materialize
-from habitlens.sources import schemas
-from habitlens.sources.parquet import write_tables
+from habitlens.sources import files, schemas
+from habitlens.sources.parquet import read_table, table_path, write_tables
 from habitlens.sources.validation import require_columns
 
 # The part of a page's ``response.items`` that is used.
@@ -23,6 +23,20 @@ array<struct<
 """
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table ``post_pages`` or, if it has none, its ``*.json`` files, one page each.
+
+    A file's page is identified by a hash of its name and was fetched when it was last modified.
+    """
+    if files.exists(spark, table_path(folder, "post_pages")):
+        return read_table(spark, folder, "post_pages")
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        F.xxhash64("_metadata.file_name").alias("page_id"),
+        from_epoch(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page with its ``items``; an unreadable page has none and keeps its ``body`` instead."""
     parsed = pages.select(*schemas.POST_PAGES.names, _items(F.col("body")).alias("items"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.engagement import pages, report, tags, views
 from habitlens.plans.staging import new_folder
-from habitlens.sources.parquet import read_table
 
 
 def post_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,7 +13,7 @@ def post_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the flat table of posts."""
-    return pages.ingest(read_table(spark, tables_dir, "post_pages"), new_folder(spark, "posts"))
+    return pages.ingest(pages.read_pages(spark, tables_dir), new_folder(spark, "posts"))
 
 
 def post_tags_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,4 +37,4 @@ def post_views_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.flat_posts(pages.parse_pages(read_table(spark, tables_dir, "post_pages")))
+    return pages.flat_posts(pages.parse_pages(pages.read_pages(spark, tables_dir)))

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.engagement import tags, views
-from habitlens.engagement.pages import ingest
-from habitlens.sources.parquet import read_table, write_tables
+from habitlens.engagement.pages import ingest, read_pages
+from habitlens.sources.parquet import write_tables
 
 
 def write_report(
-    spark: SparkSession, tables_dir: str, report_dir: str, time_zone: str = "UTC"
+    spark: SparkSession, pages_dir: str, report_dir: str, time_zone: str = "UTC"
 ) -> DataFrame:
     """Write the posts and every report table, and return the three hashtag rankings.
 
     Months and parts of the day are those of ``time_zone``.
     """
-    posts = ingest(read_table(spark, tables_dir, "post_pages"), report_dir)
+    posts = ingest(read_pages(spark, pages_dir), report_dir)
     builders = {
         "top_tags": lambda: tags.top_tags(posts),
         "tags_by_views": lambda: tags.tags_by_views(posts),

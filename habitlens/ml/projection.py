@@ -37,7 +37,8 @@ class Projection:
 
         sums = add_up(vectors.points, tally, [(width,), (width, width)])
         mean, moments = (total / max(vectors.count, 1) for total in sums)
-        directions = np.linalg.eigh(moments - np.outer(mean, mean)).eigenvectors.T[[-1, -2]]
+        widest_first = np.linalg.eigh(moments - np.outer(mean, mean)).eigenvectors.T[::-1]
+        directions = np.vstack([widest_first, np.zeros(width)])[:2]
         magnitudes = np.abs(directions)
         largest = (magnitudes >= magnitudes.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)
         return cls(mean, directions * np.sign(directions[(0, 1), largest])[:, None], numeric)

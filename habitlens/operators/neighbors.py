@@ -9,6 +9,7 @@
 Neither table is collected or broadcast, and distances are computed in tiles of bounded size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,27 +127,32 @@ class NeighborSearch:
     def _match(self, query_rows: pa.Table, item_rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The matches in one tile, whose items are in id order, and each query's new radius."""
         queries, items = Block.of(query_rows), Block.of(item_rows)
-        rows, columns = self._shortlist(query_rows, item_rows)
-        distances = np.sqrt(queries[rows].paired_squares(items[columns]))
-        nearest_first = np.lexsort((np.rint(distances * TIE_SCALE), rows))
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best, kth = nearest_first[places < self.k], nearest_first[places == self.k - 1]
         radii = query_rows["radius"].to_numpy().copy()
-        radii[rows[kth]] = distances[kth] + _TIE_MARGIN
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows, columns in self._shortlists(query_rows, item_rows):
+            distances = np.sqrt(queries[rows].paired_squares(items[columns]))
+            nearest_first = np.lexsort((np.rint(distances * TIE_SCALE), rows))
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            best, kth = nearest_first[places < self.k], nearest_first[places == self.k - 1]
+            radii[rows[kth]] = distances[kth] + _TIE_MARGIN
+            found.append((rows[best], columns[best], distances[best]))
+        rows, columns, distances = map(np.concatenate, zip(*found))
         matches = {
-            "id": query_rows["id"].take(rows[best]),
-            "neighbor_id": item_rows["id"].take(columns[best]),
-            "distance": distances[best],
-            **{name: item_rows[name].take(columns[best]) for name in self.carry},
+            "id": query_rows["id"].take(rows),
+            "neighbor_id": item_rows["id"].take(columns),
+            "distance": distances,
+            **{name: item_rows[name].take(columns) for name in self.carry},
         }
         return pa.table(matches), radii
 
-    def _shortlist(self, query_rows: pa.Table, item_rows: pa.Table) -> tuple[np.ndarray, ...]:
-        """The rows of the pairs that are worth measuring exactly, in ascending order.
+    def _shortlists(
+        self, query_rows: pa.Table, item_rows: pa.Table
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few queries at a time, the rows of the pairs worth measuring exactly, ascending.
 
         The cut is made on fast, inexact distances, and is wide enough for their error and for ties.
         """
-        radii, pairs = query_rows["radius"].to_numpy(), [np.empty(0, int)]
+        radii = query_rows["radius"].to_numpy()
         for part, squares, error in Block.of(query_rows).all_squares(Block.of(item_rows)):
             if self.apart:
                 own, theirs = query_rows[self.apart][part], item_rows[self.apart]
@@ -156,8 +162,8 @@ class NeighborSearch:
                 kth = np.partition(squares, self.k - 1, axis=1)[:, self.k - 1]
                 limits = np.minimum(limits, np.sqrt(kth.clip(0) + error) + _TIE_MARGIN)
             near = np.flatnonzero(squares < (limits**2 + error)[:, None])
-            pairs.append(part.start * item_rows.num_rows + near)
-        return np.divmod(np.concatenate(pairs), item_rows.num_rows)
+            rows, columns = np.divmod(near, item_rows.num_rows)
+            yield part.start + rows, columns
 
 
 def _further_visits(

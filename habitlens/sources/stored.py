@@ -51,9 +51,11 @@ class StoredTable:
             raise FileNotFoundError(f"no such table is stored in {self.path}")
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*version.folders)
 
-    def adopt(self, parquet_path: str) -> None:
-        """Make existing Parquet data the table's content without copying or changing it."""
-        self._publish([parquet_path], self.spark.read.parquet(parquet_path).schema, {})
+    def starting_from(self, parquet_path: str) -> "StoredTable":
+        """This table. If it is new, existing Parquet data becomes its first version, in place."""
+        if self.version() is None:
+            self._publish([parquet_path], self.spark.read.parquet(parquet_path).schema, {})
+        return self
 
     def replace(self, df: DataFrame, **properties: Any) -> None:
         """Make the rows of ``df``, which may be computed from this table, its whole content."""

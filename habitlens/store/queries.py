@@ -51,7 +51,7 @@ def purchases_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _new_store(spark: SparkSession, tables_dir: str) -> Store:
-    return Store.open(spark, new_folder(spark, "store"), tables_dir)
+    return Store(spark, new_folder(spark, "store"), tables_dir)
 
 
 def _merged(spark: SparkSession, tables_dir: str, target: updates.Target) -> DataFrame:

@@ -27,22 +27,19 @@ class CatalogueChanges:
 
 @dataclass(frozen=True)
 class Store:
-    """The two tables under ``folder``. Merged rows keep the ``file_no`` that they came from."""
+    """The two tables under ``folder``. Merged rows keep the ``file_no`` that they came from.
+
+    A table starts out as its namesake in ``initial_dir``, which is never changed.
+    """
 
     spark: SparkSession
     folder: str
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, tables_dir: str) -> "Store":
-        """The store in ``folder``; a new one starts from the Parquet tables in ``tables_dir``."""
-        store = cls(spark, folder)
-        absent = [target.name for target in TARGETS if store.table(target.name).version() is None]
-        map_jobs(spark, lambda name: store.table(name).adopt(table_path(tables_dir, name)), absent)
-        return store
+    initial_dir: str
 
     def table(self, name: str) -> StoredTable:
         """The table ``products`` or ``purchases``."""
-        return StoredTable(self.spark, child(self.folder, target_named(name).name))
+        table = StoredTable(self.spark, child(self.folder, target_named(name).name))
+        return table.starting_from(table_path(self.initial_dir, name))
 
     def rejects(self, name: str) -> StoredTable:
         """The update rows refused for a table, with the reason; each merge adds a version."""
@@ -57,8 +54,7 @@ class Store:
         require_input(source, target.updates_name, [*target.columns, "file_no"])
         screened = target.screen(source)
         merged = merge.upsert(self._rows(target), merge.accepted(screened), target.key)
-        self._publish(target, merged, screened)
-        return self.table(name).read()
+        return self._publish(target, merged, screened)
 
     def merge_all(self, updates: DataFrame) -> None:
         """Merge the files for both tables; a table without any is left alone."""
@@ -88,10 +84,13 @@ class Store:
         require_columns(rows, target.name, target.columns)
         return rows
 
-    def _publish(self, target: Target, rows: DataFrame, screened: DataFrame, **counts: int) -> None:
+    def _publish(
+        self, target: Target, rows: DataFrame, screened: DataFrame, **counts: int
+    ) -> DataFrame:
         table, rejects = self.table(target.name), self.rejects(target.name)
         run_jobs(
             self.spark,
             lambda: table.replace(rows.select(*target.columns, "file_no"), **counts),
             lambda: rejects.replace(merge.rejected(screened)),
         )
+        return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from habitlens.courses.facts import School, homework, lesson_facts
+from habitlens.courses.facts import School, course_titles, homework, lesson_facts
 from habitlens.courses.workload import REPORT_PERIOD, Period, open_months
 from habitlens.functions.dates import month_start
 from habitlens.plans.staging import lookup_table, materialize
@@ -66,7 +66,7 @@ class NewStudents(MonthlyCount):
         super().__init__(spark, folder, school)
         self._first_homework = lookup_table(
             school.contents.where("is_homework")
-            .join(school.titles(), "course_id")
+            .join(course_titles(school.courses), "course_id")
             .groupBy("course_title")
             .agg(F.min(F.struct(*_LESSON)).alias("first"))
             .select("course_title", "first.*")

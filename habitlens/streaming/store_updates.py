@@ -18,7 +18,7 @@ from habitlens.streaming.job import StreamingJob
 
 
 class StoreUpdates(StreamingJob):
-    """Applies update files to the tables of ``tables_dir``, which are only read.
+    """Applies update files to the tables of ``initial_dir``, which are only read.
 
     Files may come in any order and more than once, but all rows of a ``file_no`` must be in one
     batch. A batch stores only its accepted rows; the history is rewritten when it is compacted.
@@ -26,12 +26,9 @@ class StoreUpdates(StreamingJob):
 
     schema = schemas.STORE_UPDATES
 
-    def __init__(self, spark: SparkSession, folder: str, tables_dir: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, initial_dir: str) -> None:
         super().__init__(spark, folder)
-        for target in TARGETS:
-            stored = self.table(target.name).table
-            if stored.version() is None:
-                stored.adopt(table_path(tables_dir, target.name))
+        self._initial_dir = initial_dir
 
     def result(self) -> DataFrame:
         """The current order history."""
@@ -40,7 +37,8 @@ class StoreUpdates(StreamingJob):
     def table(self, name: str) -> FoldedTable:
         """The table ``products`` or ``purchases``, with the ``file_no`` of updated rows."""
         target = target_named(name)
-        stored = StoredTable(self.spark, child(self.folder, name))
+        initial = table_path(self._initial_dir, name)
+        stored = StoredTable(self.spark, child(self.folder, name)).starting_from(initial)
         return FoldedTable(stored, self._columns(target), partial(_current, target))
 
     def rejects(self, name: str) -> FoldedTable:

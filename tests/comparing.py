@@ -1,6 +1,7 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+import re
 from pathlib import Path
 from typing import Any
 
@@ -19,8 +20,14 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
-    """The same columns, types and rows, in any row order."""
+    """The same columns, types and rows, from a plan without all-pairs joins or row-wise Python."""
     assert_same_table(result.toArrow(), run_sql(sql, tables_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result has been fetched, with its adaptive changes."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 from habitlens.session import build_session
 from tests import awkward
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": QUICK_START,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",

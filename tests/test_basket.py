@@ -177,7 +177,7 @@ def test_a_product_reached_twice_takes_one_place_by_default(spark, distinct, exp
 
 def test_refreshing_twice_changes_nothing(spark, awkward_dir, tmp_path):
     workspace = jobs.Workspace(spark, str(tmp_path / "work"))
-    store = Store.open(spark, str(tmp_path / "store"), awkward_dir)
+    store = Store(spark, str(tmp_path / "store"), awkward_dir)
     updates = read_table(spark, awkward_dir, "store_updates")
     jobs.refresh(workspace, store, updates)
     assert_matches_sql(jobs.refresh(workspace, store, updates), sql.REFRESHED_LISTS, awkward_dir)

@@ -9,7 +9,6 @@ from habitlens.churn import comparison, customers, queries, tuning
 from habitlens.ml import classifiers
 from habitlens.ml.splits import stratified_split, train_rows
 from habitlens.ml.tuning import cross_validate
-from habitlens.sources.csv import csv_path
 from habitlens.sources.parquet import read_table
 from tests import brute_force
 from tests.comparing import rows_of
@@ -137,7 +136,7 @@ def test_a_single_class_is_predicted_for_everyone(spark, model):
 
 def test_comparison_scores_the_written_predictions(spark, medium_dir, tmp_path):
     export(spark, medium_dir, tmp_path, "subscribers")
-    table = comparison.write_comparison(spark, csv_path(str(tmp_path), "subscribers"), str(tmp_path))
+    table = comparison.write_comparison(spark, str(tmp_path / "subscribers.csv"), str(tmp_path))
     assert written_tables(tmp_path) == {"customers", "repairs", "split", "comparison"}
     assert written_tables(tmp_path / "profile") == set(comparison.PROFILE_TABLES)
     _, test = halves(pd.read_parquet(tmp_path / "split.parquet"))
@@ -161,7 +160,8 @@ def test_prediction_profile_bins_the_written_predictions(split, tmp_path):
     bins = np.minimum(20, 1 + 20 * (leavers.tenure - low) // (high - low))
     counts = profile.set_index(["model", "split", "bin"]).customer_count
     assert len(counts) == 3 * 2 * 20
-    assert counts[counts > 0].to_dict() == leavers.groupby(["model", "split", bins]).size().to_dict()
+    expected = leavers.groupby(["model", "split", bins]).size()
+    assert counts[counts > 0].to_dict() == expected.to_dict()
     assert list(profile.lower_edge) == pytest.approx(low + (profile.bin - 1) * (high - low) / 20)
 
 
@@ -182,7 +182,7 @@ def test_neighbor_count_search_is_exact(split, tmp_path):
 def test_strength_search_follows_the_exact_minimisers(split, tmp_path):
     trials = tuning.search_strength(split, str(tmp_path)).orderBy("step").toPandas()
     assert list(trials.c) == pytest.approx(10 ** (-3 + 4 * np.arange(500) / 499))
-    train, _ = halves(split.toPandas())
+    train, test = halves(split.toPandas().sort_values("id"))
     for trial in trials.iloc[[0, 7, 111, 250, 388, 499]].itertuples():
         aucs = []
         for fold in range(5):
@@ -190,7 +190,12 @@ def test_strength_search_follows_the_exact_minimisers(split, tmp_path):
             weights = brute_force.logistic_weights(stacked(rest), rest.label.to_numpy(), trial.c)
             aucs.append(brute_force.auc(held.label, (stacked(held) @ weights[:-1]).round(9)))
         assert trial.cv_auc == pytest.approx(np.mean(aucs), abs=0.001)
-    assert_only_the_winner_is_tested(trials, "cv_auc", written_predictions(tmp_path, "logistic"))
+    predictions = written_predictions(tmp_path, "logistic")
+    assert_only_the_winner_is_tested(trials, "cv_auc", predictions)
+    best = trials.c[trials.chosen].item()
+    refitted = brute_force.logistic_weights(stacked(train), train.label.to_numpy(), best)
+    exact = brute_force.logistic_chances(stacked(test), refitted)
+    assert list(predictions.probability) == pytest.approx(exact, abs=1e-4)
 
 
 def test_cross_validation_holds_out_each_fold(split):
@@ -211,7 +216,8 @@ def test_tuning_refits_one_winner_per_model(spark, medium_dir, tmp_path):
     assert set(trials.model) == set(tuning.QUICK_GRIDS)
     for model, points in trials.groupby("model"):
         assert len({tuple(json.loads(params).items()) for params in points.params}) >= 2
-        assert_only_the_winner_is_tested(points, "cv_accuracy", written_predictions(tmp_path, model))
+        predictions = written_predictions(tmp_path, model)
+        assert_only_the_winner_is_tested(points, "cv_accuracy", predictions)
         assert points.test_auc.max() >= baseline - (0.15 if model == "decision_tree" else 0)
 
 

@@ -50,7 +50,8 @@ def test_members_are_described_by_their_mean(vectors):
     distances = brute_force.distances(points, centers)
     assert set(clusters) == set(range(6))
     assert list(members.cluster_size) == list(np.bincount(clusters)[clusters])
-    assert list(members.distance) == pytest.approx(distances[range(len(points)), clusters], abs=1e-7)
+    to_own = distances[range(len(points)), clusters]
+    assert list(members.distance) == pytest.approx(to_own, abs=1e-7)
     assert members.filter(like="center_").to_numpy() == pytest.approx(centers[clusters, :4])
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
 

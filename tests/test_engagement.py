@@ -40,7 +40,8 @@ def test_report_sets_unreadable_pages_aside(spark, awkward_dir, tmp_path):
 
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     # A deliberately malformed page.
-    body = '{"response": {"items": [7, {"id": 2, "date": 1e30, "views": 3, "likes": {"count": 4}}]}}'
+    item = '{"id": 2, "date": 1e30, "views": 3, "likes": {"count": 4}}'
+    body = '{"response": {"items": [7, ' + item + "]}}"
     assert rows_of(posts_in(spark, body), "item_no", "post_id", "posted_at", "views", "likes") == [
         (1, None, None, None, None),
         (2, 2, None, None, 4),
@@ -53,3 +54,11 @@ def test_months_and_dayparts_follow_the_given_time_zone(spark):
     assert rows_of(views.by_month(posts, "Asia/Tokyo"), "month_label") == [("2020-Mar",)]
     in_tokyo = views.by_daypart(posts, "Asia/Tokyo").where("post_count > 0")
     assert rows_of(in_tokyo) == [("morning", 1, 0.0, None)]
+
+
+def test_pages_can_be_saved_as_one_file_each(spark, tmp_path):
+    (tmp_path / "first.json").write_text('{"response":\n {"items": [{"text": "#A #a #b"}]}}\n')
+    (tmp_path / "second.json").write_text('{"response": {"items": [{"text": "#b #a"}]}}')
+    (tmp_path / "notes.txt").write_text("#ignored")
+    ranked = report.write_report(spark, str(tmp_path), str(tmp_path / "report"))
+    assert rows_of(ranked) == [("all", 1, "#a", 3, 0.6), ("all", 2, "#b", 2, 0.4)]

@@ -24,7 +24,8 @@ def skewed():
 @pytest.mark.usefixtures("many_slices")
 class TestInSlices:
     def test_ranks_continue_across_slices(self, spark, skewed):
-        ranked = ranking.rank_rows(spark.createDataFrame(skewed), ["kind"], [F.desc("amount"), "id"])
+        order = [F.desc("amount"), "id"]
+        ranked = ranking.rank_rows(spark.createDataFrame(skewed), ["kind"], order)
         expected = skewed.groupby("kind", dropna=False).amount.rank("first", ascending=False)
         assert rows_of(ranked, "id", "rank") == list(expected.items())
 

@@ -27,7 +27,7 @@ def test_query_matches_its_sql(spark, tables_dir, query):
 
 @pytest.fixture
 def store(spark, awkward_dir, tmp_path):
-    return Store.open(spark, str(tmp_path), awkward_dir)
+    return Store(spark, str(tmp_path), awkward_dir)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_late_and_repeated_files_change_nothing(spark, awkward_dir, store, updat
     store.merge("products", files.where("file_no = 4"))
     store.merge("products", files.where("file_no = 2"))
     assert_matches_sql(store.table("products").read(), sql.MERGED_PRODUCTS, awkward_dir)
-    reopened = Store.open(spark, store.folder, awkward_dir)
+    reopened = Store(spark, store.folder, awkward_dir)
     assert_matches_sql(reopened.merge("products", files), sql.MERGED_PRODUCTS, awkward_dir)
     reasons = reopened.rejects("products").read().select("reason").distinct()
     assert rows_of(reasons) == [(merge.CONFLICT,), (merge.NULL_KEY,)]
