@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.functions.dates import from_epoch
+from habitlens.functions.dates import from_epoch, utc_wall_clock
 from habitlens.functions.text import hashtags
 from habitlens.plans.staging import materialize
 from habitlens.sources import files, schemas
@@ -32,7 +32,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
         return read_table(spark, folder, "post_pages")
     return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
         F.xxhash64("_metadata.file_name").alias("page_id"),
-        from_epoch(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("value").alias("body"),
     )
 

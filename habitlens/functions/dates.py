@@ -37,6 +37,12 @@ def from_epoch(seconds: Column) -> Column:
     return F.when(seconds.between(*_EPOCH_RANGE), moment)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A timestamp with a zone as the UTC wall-clock time of that instant."""
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+
+
 def in_time_zone(utc: Column, time_zone: str) -> Column:
     """The wall-clock time in ``time_zone`` at a UTC wall-clock time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)

@@ -1,8 +1,10 @@
 """Headed, comma-separated UTF-8 files with doubled quotes (RFC 4180)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from habitlens.functions.dates import utc_wall_clock
 from habitlens.sources.files import child
 from habitlens.sources.validation import require_columns
 
@@ -23,31 +25,33 @@ def read_csv(
     """The columns of ``schema``, found by their names in the header.
 
     Other columns, such as a saved row index, are dropped. A missing column is refused at once,
-    and a value that does not fit its type fails the job instead of turning into null.
+    and a value that does not fit its type fails the job instead of turning into null. A time is
+    taken as UTC unless it names an offset, and comes back as UTC.
 
-    ``line_breaks`` says whether values can span lines, by default if any column is text. Such a
-    file is read by one task, so large exports with text should come as many part files.
+    ``line_breaks`` says whether values span lines, in which case a file cannot be shared out among
+    tasks. If it is not given and there are text columns, a quick parallel scan finds out.
     """
-    if line_breaks is None:
-        line_breaks = any(isinstance(field.dataType, StringType) for field in schema)
-    header = spark.read.csv(path, multiLine=line_breaks, **_DIALECT)
+    header = spark.read.csv(path, **_DIALECT)
     require_columns(header, path, schema.names)
-    in_file_order = StructType(
-        [schema[field.name] if field.name in schema.names else field for field in header.schema]
-    )
+    times = [field.name for field in schema if field.dataType == TimestampNTZType()]
+    types = {field.name: field.dataType for field in (*header.schema, *schema)}
+    types |= dict.fromkeys(times, TimestampType())
+    if line_breaks is None:
+        line_breaks = StringType() in types.values() and _has_open_quotes(spark, path)
     # Spark can compare the header of every part file with the schema only if all columns have
     # names; it calls a nameless one ``_c`` plus its place.
-    nameless = any(name == f"_c{place}" for place, name in enumerate(header.columns))
-    rows = spark.read.csv(
+    nameless = any(name == f"_c{place}" for place, name in enumerate(types))
+    rows = spark.read.option("timeZone", "UTC").csv(
         path,
-        schema=in_file_order,
+        schema=StructType([StructField(*column) for column in types.items()]),
         enforceSchema=nameless,
         multiLine=line_breaks,
         nullValue=_UNUSED_NULL_MARKER,
         mode="FAILFAST",
         **_DIALECT,
     )
-    return rows.select(*schema.names)
+    in_utc = {name: utc_wall_clock(F.col(name)) for name in times}
+    return rows.select(*schema.names).withColumns(in_utc)
 
 
 def write_csv(df: DataFrame, path: str, keep_empty_text: bool = True) -> None:
@@ -63,3 +67,9 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = True) -> None:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         **_DIALECT,
     ).csv(path, mode="overwrite")
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside a quoted value, which an odd number of quotes gives away."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -17,12 +17,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; empty if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern, if any does."""
+    file_system, path = _locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

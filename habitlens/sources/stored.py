@@ -36,13 +36,8 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version | None:
         """The complete version with that number, or the latest; none if there is no such."""
-        names = files.list_names(self.spark, self._manifests)
-        wanted = _manifest_name(number) if number else ".json"
-        name = max((name for name in names if name.endswith(wanted)), default=None)
-        if name is None:
-            return None
-        manifest = files.read_text(self.spark, files.child(self._manifests, name))
-        return Version(**json.loads(manifest))
+        manifest = files.last_match(self.spark, self._manifest(number))
+        return Version(**json.loads(files.read_text(self.spark, manifest))) if manifest else None
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest; later writes do not change the frame."""
@@ -67,9 +62,9 @@ class StoredTable:
         earlier = current.folders if current else []
         self._publish([*earlier, self._write(df)], df.schema, properties)
 
-    @property
-    def _manifests(self) -> str:
-        return files.child(self.path, "manifests")
+    def _manifest(self, number: int | None) -> str:
+        """The path of a version's manifest, or a pattern for those of all versions."""
+        return files.child(self.path, "manifests", f"{number:012}.json" if number else "*.json")
 
     def _write(self, df: DataFrame) -> str:
         folder = files.child(self.path, f"rows-{uuid.uuid4().hex}")
@@ -80,9 +75,4 @@ class StoredTable:
         current = self.version()
         number = current.number + 1 if current else 1
         manifest = json.dumps(asdict(Version(number, folders, schema.jsonValue(), properties)))
-        file = files.child(self._manifests, _manifest_name(number))
-        files.create_text(self.spark, file, manifest)
-
-
-def _manifest_name(number: int) -> str:
-    return f"{number:012}.json"
+        files.create_text(self.spark, self._manifest(number), manifest)

@@ -1,3 +1,4 @@
+import csv
 from datetime import datetime
 from math import inf
 
@@ -39,6 +40,26 @@ def test_csv_columns_are_found_by_name_and_a_saved_index_is_dropped(spark, tmp_p
         read_csv(spark, str(file), schemas.STUDENTS)
 
 
+@pytest.mark.parametrize(("title", "split"), [('A, "B"', True), ("A\nB", False)])
+def test_a_file_is_shared_out_unless_values_span_lines(spark, configure, tmp_path, title, split):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    rows = [(f"c{number:03}", title, "Design") for number in range(200)]
+    with open(tmp_path / "courses.csv", "w", newline="") as file:
+        csv.writer(file).writerows([schemas.COURSES.names, *rows])
+    courses = read_csv(spark, file.name, schemas.COURSES)
+    assert (courses.rdd.getNumPartitions() > 1) == split
+    assert rows_of(courses) == rows
+
+
+def test_times_with_an_offset_are_converted_to_utc(spark, tmp_path):
+    times = ["2017-11-05 09:30:00.5", "2017-11-05 09:30:00.5+00:00", "2017-11-05T12:30:00.5+03:00"]
+    lines = ["page_id,body,fetched_at", *(f"1,,{time}" for time in times)]
+    (tmp_path / "pages.csv").write_text("\n".join(lines))
+    pages = read_csv(spark, str(tmp_path / "pages.csv"), schemas.POST_PAGES)
+    assert pages.schema == schemas.POST_PAGES
+    assert rows_of(pages, "fetched_at") == [(datetime(2017, 11, 5, 9, 30, 0, 500000),)] * 3
+
+
 def test_a_malformed_number_fails_the_read(spark, tmp_path):
     (tmp_path / "lists.csv").write_text("user_id,product_id\nseven,1 2\n")
     with pytest.raises(JOB_FAILURES, match="MALFORMED_RECORD"):
