@@ -15,8 +15,8 @@ from habitlens.plans.staging import materialize, new_folder
 from habitlens.sources.parquet import read_table, read_tables
 from habitlens.store.tables import Store
 
-# The share of the search radius within which the approximate search visits other cells.
-APPROXIMATE_REACH = 0.5
+# The share of the true neighbours that the approximate search aims to find.
+APPROXIMATE_RECALL = 0.96
 
 
 def basket_prepare_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def product_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_neighbors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten near products for each, from a search that visits fewer cells."""
     points = materialize(embeddings.product_points(product_features(spark, tables_dir)))
-    graph = NeighborSearch(LIST_LENGTH, reach=APPROXIMATE_REACH).graph(points)
+    graph = NeighborSearch(LIST_LENGTH, recall=APPROXIMATE_RECALL).graph(points)
     return graph.select(F.col("id").alias("product_id"), "rank", "neighbor_id", "distance")
 
 

@@ -1,12 +1,15 @@
 """The customer file: what its columns are, and how it becomes training examples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.nulls import any_null, is_true
 from habitlens.functions.numbers import finite, without_nan
 from habitlens.ml.encoding import Encoding
 from habitlens.operators.cleaning import repair_number
+from habitlens.plans.staging import materialize
+from habitlens.sources import schemas
+from habitlens.sources.csv import read_csv
 from habitlens.sources.parquet import write_tables
 
 NO_INTERNET = "No internet service"
@@ -41,6 +44,11 @@ def clean(subscribers: DataFrame) -> DataFrame:
     return repaired.withColumn("is_new", is_true(F.col("total_charges") == 0))
 
 
+def read_cleaned(spark: SparkSession, customers_csv: str) -> DataFrame:
+    """The cleaned customers of a CSV file, which is parsed once."""
+    return materialize(clean(read_csv(spark, customers_csv, schemas.SUBSCRIBERS)))
+
+
 def write_cleaned(customers: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned customers and a log of the repairs; returns the written customers."""
     builders = {

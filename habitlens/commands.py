@@ -125,8 +125,7 @@ def churn_tune(
     search: Literal["quick", "full", "neighbors", "logistic"] = "quick",
 ) -> DataFrame:
     """Search the churn classifiers' parameters by five-fold validation."""
-    cleaned = customers.clean(read_csv(spark, customers_csv, schemas.SUBSCRIBERS))
-    split = comparison.write_split(cleaned, report_dir)
+    split = comparison.write_split(customers.read_cleaned(spark, customers_csv), report_dir)
     searches = {
         "quick": lambda: tuning.tune(split, report_dir),
         "full": lambda: tuning.tune(split, report_dir, tuning.FULL_GRIDS),
@@ -136,6 +135,12 @@ def churn_tune(
     return write_table(searches[search](), report_dir, f"{search}_search").where("chosen")
 
 
+def churn_tuning_gain(spark: SparkSession, customers_csv: str, report_dir: str) -> DataFrame:
+    """Compare all six churn classifiers before and after tuning."""
+    split = comparison.write_split(customers.read_cleaned(spark, customers_csv), report_dir)
+    return write_table(tuning.before_and_after(split, report_dir), report_dir, "tuning_gain")
+
+
 def churn_train(spark: SparkSession, customers_csv: str, model_dir: str) -> DataFrame:
     """Fit and store the logistic churn model that scores arriving customers."""
     ChurnModel.fit(read_csv(spark, customers_csv, schemas.SUBSCRIBERS)).save(spark, model_dir)
@@ -193,6 +198,7 @@ COMMANDS = (
     satisfaction_study,
     churn_compare,
     churn_tune,
+    churn_tuning_gain,
     churn_train,
     follow_customers,
     follow_updates,

@@ -105,21 +105,21 @@ class CellBoxes:
             lows[node], highs[node] = lows[both].min(axis=0), highs[both].max(axis=0)
         return cls(children, sizes, lows, highs)
 
-    def within(self, points: Block, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a cell whose box comes within the point's radius."""
+    def within(self, points: Block, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The point's row, the cell and its distance for each box within a point's radius."""
         values, numeric = _axis_values(points), points.coordinates.shape[1]
         rows, nodes = np.arange(len(points)), np.zeros(len(points), int)
-        found = []
+        found = [(rows[:0], nodes[:0], np.empty(0))]
         while len(rows):
             here = values[rows]
             gaps = np.maximum(self.lows[nodes] - here, here - self.highs[nodes]).clip(0)
             squares = (gaps[:, :numeric] ** 2).sum(1) + MISMATCH * (gaps[:, numeric:] > 0).sum(1)
             near, leaf = squares <= radii[rows] ** 2, self.children[nodes] == 0
-            found.append((rows[near & leaf], nodes[near & leaf]))
-            rows = np.repeat(rows[near & ~leaf], 2)
-            nodes = (self.children[nodes[near & ~leaf], None] + (0, 1)).ravel()
-        rows, cells = np.concatenate(found, axis=1)
-        return rows, cells
+            reached, onward = near & leaf, near & ~leaf
+            found.append((rows[reached], nodes[reached], np.sqrt(squares[reached])))
+            rows = np.repeat(rows[onward], 2)
+            nodes = (self.children[nodes[onward], None] + (0, 1)).ravel()
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _axis_values(points: Block) -> np.ndarray:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -26,6 +26,8 @@ from habitlens.operators.tiles import BLOCK_ROWS, cogroup_tiles
 from habitlens.plans.parallel import run_jobs
 from habitlens.plans.staging import materialize
 
+PILOT_QUERIES = 2000
+
 # An item this much beyond the k-th distance may still tie with it.
 _TIE_MARGIN = 2 * TOLERANCE
 
@@ -40,14 +42,17 @@ class NeighborSearch:
     ``rank``. Distances that agree to nine decimals are ordered by ``neighbor_id``.
 
     ``apart`` names an integer column of both tables; a query is not matched with items that have
-    its own value there. A ``reach`` below 1 shrinks the radius of step 3 by that factor, which
-    is faster and no longer exact.
+    its own value there.
+
+    With a ``recall`` below 1, only about that share of the true neighbours is found. A pilot
+    sample of the queries is answered exactly, which shows how far into their radius that share
+    lies, and cells beyond are skipped. A fixed cut-off would lose recall as the items get denser.
     """
 
     k: int
     carry: tuple[str, ...] = ()
     apart: str | None = None
-    reach: float = 1.0
+    recall: float = 1.0
     cell_rows: int = 1024
     block_rows: int = BLOCK_ROWS
 
@@ -57,20 +62,24 @@ class NeighborSearch:
 
     def join(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """The nearest items of every query."""
-        nearest_first = [tie_key(F.col("distance")), "neighbor_id"]
-        return top_k_within(self._matches(queries, items), ["id"], nearest_first, self.k)
+        return self._best(self._matches(queries, items)).drop("stretch")
 
     def graph(self, points: DataFrame) -> DataFrame:
         """The nearest points of every point, which is its own first neighbour even among copies."""
         other = F.col("id") != F.col("neighbor_id")
         itself = points.select("id", F.col("id").alias("neighbor_id"), F.lit(0.0), *self.carry)
-        matches = self._matches(points, points).where(other).union(itself)
-        nearest_first = [other, tie_key(F.col("distance")), "neighbor_id"]
-        return top_k_within(matches, ["id"], nearest_first, self.k)
+        matches = self._matches(points, points).drop("stretch")
+        return self._best(matches.where(other).union(itself), other)
+
+    def _best(self, matches: DataFrame, *first_by: Column) -> DataFrame:
+        order = [*first_by, tie_key(F.col("distance")), "neighbor_id"]
+        return top_k_within(matches, ["id"], order, self.k)
 
     def _matches(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """Steps 1 to 3. ``stretch`` is the distance to a match's cell as a share of the radius."""
         position = ["coordinates", "categories", *([self.apart] if self.apart else [])]
-        queries = queries.select("id", *position, F.lit(np.inf).alias("radius"))
+        setting_out = {"radius": F.lit(np.inf), "stretch": F.lit(0.0)}
+        queries = queries.select("id", *position).withColumns(setting_out)
         items = items.select("id", *position, *self.carry)
         items = materialize(top_k_within(items, position, ["id"], self.k).drop("rank"))
         count = items.count()
@@ -86,9 +95,18 @@ class NeighborSearch:
             lambda: _cell_sizes(queries, tree),
         )
         at_home = materialize(self._visit(queries, items, arrivals, boxes.sizes, boxes))
-        visitors = at_home.where(F.col("cell").isNotNull()).select(*queries.columns)
-        abroad = self._visit(visitors, items, _cell_sizes(visitors, tree), boxes.sizes)
-        return at_home.where(F.isnull("cell")).select(*abroad.columns).union(abroad)
+
+        def follow_up(rows: DataFrame) -> DataFrame:
+            visitors = rows.where(F.col("cell").isNotNull()).select(*queries.columns)
+            abroad = self._visit(visitors, items, _cell_sizes(visitors, tree), boxes.sizes)
+            return rows.where(F.isnull("cell")).select(*abroad.columns).union(abroad)
+
+        one_in = sum(arrivals) // PILOT_QUERIES
+        if self.recall >= 1 or one_in < 2:
+            return follow_up(at_home)
+        pilot = follow_up(at_home.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0))
+        (enough,) = self._best(pilot).agg(F.percentile_approx("stretch", self.recall)).first()
+        return follow_up(at_home.where(F.col("stretch") <= enough))
 
     def _visit(
         self,
@@ -107,6 +125,7 @@ class NeighborSearch:
             "neighbor_id": items.schema["id"].dataType,
             "distance": DoubleType(),
             **{name: items.schema[name].dataType for name in self.carry},
+            "stretch": DoubleType(),
             **{field.name: field.dataType for field in queries.schema if boxes},
         }
 
@@ -117,7 +136,7 @@ class NeighborSearch:
                 return matches
             # Any block of the cell gives a valid radius; only one may send the query on.
             senders = query_rows if item_block == 0 else query_rows[:0]
-            visits = _further_visits(senders, radii, self.reach, cell, boxes)
+            visits = _further_visits(senders, radii, cell, boxes)
             return pa.concat_tables([matches, visits], promote_options="default").select([*fields])
 
         tiles = cogroup_tiles(queries, items, query_sizes, item_sizes, self.block_rows)
@@ -142,6 +161,7 @@ class NeighborSearch:
             "neighbor_id": item_rows["id"].take(columns),
             "distance": distances,
             **{name: item_rows[name].take(columns) for name in self.carry},
+            "stretch": query_rows["stretch"].take(rows),
         }
         return pa.table(matches), radii
 
@@ -166,18 +186,12 @@ class NeighborSearch:
             yield part.start + rows, columns
 
 
-def _further_visits(
-    queries: pa.Table, radii: np.ndarray, reach: float, home: int, boxes: CellBoxes
-) -> pa.Table:
+def _further_visits(queries: pa.Table, radii: np.ndarray, home: int, boxes: CellBoxes) -> pa.Table:
     """A copy of each query for every other cell that may hold a nearer item."""
-    rows = cells = np.empty(0, int)
-    if queries.num_rows:
-        rows, cells = boxes.within(Block.of(queries), radii * reach)
-        rows, cells = rows[cells != home], cells[cells != home]
-    copies = queries.drop_columns(["radius", "cell"]).take(rows)
-    return copies.append_column("radius", pa.array(radii[rows])).append_column(
-        "cell", pa.array(cells, pa.int32())
-    )
+    rows, cells, gaps = boxes.within(Block.of(queries), radii)
+    visits = {name: queries[name].take(rows) for name in queries.column_names}
+    visits |= {"radius": radii[rows], "stretch": gaps / radii[rows], "cell": cells.astype(np.int32)}
+    return pa.table(visits).filter(cells != home)
 
 
 def _cell_sizes(routed: DataFrame, tree: CellTree) -> list[int]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from habitlens.churn import comparison, customers, queries, tuning
 from habitlens.ml import classifiers
+from habitlens.ml.logistic_path import LANDMARKS, LogisticPath
 from habitlens.ml.splits import stratified_split, train_rows
 from habitlens.ml.tuning import cross_validate
 from habitlens.sources.parquet import read_table
@@ -58,6 +59,15 @@ def assert_only_the_winner_is_tested(trials, score, predictions):
     assert_scores_follow_from(predictions, *test_scores[trials.chosen].iloc[0])
 
 
+def exact_cv_auc(train, c):
+    aucs = []
+    for fold in range(5):
+        held, rest = train[train.fold == fold], train[train.fold != fold]
+        weights = brute_force.logistic_weights(stacked(rest), rest.label.to_numpy(), c)
+        aucs.append(brute_force.auc(held.label, (stacked(held) @ weights[:-1]).round(9)))
+    return np.mean(aucs)
+
+
 def written_predictions(folder, model):
     return pd.read_parquet(folder / "predictions" / f"{model}.parquet").sort_values("id")
 
@@ -184,12 +194,7 @@ def test_strength_search_follows_the_exact_minimisers(split, tmp_path):
     assert list(trials.c) == pytest.approx(10 ** (-3 + 4 * np.arange(500) / 499))
     train, test = halves(split.toPandas().sort_values("id"))
     for trial in trials.iloc[[0, 7, 111, 250, 388, 499]].itertuples():
-        aucs = []
-        for fold in range(5):
-            held, rest = train[train.fold == fold], train[train.fold != fold]
-            weights = brute_force.logistic_weights(stacked(rest), rest.label.to_numpy(), trial.c)
-            aucs.append(brute_force.auc(held.label, (stacked(held) @ weights[:-1]).round(9)))
-        assert trial.cv_auc == pytest.approx(np.mean(aucs), abs=0.001)
+        assert trial.cv_auc == pytest.approx(exact_cv_auc(train, trial.c), abs=0.001)
     predictions = written_predictions(tmp_path, "logistic")
     assert_only_the_winner_is_tested(trials, "cv_auc", predictions)
     best = trials.c[trials.chosen].item()
@@ -198,6 +203,26 @@ def test_strength_search_follows_the_exact_minimisers(split, tmp_path):
     assert list(predictions.probability) == pytest.approx(exact, abs=1e-4)
 
 
+def test_path_auc_stays_close_when_folds_have_more_positives_than_landmarks(
+    spark, large_dir, tmp_path
+):
+    subscribers = customers.clean(read_table(spark, large_dir, "subscribers"))
+    train = train_rows(comparison.write_split(subscribers, str(tmp_path)))
+    rows, cs = train.toArrow().to_pandas(), [0.001, 10.0]
+    assert rows.groupby("fold").label.sum().min() > 2 * LANDMARKS
+    expected = [exact_cv_auc(rows, c) for c in cs]
+    assert LogisticPath.fit(train, cs).aucs == pytest.approx(expected, abs=0.001)
+
+
+def test_models_are_compared_before_and_after_tuning(spark, small_dir, tmp_path):
+    subscribers = customers.clean(read_table(spark, small_dir, "subscribers"))
+    split = comparison.write_split(subscribers, str(tmp_path))
+    scores = tuning.before_and_after(split, str(tmp_path), grids={}).collect()
+    names = {"nearest_neighbors", "logistic"}
+    assert {row.model for row in scores} == names | {f"tuned_{name}" for name in names}
+    assert len({(row.tp + row.fn, row.fp + row.tn) for row in scores}) == 1
+
+
 def test_cross_validation_holds_out_each_fold(split):
     stump, train = QUICK_MODELS["stump"], train_rows(split)
     accuracies = []
