@@ -1,6 +1,7 @@
 """Constant collections and arithmetic on arrays."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,9 +22,16 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays of one length."""
-    return array_total(F.zip_with(left, right, lambda a, b: a * b))
+def weighted_sum(values: Column, weights: Sequence[float]) -> Column:
+    """The dot product of an array with constants.
+
+    It is spelled out because Spark interprets lambdas but compiles arithmetic, and added in pairs
+    to keep the expression shallow.
+    """
+    terms = [values[place] * weight for place, weight in enumerate(weights)] or [F.lit(0.0)]
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] + terms[1]]
+    return terms[0]
 
 
 def level_index(value: Column, levels: list[str]) -> Column:

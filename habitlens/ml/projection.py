@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from habitlens.functions.arrays import array_total, constant, dot
+from habitlens.functions.arrays import array_total, constant, weighted_sum
 from habitlens.functions.numbers import TOLERANCE
 from habitlens.ml.centers import as_centers
 from habitlens.ml.sums import add_up
@@ -53,8 +53,7 @@ class Projection:
         return (centers - self.mean) @ self.directions.T
 
     def _along(self, direction: np.ndarray) -> Column:
-        on_numbers, on_ones = (
-            constant(part.tolist(), "array<double>") for part in np.split(direction, [self.numeric])
-        )
-        ones = array_total(F.transform("categories", lambda place: on_ones[place]))
-        return dot(F.col("coordinates"), on_numbers) + ones - float(self.mean @ direction)
+        numbers = weighted_sum(F.col("coordinates"), direction[: self.numeric].tolist())
+        by_place = constant(direction[self.numeric :].tolist(), "array<double>")
+        ones = array_total(F.transform("categories", lambda place: by_place[place]))
+        return numbers + ones - float(self.mean @ direction)

@@ -56,6 +56,14 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` in the shared folder, keeping its partitions and row order."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint()
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small; fails rather than return a part of it."""
     rows = df.limit(limit + 1).collect()

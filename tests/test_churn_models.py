@@ -9,6 +9,7 @@ from habitlens.churn import comparison, customers, queries, tuning
 from habitlens.ml import classifiers
 from habitlens.ml.logistic_path import LANDMARKS, LogisticPath
 from habitlens.ml.splits import stratified_split, train_rows
+from habitlens.ml.svm import hinge_weights
 from habitlens.ml.tuning import cross_validate
 from habitlens.sources.parquet import read_table
 from tests import brute_force
@@ -137,6 +138,16 @@ def test_svm_is_close_to_the_least_objective(spark, medium_dir):
     assert lead_over_tenure(test) >= 0
 
 
+@pytest.mark.parametrize("c", [0.01, 0.06])
+def test_svm_reaches_its_optimum_even_among_copies(split, c):
+    rows = split.toPandas()
+    features, labels = stacked(rows), rows.label.to_numpy()
+    *weights, intercept = hinge_weights(split, c)
+    shortfalls = 1 - (2 * labels - 1) * (features @ weights + intercept)
+    objective = np.dot(weights, weights) / 2 + c * shortfalls.clip(0).sum()
+    assert objective <= 1.01 * brute_force.least_hinge_objective(features, labels, c)
+
+
 @pytest.mark.parametrize("model", comparison.MODELS)
 def test_a_single_class_is_predicted_for_everyone(spark, model):
     examples = spark.range(6).selectExpr("id", "1 AS label", "array(double(id)) AS features")
