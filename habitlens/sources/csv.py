@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from habitlens.functions.dates import utc_wall_clock
-from habitlens.sources.files import child
+from habitlens.sources.files import child, require_replaceable
 from habitlens.sources.validation import require_columns
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -60,6 +60,7 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = True) -> None:
     Null is an empty field. Empty text is ``""``, or also an empty field without
     ``keep_empty_text``.
     """
+    require_replaceable(df.sparkSession, path)
     df.write.options(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -63,6 +63,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse an output path that holds data but is not a folder of part files from a job."""
+    if not exists(spark, output) or last_match(spark, child(output, "{part-*,_temporary}")):
+        return
+    if size_in_bytes(spark, output) and not exists(spark, child(output, "_SUCCESS")):
+        raise FileExistsError(f"{output} is not an earlier output and will not be replaced")
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run created removed when the application ends."""
     file_system, path = _locate(spark, own_folder)

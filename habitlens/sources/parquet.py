@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.plans.parallel import map_jobs
-from habitlens.sources.files import child
+from habitlens.sources.files import child, require_replaceable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,6 +26,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table in place of an earlier one, and return a scan of what was written."""
     path = table_path(folder, name)
+    require_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -73,6 +73,15 @@ def test_part_files_with_columns_in_another_order_fail_the_read(spark, tmp_path)
         read_csv(spark, str(tmp_path), schemas.COURSES).collect()
 
 
+@pytest.mark.parametrize("target", ["mine", "mine/notes.csv"])
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.csv").write_text("keep")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "mine" / "notes.csv").read_text() == "keep"
+
+
 def test_verdict_names_both_faults_of_an_empty_table_without_its_key(spark):
     verdict = input_verdict(spark.range(0), "lines", ["user_id", "id", "aisle"], ["user_id"])
     assert rows_of(verdict) == [("lines", 0, ["aisle", "user_id"], False, 0, 0)]
