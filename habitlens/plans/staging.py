@@ -45,14 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return _stage(df)[0]
 
 
-def lookup_table(df: DataFrame) -> DataFrame:
+def lookup_table(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """``materialize`` for per-group figures that are joined back to the groups' rows.
 
     If they turn out to be small they are broadcast, so the rows are not shuffled by a key that has
-    few values. Beyond ``MAX_BROADCAST_BYTES`` they take part in an ordinary, splittable join.
+    few values. Beyond ``max_bytes`` on disk, by default ``MAX_BROADCAST_BYTES``, they take part in
+    an ordinary, splittable join.
     """
     stored, path = _stage(df)
-    small = files.size_in_bytes(df.sparkSession, path) <= MAX_BROADCAST_BYTES
+    small = files.size_in_bytes(df.sparkSession, path) <= (max_bytes or MAX_BROADCAST_BYTES)
     return F.broadcast(stored) if small else stored
 
 
