@@ -1,7 +1,7 @@
 """Constant collections and arithmetic on arrays."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,6 +17,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, even if a lambda in ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def array_total(values: Column) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,14 @@ def map_jobs(
 ) -> list[Result]:
     """``job`` of every item, in order, with several in flight so that the cluster stays busy.
 
-    The caller's job group and tags carry over, so cancelling them cancels these jobs too.
+    The caller's job group, tags and scratch scope carry over, so cancelling the caller cancels
+    these jobs too.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from habitlens.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 2**20
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can read and write.
@@ -40,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Besides cutting lineage, this tells Spark the true size of the rows. A later join broadcasts
     them only if they are under the broadcast threshold, and can otherwise split its hot keys,
     which Spark does not do for a side that comes straight out of an aggregation. The folder is
-    made here and is removed when the application ends.
+    made here and is removed when the enclosing ``scratch_scope``, or else the application, ends.
     """
     return _stage(df)[0]
 
@@ -62,7 +67,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _remove_later(spark, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the intermediates that were made inside; none may be read afterwards."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -77,5 +92,11 @@ def _stage(df: DataFrame) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
     df.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    _remove_later(spark, path)
     return spark.read.schema(df.schema).parquet(path), path
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    files.remove_at_exit(spark, own_folder)
+    if scope := _scope.get():
+        scope.callback(files.remove, spark, own_folder)

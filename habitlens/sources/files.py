@@ -71,6 +71,13 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"{output} is not an earlier output and will not be replaced")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run created, now instead of when the application ends."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run created removed when the application ends."""
     file_system, path = _locate(spark, own_folder)
