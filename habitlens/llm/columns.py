@@ -1,7 +1,5 @@
 """Native column expressions that several corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +29,6 @@ def uniform_draw(*seeds: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, even if a lambda in ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {column.lower() for column in df.columns}

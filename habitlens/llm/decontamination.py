@@ -174,8 +174,9 @@ class _SeedIndex:
         seeds, starts = seeds[seeds >= 0], starts[seeds >= 0]
         found = [[] for _ in range(len(texts))]
         for first, last in pairwise(run_offsets(owners[starts])):
-            seeded = tokens[starts[first] : starts[last - 1] + self.tiling.min_match]
-            found[owners[starts[first]]] = list(self._held(seeded, np.unique(seeds[first:last])))
+            number = owners[starts[first]]
+            doc = tokens[slice(*np.searchsorted(owners, [number, number + 1]))]
+            found[number] = list(self._held(doc, np.unique(seeds[first:last])))
         return found
 
     def _held(self, doc: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:

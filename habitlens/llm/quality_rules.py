@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.llm.columns import let, with_fields
+from habitlens.functions.arrays import let
+from habitlens.llm.columns import with_fields
 from habitlens.llm.decision_list import DecisionList, learn_decision_list
 from habitlens.llm.samples import class_weights, sample_rows
 from habitlens.llm.text_statistics import RATIOS, features, text_statistics

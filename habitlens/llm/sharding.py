@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.errors import InvalidInput
-from habitlens.functions.arrays import constant
-from habitlens.llm.columns import SIDE_TABLE_BYTES, let, spare_name, uniform_draw
+from habitlens.functions.arrays import constant, let
+from habitlens.llm.columns import SIDE_TABLE_BYTES, spare_name, uniform_draw
 from habitlens.plans.staging import lookup_table, materialize
 
 
@@ -56,13 +56,14 @@ def assign_shards(
     are counted beforehand from the keys, so ``docs`` must give the same rows each time it is read.
     """
     place, start = spare_name(docs, "place"), spare_name(docs, "start")
+    shard = rendezvous_shard(F.col(key), weights, seed)
     draw = uniform_draw(F.lit("slot"), F.lit(seed), F.col(key).cast("string"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = math.ceil(8 * max(tasks, docs.count() / slice_rows) * max(weights) / sum(weights))
     placed = docs.withColumn(
         place,
         F.struct(
-            rendezvous_shard(F.col(key), weights, seed).alias("shard"),
+            shard.alias("shard"),
             F.floor(draw * slices).alias("slice"),
             F.lit(0).cast("long").alias("salt"),
         ),

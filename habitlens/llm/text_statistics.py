@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from habitlens.llm.columns import WORD, let, whole_text
+from habitlens.functions.arrays import let
+from habitlens.llm.columns import WORD, whole_text
 
 REPEAT_WINDOW = 8
 
