@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitlens.functions.arrays import let
 from habitlens.functions.dates import from_epoch, utc_wall_clock
 from habitlens.functions.text import hashtags
 from habitlens.plans.staging import materialize
@@ -10,18 +11,24 @@ from habitlens.sources import files, schemas
 from habitlens.sources.parquet import read_table, table_path, write_tables
 from habitlens.sources.validation import require_columns
 
-# The part of a page's ``response.items`` that is used.
-ITEMS_SCHEMA = """
-array<struct<
-    id: bigint,
-    date: bigint,
-    text: string,
-    views: struct<count: bigint>,
-    likes: struct<count: bigint>,
-    comments: struct<count: bigint>
->>
+# The parts of a page and of an item that are used. Items and numbers are taken as text first, so
+# that a value of the wrong type costs only itself.
+PAGE_SCHEMA = "response: struct<items: array<string>>"
+ITEM_SCHEMA = """
+    id string,
+    date string,
+    text string,
+    views struct<count: string>,
+    likes struct<count: string>,
+    comments struct<count: string>
 """
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table ``post_pages`` or, if it has none, its ``*.json`` files, one page each.
@@ -50,19 +57,19 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
 
 def flat_posts(parsed: DataFrame) -> DataFrame:
     """One row per item of each page; a post that is on several pages repeats."""
-    text = F.col("item.text")
+    text, counts = F.col("item.text"), ("views", "likes", "comments")
     # For a plain posexplode, Spark adds a filter on the list that would parse each page again.
     entries = parsed.select("*", F.posexplode_outer("items").alias("place", "item"))
     return entries.dropna(subset="place").select(
         "page_id",
         "fetched_at",
         (F.col("place") + 1).alias("item_no"),
-        F.col("item.id").alias("post_id"),
-        from_epoch(F.col("item.date")).alias("posted_at"),
+        _whole_number("item.id").alias("post_id"),
+        from_epoch(_whole_number("item.date")).alias("posted_at"),
         text.alias("text"),
         F.length(text).alias("text_length"),
         hashtags(text).alias("tags"),
-        *(F.col(f"item.{name}.count").alias(name) for name in ("views", "likes", "comments")),
+        *(_whole_number(f"item.{name}.count").alias(name) for name in counts),
     )
 
 
@@ -78,11 +85,24 @@ def ingest(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def _items(body: Column) -> Column:
-    """The items of a page.
+    """The items of a page whose body is one valid JSON value; of a repeated key the last counts.
 
-    Unlike ``from_json``, the variant parser is strict about syntax, and a field of the wrong type
-    costs only that field. Both stop reading after the first value, so the body is put in an
-    envelope that trailing text would break.
+    The parser stops after the first value that it reads. The body is therefore parsed as the first
+    of exactly two list entries, the second being a seal. The seal is the body's own hash, so a body
+    that closes the list early cannot supply it.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"page":'), body, F.lit("}]")))
-    return F.try_variant_get(envelope, "$[0].page.response.items", ITEMS_SCHEMA)
+    seal = F.sha2(body, 256)
+    envelope = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"broken string, parts array<struct<seal: string, {PAGE_SCHEMA}>>"
+
+    def if_intact(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        sealed = (F.array_size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
+        return F.when(F.isnull(parsed["broken"]) & sealed, parts[0]["response"]["items"])
+
+    items = let(F.from_json(envelope, schema, _STRICT_JSON), if_intact)
+    return F.transform(items, lambda item: F.from_json(item, ITEM_SCHEMA))
+
+
+def _whole_number(field: str) -> Column:
+    return F.col(field).try_cast("decimal(20,0)").try_cast("bigint")

@@ -248,3 +248,24 @@ def _telecom(draw: random.Random) -> dict:
         "subscribers": (schemas.SUBSCRIBERS, customers),
         "survey_answers": (schemas.SURVEY_ANSWERS, answers),
     }
+
+
+_PAGE = '{"response": {"items": [{"id": 1, "text": "#a"}, {"id": 2}]}}'
+
+# Deliberately odd or corrupted page bodies, with the ids of the posts that each must give.
+BODIES_AND_POSTS = {
+    _PAGE.replace('"id": 2', '"id": 2, "post_type": "a", "post_type": "a"'): [1, 2],
+    '{"seal": 1, "x": 1, "x": 2, "response": {"items": [{"id": 3}]}}\n': [3],
+    _PAGE + "}] junk": [],
+    _PAGE + ',"x":1': [],
+    _PAGE + '},{"a":1': [],
+    _PAGE + ',{"seal":""}]} junk': [],
+    _PAGE + "," + _PAGE: [],
+    _PAGE + " " + _PAGE: [],
+    _PAGE.replace("2}", "2,}"): [],
+    _PAGE.replace("2}", "NaN}"): [],
+    _PAGE.replace("2}", "02}"): [],
+    _PAGE.replace('"#a"', "'#a'"): [],
+    _PAGE.replace("]}}", ']}, "ignored": tru}'): [],
+    _PAGE.replace("]}}", ']}, "ignored": "\\q"}'): [],
+}

@@ -5,6 +5,7 @@ import pytest
 from habitlens.engagement import pages, queries, report, sql, views
 from habitlens.sources import schemas
 from habitlens.sources.parquet import read_table
+from tests.awkward import BODIES_AND_POSTS
 from tests.comparing import assert_matches_sql, rows_of
 from tests.exporting import written_tables
 
@@ -48,6 +49,11 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     ]
 
 
+@pytest.mark.parametrize(("body", "post_ids"), BODIES_AND_POSTS.items())
+def test_a_body_counts_exactly_if_it_is_wholly_valid_json(spark, body, post_ids):
+    assert [row.post_id for row in posts_in(spark, body).collect()] == post_ids
+
+
 def test_months_and_dayparts_follow_the_given_time_zone(spark):
     last_second_of_february = '{"response": {"items": [{"date": 1583020799}]}}'
     posts = posts_in(spark, last_second_of_february)
