@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.arrays import level_index, one_hot
-from habitlens.operators.reshaping import distinct_levels
+from habitlens.operators.reshaping import MAX_LEVELS, distinct_levels
 from habitlens.plans.parallel import run_jobs
 
 
@@ -23,11 +23,16 @@ class Vectors:
 
     @classmethod
     def encode(
-        cls, df: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str]
+        cls,
+        df: DataFrame,
+        key: str,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        max_levels: int = MAX_LEVELS,
     ) -> "Vectors":
         """Encode a stored table without nulls. A block's places follow its values as text."""
         levels, count = run_jobs(
-            df.sparkSession, lambda: distinct_levels(df, categorical), df.count
+            df.sparkSession, lambda: distinct_levels(df, categorical, max_levels), df.count
         )
         places = (
             start + level_index(F.col(column), levels[column])

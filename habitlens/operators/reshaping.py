@@ -7,13 +7,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitlens.errors import TooManyValues
 from habitlens.functions.arrays import constant
 from habitlens.functions.numbers import finite
 from habitlens.plans.staging import collect_at_most
 
-# The most distinct values that one column may spread into columns or vector places.
+# By default, the most distinct values that one column may spread into columns or vector places.
 MAX_LEVELS = 10_000
 
+_LEVELS_PER_BLOCK = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -43,11 +46,26 @@ def long_levels(
     return texts.unpivot(list(keep), list(columns), name, "level")
 
 
-def distinct_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's non-null values as text, in code point order; at most ``MAX_LEVELS`` in all."""
+def distinct_levels(
+    df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
+) -> dict[str, list[str]]:
+    """Each column's non-null values as text, in code point order."""
     levels = long_levels(df, columns, "column").dropna(subset="level").distinct()
-    rows = collect_at_most(levels, MAX_LEVELS, f"distinct values in {', '.join(columns)}")
-    return {name: sorted(row.level for row in rows if row.column == name) for name in columns}
+    return fetch_levels(levels, columns, "level", max_levels)
+
+
+def fetch_levels(
+    levels: DataFrame, columns: Sequence[str], order: str, max_levels: int
+) -> dict[str, list[str]]:
+    """The ``level`` values of each ``column`` in ``order``; over ``max_levels`` are refused."""
+    what = f"distinct values in {', '.join(columns)}"
+    rows = collect_at_most(levels, max_levels * len(columns), what)
+    rows.sort(key=lambda row: row[order])
+    found = {name: [row.level for row in rows if row.column == name] for name in columns}
+    for name, values in found.items():
+        if len(values) > max_levels:
+            raise TooManyValues(f"more than {max_levels} distinct values in {name}")
+    return found
 
 
 def fill_gaps(
@@ -81,19 +99,36 @@ def fill_gaps(
 def crosstab(df: DataFrame, row: str, column: str, count: str) -> DataFrame:
     """The ``count`` of every pair of a ``row`` value and a ``column`` text, zeros included.
 
-    Rows with a null in either are left out. ``row`` can have any number of values.
+    Rows with a null in either are left out. Both can have any number of values: those of ``column``
+    are dealt into blocks, and each ``row`` value has its gaps filled one block at a time.
     """
     counts = df.dropna(subset=[row, column]).groupBy(row, column).agg(F.count("*").alias(count))
-    return fill_gaps(counts, [row], column, distinct_levels(counts, [column])[column], {count: 0})
+    levels = counts.select(column).distinct()
+    blocks = levels.agg(F.floor(F.count("*") / _LEVELS_PER_BLOCK) + 1).scalar()
+    by_block = (
+        levels.withColumn("_block", F.pmod(F.xxhash64(column), blocks))
+        .groupBy("_block")
+        .agg(F.collect_list(column).alias("_levels"))
+    )
+    zeros = (
+        counts.select(row, blocks.alias("_blocks"))
+        .distinct()
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .join(by_block, "_block")
+        .select(row, F.explode("_levels"), F.lit(0))
+    )
+    return counts.union(zeros).groupBy(row, column).agg(F.sum(count).alias(count))
 
 
-def to_matrix(df: DataFrame, row: str, column: str, value: str) -> DataFrame:
+def to_matrix(
+    df: DataFrame, row: str, column: str, value: str, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """One row per ``row`` value and one column per ``column`` text, holding the sum of ``value``.
 
     Spark's column names ignore case, so a level that would clash with an earlier heading gets
     a number after it.
     """
-    levels = distinct_levels(df, [column])[column]
+    levels = distinct_levels(df, [column], max_levels)[column]
     headings = {row.lower(): row}
     for level in levels:
         heading, number = level, 1

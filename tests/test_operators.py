@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from habitlens.errors import TooManyValues
 from habitlens.ml.metrics import evaluate
-from habitlens.operators import cleaning, profiling, quantiles, ranking, reshaping
+from habitlens.ml.rank_sums import roc_aucs
+from habitlens.operators import cleaning, profiling, quantiles, ranking, reshaping, statistics
 from tests import brute_force
 from tests.comparing import rows_of
 
@@ -91,3 +92,41 @@ def test_null_percentages_go_to_the_even_number(spark):
 def test_too_many_levels_are_refused_rather_than_cut_off(spark):
     with pytest.raises(TooManyValues, match="distinct values in id"):
         reshaping.distinct_levels(spark.range(reshaping.MAX_LEVELS + 1), ["id"])
+
+
+def test_the_most_levels_are_a_parameter_and_count_per_column(spark):
+    pairs = spark.range(3).selectExpr("id AS a", "id % 2 AS b")
+    assert reshaping.distinct_levels(pairs, ["a", "b"], 3) == {"a": [*"012"], "b": [*"01"]}
+    with pytest.raises(TooManyValues):
+        reshaping.distinct_levels(pairs, ["a", "b"], 2)
+
+
+def test_a_crosstab_takes_any_number_of_levels(spark):
+    levels = reshaping.MAX_LEVELS + 1
+    pairs = spark.range(levels).selectExpr("id % 2 AS side", "string(id) AS level")
+    expected = [(side, str(n), int(n % 2 == side)) for side in (0, 1) for n in range(levels)]
+    assert rows_of(reshaping.crosstab(pairs, "side", "level", "n")) == sorted(expected)
+
+
+@pytest.mark.parametrize("slice_rows", [50, 5000])
+def test_rank_sums_are_exact_in_any_number_of_slices(spark, slice_rows):
+    def scoring(rows):
+        ids = np.asarray(rows["id"])
+        labels = (ids * ids % 7 < 2).astype(int)
+        tied = np.where(ids % 3, ids % 40 + 9.0 * labels, 20)
+        return [(tied, labels), (np.sin(ids) - labels, labels), (ids / 2, labels * 0)]
+
+    expected = [brute_force.auc(y, x) for x, y in scoring({"id": range(900)})[:2]]
+    found = roc_aucs(spark.range(900, numPartitions=3), 900, scoring, slice_rows)
+    assert found == pytest.approx([*expected, 0.5], abs=1e-12)
+
+
+def test_median_interval_and_welch_test_worked_by_hand(spark):
+    # Of 30 values, those at 15 - 5.37 and 15 + 5.37 widen to the 9th and the 21st.
+    tens = spark.range(1, 31).selectExpr("'all' AS name", "10.0 * id AS value")
+    assert rows_of(statistics.median_intervals(tens, ["name"])) == [("all", 30, 155, 90, 210)]
+
+    # The squared standard errors are 1/3 and 1, so t = -3 / sqrt(4/3) with 32/19 degrees.
+    rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 4.0), ("b", 6.0)]
+    tested = statistics.welch_test(spark.createDataFrame(rows, ["by", "value"]), [], "by", "ab")
+    assert tuple(tested.first()) == pytest.approx((3, 2, 2, 5, -3 / (4 / 3) ** 0.5, 32 / 19))
