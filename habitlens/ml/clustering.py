@@ -147,18 +147,17 @@ def _refine(vectors: Vectors, starts: list[np.ndarray], spares: Block) -> dict[i
     """Run Lloyd passes over all vectors until every start has settled; keyed by cluster count."""
     pending = [Clustering(start, start, np.zeros(len(start), int)) for start in starts]
     settled = {}
-    for number in range(1, MAX_PASSES + 1):
+    for _ in range(MAX_PASSES):
         outcomes, pending = zip(pending, _lloyd_pass(vectors, pending)), []
         for current, ((strays, cost), sizes, sums) in outcomes:
-            close = strays <= STRAY_SHARE * vectors.count or number == MAX_PASSES
-            if close and current.sizes.all():
+            if strays <= STRAY_SHARE * vectors.count and current.sizes.all():
                 settled[len(sizes)] = replace(current, cost=float(cost))
             else:
                 moved = means(current.centers, sizes, sums, spares)
                 pending.append(Clustering(current.centers, moved, sizes.astype(int)))
         if not pending:
             return settled
-    raise RuntimeError(f"a cluster is still empty after {MAX_PASSES} passes")
+    raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
 
 
 def _lloyd_pass(vectors: Vectors, clusterings: list[Clustering]) -> list[list[np.ndarray]]:

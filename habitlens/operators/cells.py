@@ -7,16 +7,13 @@ sample only decides how evenly the work is spread, never a result.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.arrays import constant
 from habitlens.operators.points import MISMATCH, Block, matrix
 
-MAX_SAMPLE_ROWS = 1_000_000
-
-_SEED = 17
-
 
 @dataclass(frozen=True)
 class CellTree:
@@ -34,11 +31,8 @@ class CellTree:
     dimensions: int
 
     @classmethod
-    def fit(cls, points: DataFrame, count: int, cell_rows: int, fewest: int) -> "CellTree":
-        """Cells of about ``cell_rows`` of the ``count`` points, and never under ``fewest``."""
-        fraction = min(1.0, 1.5 * fewest / cell_rows, MAX_SAMPLE_ROWS / count)
-        drawn = points.select("coordinates", "categories").sample(fraction, _SEED)
-        sample = Block.of(drawn.toArrow())
+    def fit(cls, sample: Block, fewest: int) -> "CellTree":
+        """Halve the sample for as long as both halves keep ``fewest`` points."""
         values, numeric = _axis_values(sample), sample.coordinates.shape[1]
         axes, cuts, children, depth = [], [], [], 0
         level = [values]
@@ -68,7 +62,16 @@ class CellTree:
             return F.when(child > 0, child + above.cast("int")).otherwise(node)
 
         cell = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
-        return points.withColumn("cell", cell)
+        return points.withColumn("cell", cell.cast("bigint"))
+
+    def leaves(self, points: Block) -> np.ndarray:
+        """``route`` for the points of one task."""
+        axes, cuts, children = map(np.array, (self.axes, self.cuts, self.children))
+        values, nodes = _axis_values(points), np.zeros(len(points), int)
+        while len(rows := np.flatnonzero(children[nodes])):
+            at = nodes[rows]
+            nodes[rows] = children[at] + (values[rows, axes[at]] > cuts[at])
+        return nodes
 
 
 @dataclass(frozen=True)
@@ -80,21 +83,21 @@ class CellBoxes:
     lows: np.ndarray
     highs: np.ndarray
 
-    @classmethod
-    def measure(cls, tree: CellTree, routed: DataFrame) -> "CellBoxes":
-        """Aggregate all routed points to one row per cell."""
+    @staticmethod
+    def measure(routed: DataFrame, dimensions: int, *keys: Column | str) -> DataFrame:
+        """The ``size`` of each group of points, and the ``low`` and ``high`` corner of its box."""
         lowest, highest = (
-            F.expr(f"array({', '.join(f'{end}(axes[{i}])' for i in range(tree.dimensions))})")
+            F.expr(f"array({', '.join(f'{end}(axes[{i}])' for i in range(dimensions))})")
             for end in ("min", "max")
         )
         axes = F.concat("coordinates", F.col("categories").cast("array<double>"))
-        measured = (
-            routed.select("cell", axes.alias("axes"))
-            .groupBy("cell")
-            .agg(F.count("*").alias("size"), lowest.alias("low"), highest.alias("high"))
-            .toArrow()
-        )
-        cells, children = measured["cell"].to_numpy(), np.array(tree.children)
+        groups = routed.withColumn("axes", axes).groupBy(*keys)
+        return groups.agg(F.count("*").alias("size"), lowest.alias("low"), highest.alias("high"))
+
+    @classmethod
+    def of(cls, tree: CellTree, measured: pa.Table) -> "CellBoxes":
+        """The boxes of all nodes, from the ``measure`` of each ``leaf``."""
+        cells, children = measured["leaf"].to_numpy(), np.array(tree.children)
         sizes = np.zeros(len(children), int)
         lows = np.full((len(children), tree.dimensions), np.inf)
         highs = -lows

@@ -14,19 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from habitlens.functions.numbers import TIE_SCALE, TOLERANCE, tie_key
-from habitlens.operators.cells import CellBoxes, CellTree
+from habitlens.operators.cell_index import SAMPLE_ROWS, CellIndex
+from habitlens.operators.cells import CellBoxes
 from habitlens.operators.points import Block
 from habitlens.operators.ranking import top_k_within
 from habitlens.operators.tiles import BLOCK_ROWS, cogroup_tiles
-from habitlens.plans.parallel import run_jobs
 from habitlens.plans.staging import materialize
 
-PILOT_QUERIES = 2000
+PILOT_QUERIES = 1000
 
 # An item this much beyond the k-th distance may still tie with it.
 _TIE_MARGIN = 2 * TOLERANCE
@@ -44,9 +44,9 @@ class NeighborSearch:
     ``apart`` names an integer column of both tables; a query is not matched with items that have
     its own value there.
 
-    With a ``recall`` below 1, only about that share of the true neighbours is found. A pilot
-    sample of the queries is answered exactly, which shows how far into their radius that share
-    lies, and cells beyond are skipped. A fixed cut-off would lose recall as the items get denser.
+    With a ``recall`` below 1, every query visits the same few nearest cells at most, and about that
+    share of the true neighbours is found. How many cells that takes is read off a pilot sample of
+    the queries, which is answered exactly.
     """
 
     k: int
@@ -55,6 +55,7 @@ class NeighborSearch:
     recall: float = 1.0
     cell_rows: int = 1024
     block_rows: int = BLOCK_ROWS
+    sample_rows: int = SAMPLE_ROWS
 
     def __post_init__(self) -> None:
         if self.k < 1:
@@ -62,13 +63,13 @@ class NeighborSearch:
 
     def join(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """The nearest items of every query."""
-        return self._best(self._matches(queries, items)).drop("stretch")
+        return self._best(self._matches(queries, items)).drop("turn")
 
     def graph(self, points: DataFrame) -> DataFrame:
         """The nearest points of every point, which is its own first neighbour even among copies."""
         other = F.col("id") != F.col("neighbor_id")
         itself = points.select("id", F.col("id").alias("neighbor_id"), F.lit(0.0), *self.carry)
-        matches = self._matches(points, points).drop("stretch")
+        matches = self._matches(points, points).drop("turn")
         return self._best(matches.where(other).union(itself), other)
 
     def _best(self, matches: DataFrame, *first_by: Column) -> DataFrame:
@@ -76,70 +77,62 @@ class NeighborSearch:
         return top_k_within(matches, ["id"], order, self.k)
 
     def _matches(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Steps 1 to 3. ``stretch`` is the distance to a match's cell as a share of the radius."""
+        """Steps 1 to 3. ``turn`` numbers the cells that an approximate search visits, from 0."""
         position = ["coordinates", "categories", *([self.apart] if self.apart else [])]
-        setting_out = {"radius": F.lit(np.inf), "stretch": F.lit(0.0)}
+        setting_out = {"radius": F.lit(np.inf), "turn": F.lit(0)}
         queries = queries.select("id", *position).withColumns(setting_out)
         items = items.select("id", *position, *self.carry)
         items = materialize(top_k_within(items, position, ["id"], self.k).drop("rank"))
-        count = items.count()
-        if count <= 2 * self.cell_rows:
-            queries, items = (side.withColumn("cell", F.lit(0)) for side in (queries, items))
-            return self._visit(queries, items, [queries.count()], [count])
-
-        tree = CellTree.fit(items, count, self.cell_rows, max(_FEWEST_CELL_SAMPLES, 2 * self.k))
-        queries, items = tree.route(queries), tree.route(items)
-        boxes, arrivals = run_jobs(
-            items.sparkSession,
-            lambda: CellBoxes.measure(tree, items),
-            lambda: _cell_sizes(queries, tree),
-        )
-        at_home = materialize(self._visit(queries, items, arrivals, boxes.sizes, boxes))
-
-        def follow_up(rows: DataFrame) -> DataFrame:
-            visitors = rows.where(F.col("cell").isNotNull()).select(*queries.columns)
-            abroad = self._visit(visitors, items, _cell_sizes(visitors, tree), boxes.sizes)
-            return rows.where(F.isnull("cell")).select(*abroad.columns).union(abroad)
-
-        one_in = sum(arrivals) // PILOT_QUERIES
-        if self.recall >= 1 or one_in < 2:
-            return follow_up(at_home)
-        pilot = follow_up(at_home.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0))
-        (enough,) = self._best(pilot).agg(F.percentile_approx("stretch", self.recall)).first()
-        return follow_up(at_home.where(F.col("stretch") <= enough))
+        count, fewest = items.count(), max(_FEWEST_CELL_SAMPLES, 2 * self.k)
+        if count <= self.cell_rows:
+            return self._visit(*(side.withColumn("cell", F.lit(0)) for side in (queries, items)))
+
+        index = CellIndex.build(items, count, self.cell_rows, fewest, self.sample_rows)
+        queries = index.route(queries).withColumns({"home": F.col("cell"), "gap": F.lit(0.0)})
+        at_home = materialize(self._visit(queries, index.items, index.boxes))
+        sent_on = at_home.where(F.col("cell").isNotNull()).select(*queries.columns)
+        visitors = index.narrow(sent_on).where(F.col("cell") != F.col("home"))
+
+        def follow_up(visits: DataFrame, chosen: Column) -> DataFrame:
+            abroad = self._visit(visits.where(chosen).drop("home", "gap"), index.items)
+            return at_home.where(F.isnull("cell") & chosen).select(*abroad.columns).union(abroad)
+
+        if self.recall >= 1:
+            return follow_up(visitors, F.lit(True))
+        turn = F.row_number().over(Window.partitionBy("id").orderBy("gap", "cell"))
+        in_turns = materialize(visitors.withColumn("turn", turn))
+        in_pilot = F.pmod(F.hash("id"), F.lit(1 + queries.count() // PILOT_QUERIES)) == 0
+        pilot = self._best(follow_up(in_turns, in_pilot))
+        (enough,) = pilot.agg(F.percentile_approx("turn", self.recall)).first()
+        return follow_up(in_turns, F.col("turn") <= enough)
 
     def _visit(
-        self,
-        queries: DataFrame,
-        items: DataFrame,
-        query_sizes: list[int],
-        item_sizes: list[int],
-        boxes: CellBoxes | None = None,
+        self, queries: DataFrame, items: DataFrame, boxes: CellBoxes | None = None
     ) -> DataFrame:
         """Each query's matches in its ``cell``.
 
-        Given ``boxes``, the result also repeats the query for every further cell it has to visit.
+        Given ``boxes``, the result also repeats the query for every such cell within its radius.
         """
         fields = {
             "id": queries.schema["id"].dataType,
             "neighbor_id": items.schema["id"].dataType,
             "distance": DoubleType(),
             **{name: items.schema[name].dataType for name in self.carry},
-            "stretch": DoubleType(),
+            "turn": queries.schema["turn"].dataType,
             **{field.name: field.dataType for field in queries.schema if boxes},
         }
 
         def match_tile(tile: tuple, query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-            cell, _, item_block = (part.as_py() for part in tile)
+            *_, item_block = (part.as_py() for part in tile)
             matches, radii = self._match(query_rows, item_rows.sort_by("id"))
             if boxes is None:
                 return matches
             # Any block of the cell gives a valid radius; only one may send the query on.
             senders = query_rows if item_block == 0 else query_rows[:0]
-            visits = _further_visits(senders, radii, cell, boxes)
+            visits = _further_visits(senders, radii, boxes)
             return pa.concat_tables([matches, visits], promote_options="default").select([*fields])
 
-        tiles = cogroup_tiles(queries, items, query_sizes, item_sizes, self.block_rows)
+        tiles = cogroup_tiles(queries, items, self.block_rows)
         schema = StructType([StructField(*field) for field in fields.items()])
         return tiles.applyInArrow(match_tile, schema)
 
@@ -161,7 +154,7 @@ class NeighborSearch:
             "neighbor_id": item_rows["id"].take(columns),
             "distance": distances,
             **{name: item_rows[name].take(columns) for name in self.carry},
-            "stretch": query_rows["stretch"].take(rows),
+            "turn": query_rows["turn"].take(rows),
         }
         return pa.table(matches), radii
 
@@ -186,15 +179,9 @@ class NeighborSearch:
             yield part.start + rows, columns
 
 
-def _further_visits(queries: pa.Table, radii: np.ndarray, home: int, boxes: CellBoxes) -> pa.Table:
+def _further_visits(queries: pa.Table, radii: np.ndarray, boxes: CellBoxes) -> pa.Table:
     """A copy of each query for every other cell that may hold a nearer item."""
     rows, cells, gaps = boxes.within(Block.of(queries), radii)
     visits = {name: queries[name].take(rows) for name in queries.column_names}
-    visits |= {"radius": radii[rows], "stretch": gaps / radii[rows], "cell": cells.astype(np.int32)}
-    return pa.table(visits).filter(cells != home)
-
-
-def _cell_sizes(routed: DataFrame, tree: CellTree) -> list[int]:
-    """The rows in each node of the tree, whose size is bounded by that of its sample."""
-    sizes = dict(routed.groupBy("cell").count().collect())
-    return [sizes.get(node, 0) for node in range(len(tree.children))]
+    visits |= {"radius": radii[rows], "gap": gaps, "cell": cells}
+    return pa.table(visits).filter(cells != visits["home"].to_numpy())

@@ -1,13 +1,10 @@
 """Bringing two tables together in tiles whose size does not depend on the data."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from habitlens.functions.arrays import constant
 from habitlens.plans.parallel import task_count
+from habitlens.plans.staging import lookup_table
 
 BLOCK_ROWS = 4096
 TILE = ("cell", "left_block", "right_block")
@@ -16,32 +13,35 @@ _TILES_PER_TASK = 64
 
 
 def cogroup_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    left_rows: Sequence[int],
-    right_rows: Sequence[int],
-    block_rows: int = BLOCK_ROWS,
+    left: DataFrame, right: DataFrame, block_rows: int = BLOCK_ROWS
 ) -> PandasCogroupedOps:
     """Cogroup by ``TILE``, so that rows of one ``cell`` meet in exactly one tile.
 
-    Cells are numbered from 0, and ``left_rows`` and ``right_rows`` give their sizes. Either side
-    of a cell is salted by its ``id`` into blocks of about ``block_rows``, so a crowded cell
-    becomes many tiles instead of one large task.
+    Either side of a cell is salted by its ``id`` into blocks of about ``block_rows``, so a crowded
+    cell becomes many tiles instead of one large task. A side of a tile may be empty.
     """
-    left_blocks = [math.ceil(rows / block_rows) for rows in left_rows]
-    right_blocks = [math.ceil(rows / block_rows) for rows in right_rows]
-    tiles = sum(a * b for a, b in zip(left_blocks, right_blocks))
+    on_left = F.col("on_left")
+    blocks = (
+        left.select("cell", F.lit(True).alias("on_left"))
+        .union(right.select("cell", F.lit(False)))
+        .groupBy("cell")
+        .agg(
+            (F.floor(F.count_if(on_left) / block_rows) + 1).alias("left_blocks"),
+            (F.floor(F.count_if(~on_left) / block_rows) + 1).alias("right_blocks"),
+        )
+    )
+    tiles_of_cell = F.col("left_blocks") * F.col("right_blocks")
+    cells, tiles = blocks.agg(F.count("*"), F.zeroifnull(F.sum(tiles_of_cell))).first()
+    crowded = lookup_table(blocks.where(tiles_of_cell > 1)) if tiles > cells else blocks.limit(0)
     tasks = task_count(left.sparkSession, tiles, 1, _TILES_PER_TASK)
-    blocks = {
-        name: F.get(constant(counts, "array<int>"), F.col("cell"))
-        for name, counts in (("left_block", left_blocks), ("right_block", right_blocks))
-    }
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
         return (
-            side.where(blocks[other] > 0)
-            .withColumn(own, F.pmod(F.xxhash64("id"), blocks[own]).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+            side.join(crowded, "cell", "left")
+            .withColumn(own, F.pmod(F.xxhash64("id"), own_blocks))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+            .select(*side.columns, own, other)
             .repartition(tasks, *TILE)
         )
 

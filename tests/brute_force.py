@@ -66,6 +66,21 @@ def silhouettes(vectors: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     return result
 
 
+def restarted_kmeans_cost(vectors: np.ndarray, k: int, restarts: int = 10) -> float:
+    """The summed distances to the centres of the best of several runs of plain k-means++."""
+    random, outcomes = np.random.default_rng(0), []
+    for _ in range(restarts):
+        centers = vectors[[random.integers(len(vectors))]]
+        while len(centers) < k and (squares := distances(centers, vectors).min(axis=0) ** 2).any():
+            centers = np.vstack([centers, random.choice(vectors, p=squares / squares.sum())])
+        for _ in range(10):
+            labels = distances(centers, vectors).argmin(axis=0)
+            centers = np.array([vectors[labels == label].mean(axis=0) for label in set(labels)])
+        nearest = distances(centers, vectors).min(axis=0)
+        outcomes.append(((nearest**2).sum(), nearest.sum()))
+    return float(min(outcomes)[1])
+
+
 def least_squared_error(vectors: np.ndarray, k: int) -> float:
     """A lower bound for k-means: the exact optimum along the first principal component."""
     centred = vectors - vectors.mean(axis=0)

@@ -78,6 +78,19 @@ def test_cost_curve_starts_at_the_exact_cost_and_marks_its_elbow(vectors):
     assert list(curve.index[curve.chosen]) == [curve.ratio.idxmin()]
 
 
+def test_every_cost_of_the_curve_is_close_to_that_of_many_restarts(vectors):
+    curve, points = embeddings.cost_curve(vectors).orderBy("k").toPandas(), dense(vectors)
+    for k, cost in zip(curve.k, curve.cost):
+        assert cost <= 1.5 * brute_force.restarted_kmeans_cost(points, k) + 1e-6
+
+
+def test_a_clustering_that_has_not_settled_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("habitlens.ml.clustering.MAX_PASSES", 2)
+    monkeypatch.setattr("habitlens.ml.clustering.STRAY_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans(on_a_line(spark, range(20)), [3])
+
+
 def test_elbow_is_the_smallest_ratio_of_drops():
     costs = [100, 60, 30, 27, 25]
     assert elbow_ratios(costs) == pytest.approx([None, 0.75, 0.1, 2 / 3, 12.5])

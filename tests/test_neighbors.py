@@ -3,10 +3,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from habitlens.basket import queries
+from habitlens.basket import queries, sql
+from habitlens.operators.cell_index import CROWDING, CellIndex
 from habitlens.operators.neighbors import NeighborSearch
 from tests import brute_force
-from tests.comparing import rows_of
+from tests.comparing import rows_of, run_sql
 
 COLUMNS = "id bigint, coordinates array<double>, categories array<bigint>, fold int"
 
@@ -68,6 +69,18 @@ def test_items_of_the_same_fold_are_kept_apart(spark):
     assert neighbor_ids(found) == np.argsort(distances, axis=1, kind="stable")[:, :6].tolist()
 
 
+def test_cells_stay_bounded_and_the_search_exact_with_a_tiny_sample(spark):
+    cloud = Cloud(4, 2400)
+    points = cloud.table(spark)
+    distinct = points.dropDuplicates(["coordinates", "categories"])
+    index = CellIndex.build(distinct, distinct.count(), cell_rows=32, fewest=32, sample_rows=150)
+    assert index.boxes.sizes.max() > CROWDING * 32
+    assert max(size for _, size in index.items.groupBy("cell").count().collect()) <= CROWDING * 32
+
+    found = NeighborSearch(5, cell_rows=32, sample_rows=150).join(points.where("id < 400"), points)
+    assert neighbor_ids(found) == brute_force.nearest(cloud.dense[:400], cloud.dense, 5).tolist()
+
+
 def test_fewer_items_than_k_are_all_returned(spark):
     points = Cloud(3, 3).table(spark)
     assert NeighborSearch(10).join(points, points).count() == 9
@@ -75,12 +88,17 @@ def test_fewer_items_than_k_are_all_returned(spark):
     assert rows_of(NeighborSearch(10).join(points.limit(0), points)) == []
 
 
-def test_approximate_product_neighbors_are_nearly_all_right(spark, large_dir):
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_approximate_product_neighbors_are_nearly_all_right(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
     exact, near = (
-        query(spark, large_dir).orderBy("product_id", "rank").toArrow().to_pandas()
+        query(spark, tables_dir).orderBy("product_id", "rank").toArrow().to_pandas()
         for query in (queries.product_neighbors, queries.product_neighbors_approx)
     )
     assert near[["product_id", "rank"]].equals(exact[["product_id", "rank"]])
     assert not near.duplicated(["product_id", "neighbor_id"]).any()
     right = near.distance <= exact.groupby("product_id").distance.transform("max") + 1e-6
     assert right[near["rank"] > 1].mean() >= 0.9
+    vectors = run_sql(sql.PRODUCT_VECTORS, tables_dir).to_pandas().set_index("product_id").vector
+    offsets = np.stack(vectors[near.product_id]) - np.stack(vectors[near.neighbor_id])
+    assert np.allclose(near.distance, np.linalg.norm(offsets, axis=1))
