@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.churn import comparison, customers, profile, tuning
+from habitlens.churn.tuned_comparison import write_tuned_comparison
 from habitlens.ml.splits import holdout_rows, stratified_split, train_rows
 from habitlens.plans.staging import new_folder
 from habitlens.sources.parquet import read_table
@@ -125,6 +126,11 @@ def churn_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tuning.tune(*_split(spark, tables_dir))
 
 
+def churn_tuned_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six models before and after tuning on the quick grids, with their tenure profiles."""
+    return write_tuned_comparison(_customers(spark, tables_dir), new_folder(spark, "churn"))
+
+
 def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.clean(read_table(spark, tables_dir, "subscribers"))
 

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -6,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitlens.churn import comparison, customers, queries, tuning
-from habitlens.ml import classifiers
-from habitlens.ml.logistic_path import LANDMARKS, LogisticPath
+from habitlens.churn.tuned_comparison import write_tuned_comparison
+from habitlens.ml import classifiers, logistic_path
+from habitlens.ml.logistic_path import LogisticPath
 from habitlens.ml.splits import stratified_split, train_rows
 from habitlens.ml.svm import hinge_weights
 from habitlens.ml.tuning import cross_validate
+from habitlens.plans.staging import checkpoint, shared_folder
 from habitlens.sources.parquet import read_table
 from tests import brute_force
 from tests.comparing import rows_of
@@ -214,24 +217,59 @@ def test_strength_search_follows_the_exact_minimisers(split, tmp_path):
     assert list(predictions.probability) == pytest.approx(exact, abs=1e-4)
 
 
-def test_path_auc_stays_close_when_folds_have_more_positives_than_landmarks(
-    spark, large_dir, tmp_path
-):
+def test_every_auc_of_the_path_is_an_exact_rank_sum(spark, large_dir, tmp_path, monkeypatch):
+    fitted, fit = [], logistic_path._fit_weights
+
+    def recording(*arguments):
+        fitted.append(fit(*arguments))
+        return fitted[0]
+
+    monkeypatch.setattr(logistic_path, "_fit_weights", recording)
     subscribers = customers.clean(read_table(spark, large_dir, "subscribers"))
     train = train_rows(comparison.write_split(subscribers, str(tmp_path)))
-    rows, cs = train.toArrow().to_pandas(), [0.001, 10.0]
-    assert rows.groupby("fold").label.sum().min() > 2 * LANDMARKS
-    expected = [exact_cv_auc(rows, c) for c in cs]
-    assert LogisticPath.fit(train, cs).aucs == pytest.approx(expected, abs=0.001)
+    path, rows = LogisticPath.fit(train, tuning.STRENGTHS), train.toArrow().to_pandas()
 
+    by_fold = []
+    for fold, held in rows.groupby("fold"):
+        margins = stacked(held) @ fitted[0][fold, :, :-1].T + fitted[0][fold, :, -1]
+        ranks = pd.DataFrame(margins.round(9)).rank()[held.label.to_numpy() == 1]
+        by_fold.append((ranks.mean() - (len(ranks) + 1) / 2) / (len(held) - len(ranks)))
+    expected = np.mean(by_fold, axis=0)
+    assert path.aucs == pytest.approx(expected, abs=1e-12)
+    assert path.best == expected.round(12).argmax()
+    assert path.aucs[::499] == pytest.approx([exact_cv_auc(rows, c) for c in (0.001, 10)], abs=1e-5)
 
-def test_models_are_compared_before_and_after_tuning(spark, small_dir, tmp_path):
+
+def test_all_six_models_are_compared_before_and_after_tuning(spark, small_dir, tmp_path):
     subscribers = customers.clean(read_table(spark, small_dir, "subscribers"))
-    split = comparison.write_split(subscribers, str(tmp_path))
-    scores = tuning.before_and_after(split, str(tmp_path), grids={}).collect()
-    names = {"nearest_neighbors", "logistic"}
-    assert {row.model for row in scores} == names | {f"tuned_{name}" for name in names}
-    assert len({(row.tp + row.fn, row.fp + row.tn) for row in scores}) == 1
+    table = write_tuned_comparison(subscribers, str(tmp_path)).toPandas()
+    trials = pd.read_parquet(tmp_path / "trials.parquet")
+    assert sorted(trials.groupby("model").size()) == [2, 2, 2, 2, 34, 500]
+    winners = trials[trials.chosen].set_index("model")
+    assert winners.score.to_dict() == trials.groupby("model").score.max().to_dict()
+
+    tuned = table[table.stage == "tuned"].sort_values("model")
+    assert tuned.set_index("model").params.to_dict() == winners.params.to_dict()
+    assert list(table.index[table.best]) == [tuned.roc_auc.idxmax()]
+    for stage in ("default", "tuned"):
+        written = {name: written_predictions(tmp_path / stage, name) for name in comparison.MODELS}
+        tenures = pd.concat(written.values()).query("predicted == 1 or label == 1").tenure
+        rows = table[table.stage == stage]
+        assert sorted(rows.model) == sorted(written)
+        for row in rows.itertuples():
+            train, test = halves(written[row.model])
+            assert_scores_follow_from(test, row.accuracy, row.precision, row.recall, row.roc_auc)
+            for half, profile in ((train, row.train_profile), (test, row.test_profile)):
+                bins = 20 * (half.tenure[half.predicted == 1] - tenures.min()) // np.ptp(tenures)
+                assert list(profile) == list(np.bincount(bins.clip(upper=19).astype(int), None, 20))
+
+
+def test_grid_points_share_the_folds_which_are_then_released(split, monkeypatch):
+    made = []
+    monkeypatch.setattr(classifiers, "checkpoint", lambda rows: made.append(1) or checkpoint(rows))
+    cross_validate(split, [classifiers.DecisionTree(depth) for depth in (1, 2, 3)])
+    assert len(made) == 5
+    assert not list(Path(shared_folder(split.sparkSession)).glob("*/rdd-*"))
 
 
 def test_cross_validation_holds_out_each_fold(split):
