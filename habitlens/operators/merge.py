@@ -6,7 +6,7 @@ with the greatest number wins, so neither the order of arrival nor a second deli
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.nulls import any_null
@@ -15,6 +15,7 @@ from habitlens.plans.staging import materialize
 
 NULL_KEY = "null key"
 CONFLICT = "differing rows share the key"
+OUTDATED = "a later complete listing replaces the row"
 
 
 def screen(updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,48 +42,69 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Resolve a mix of original rows, whose ``file_no`` is null, and accepted updates.
-
-    An updated key keeps only its latest row. Other original rows all stay, repeats included.
-    """
-    updates = rows.where(F.col("file_no").isNotNull())
-    winners = top_k_within(updates, key, [F.desc("file_no")], 1).drop("rank")
-    untouched = rows.where(F.col("file_no").isNull()).join(updates, list(key), "left_anti")
-    return winners.unionByName(untouched)
+def latest_versions(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of accepted updates, each key's row with the greatest ``file_no``."""
+    return top_k_within(updates, key, [F.desc("file_no")], 1).drop("rank")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored table after accepted updates, with the ``file_no`` that each row came from."""
-    return latest_versions(stored.unionByName(updates, allowMissingColumns=True), key)
+    """The stored table after accepted updates, with the ``file_no`` that each row came from.
+
+    An updated key keeps only its latest row. Other stored rows all stay, repeats included. The
+    updates are staged so that Spark knows their size: small ones spare the table any shuffle.
+    """
+    key = list(key)
+    winners = materialize(latest_versions(updates, key))
+    if "file_no" in stored.columns:
+        winners = materialize(_not_overtaken(winners, stored, key))
+    untouched = stored.join(winners, key, "left_anti")
+    return winners.unionByName(untouched, allowMissingColumns=True)
 
 
 def synchronize(stored: DataFrame, screened: DataFrame, key: Sequence[str]) -> DataFrame:
     """Compare a table with one screened file that lists all it should hold.
 
     ``action`` is ``updated`` or ``inserted`` on accepted rows. A stored row is ``deleted`` if the
-    file does not name it, and ``kept`` if only rejected rows do. An empty file keeps everything.
+    file does not name it, and ``kept`` if only rejected rows do or if it came from a later file. An
+    empty file keeps everything.
     """
     key = list(key)
+    if "file_no" not in stored.columns:
+        stored = stored.withColumn("file_no", F.lit(None).cast("int"))
     known = stored.select(*key, F.lit(True).alias("_known")).distinct()
-    listed = (
-        accepted(screened)
+    listed = materialize(
+        _not_overtaken(accepted(screened), stored, key)
         .join(known, key, "left")
         .withColumn("action", F.when(F.col("_known"), "updated").otherwise("inserted"))
         .drop("_known")
     )
-    named = screened.groupBy(*key).agg(F.bool_or(F.col("reason").isNull()).alias("_accepted"))
-    file_has_rows = screened.agg(F.count("*") > 0).scalar()
-    gone = F.col("_accepted").isNull() & file_has_rows
+    named = screened.select(*key, F.lit(True).alias("_named")).distinct()
+    listing_no = screened.agg(F.max("file_no")).scalar()
+    gone = F.isnull("_named") & (F.coalesce("file_no", listing_no) <= listing_no)
     others = (
-        stored.join(named, key, "left")
-        .where(~F.col("_accepted").eqNullSafe(True))
+        stored.join(listed, key, "left_anti")
+        .join(named, key, "left")
         .withColumn("action", F.when(gone, "deleted").otherwise("kept"))
-        .drop("_accepted")
+        .drop("_named")
     )
     return listed.unionByName(others, allowMissingColumns=True)
 
 
+def reject_outdated(
+    screened: DataFrame, key: Sequence[str], later_listings: Column, spared: DataFrame
+) -> DataFrame:
+    """Reject the rows that a later complete listing has replaced or deleted already.
+
+    ``later_listings`` gives a row the numbers of those listings. It outlives them only if each one
+    ``spared`` its key, by naming it in rejected rows alone.
+    """
+    sparing = spared.groupBy(*key).agg(F.collect_set("file_no").alias("_sparing"))
+    fatal = F.array_except(later_listings, F.coalesce("_sparing", F.array()))
+    reason = F.coalesce("reason", F.when(F.size(fatal) > 0, OUTDATED))
+    marked = screened.join(materialize(sparing), list(key), "left").withColumn("reason", reason)
+    return marked.select(*screened.columns)
+
+
 def account(stored: DataFrame, screened: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per file, what becomes of its rows if the files are merged one by one in order.
 
@@ -114,6 +136,13 @@ def account(stored: DataFrame, screened: DataFrame, key: Sequence[str]) -> DataF
     )
 
 
+def _not_overtaken(updates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Of updates with one row per key, those for which no row of a later file is stored."""
+    offered = updates.select(*key, F.col("file_no").alias("_offered"))
+    ahead = stored.join(offered, key).where(F.col("file_no") > F.col("_offered"))
+    return updates.join(materialize(ahead.select(*key)), key, "left_anti").select(*updates.columns)
+
+
 def _stored_keys(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored keys that the updates name; small updates spare the table a shuffle."""
     return stored.select(*key).join(updates, list(key), "left_semi").distinct()

@@ -86,6 +86,20 @@ SELECT *, if(product_id IN (FROM named) OR NOT EXISTS (FROM named), 'kept', 'del
 FROM products ANTI JOIN listed USING (product_id)
 """
 
+REPLAYED_CATALOGUE = f"""
+WITH versions AS (
+    SELECT *, NULL::INT AS file_no, -2 ** 40 AS turn FROM products
+    UNION ALL SELECT *, file_no FROM ({_accepted(PRODUCTS, "target_table = 'products'")})
+    UNION ALL SELECT *, file_no + 0.5 FROM ({_accepted(PRODUCTS, "target_table = 'products_full'")})
+), listings AS (
+    SELECT file_no + 0.5 AS listed_at, list(product_id) AS named
+    FROM store_updates WHERE target_table = 'products_full' GROUP BY file_no
+)
+SELECT * EXCLUDE turn
+FROM (FROM versions QUALIFY turn = max(turn) OVER (PARTITION BY product_id))
+WHERE NOT EXISTS (FROM listings WHERE listed_at > turn AND NOT list_contains(named, product_id))
+"""
+
 EXPORTED_CATALOGUE = """
 SELECT * REPLACE (nullif(product_name, '') AS product_name, nullif(aisle, '') AS aisle,
                   nullif(department, '') AS department)

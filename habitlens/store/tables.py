@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitlens.functions.arrays import constant
 from habitlens.operators import merge
 from habitlens.plans.parallel import map_jobs, run_jobs
-from habitlens.plans.staging import materialize
+from habitlens.plans.staging import materialize, scratch_scope
 from habitlens.sources.files import child
 from habitlens.sources.parquet import table_path
 from habitlens.sources.stored import StoredTable
@@ -29,7 +30,9 @@ class CatalogueChanges:
 class Store:
     """The two tables under ``folder``. Merged rows keep the ``file_no`` that they came from.
 
-    A table starts out as its namesake in ``initial_dir``, which is never changed.
+    A table starts out as its namesake in ``initial_dir``, which is never changed. Whatever the
+    order in which files come, and however often, the result is that of applying each once by
+    ascending number, a partial file before a complete catalogue of the same number.
     """
 
     spark: SparkSession
@@ -52,9 +55,12 @@ class Store:
         """
         target = target_named(name)
         require_input(source, target.updates_name, [*target.columns, "file_no"])
-        screened = target.screen(source)
-        merged = merge.upsert(self._rows(target), merge.accepted(screened), target.key)
-        return self._publish(target, merged, screened)
+        with scratch_scope(self.spark):
+            screened = target.screen(source)
+            if target is PRODUCTS:
+                screened = self._without_outdated(screened, F.col("file_no"))
+            merged = merge.upsert(self._rows(target), merge.accepted(screened), target.key)
+            return self._publish(target, merged, screened)
 
     def merge_all(self, updates: DataFrame) -> None:
         """Merge the files for both tables; a table without any is left alone."""
@@ -73,12 +79,53 @@ class Store:
         require_columns(updates, "updates", [*PRODUCTS.columns, "target_table", "file_no"])
         listings = updates.where(F.col("target_table") == FULL_CATALOGUE)
         latest = listings.where(F.col("file_no") == listings.agg(F.max("file_no")).scalar())
-        screened = PRODUCTS.screen(latest)
+        screened = self._without_outdated(PRODUCTS.screen(latest), F.col("file_no") + 1)
+        self._record_listing(screened)
         products = materialize(merge.synchronize(self._rows(PRODUCTS), screened, PRODUCTS.key))
         counts = dict.fromkeys(ACTIONS, 0) | dict(products.groupBy("action").count().collect())
         self._publish(PRODUCTS, products.where(F.col("action") != "deleted"), screened, **counts)
         return CatalogueChanges(products.select(*PRODUCTS.columns, "action"), counts)
 
+    def receive_catalogue_files(self, updates: DataFrame) -> DataFrame:
+        """Take in partial and complete product files one by one, in the order of their arrival.
+
+        The stored catalogue is brought up to date after each file; the last one is returned.
+        """
+        require_columns(updates, "updates", ["target_table", "file_no", "received_at"])
+        arrivals = (
+            updates.where(F.col("target_table").isin(PRODUCTS.name, FULL_CATALOGUE))
+            .groupBy("target_table", "file_no")
+            .agg(F.max("received_at").alias("received_at"))
+        )
+        for kind, number, _ in arrivals.orderBy("received_at", "file_no", "target_table").collect():
+            rows = updates.where((F.col("target_table") == kind) & (F.col("file_no") == number))
+            if kind == FULL_CATALOGUE:
+                with scratch_scope(self.spark):
+                    self.sync_catalogue(rows)
+            else:
+                self.merge(PRODUCTS.name, rows)
+        return PRODUCTS.with_file_numbers(self._rows(PRODUCTS))
+
+    @property
+    def _listings(self) -> StoredTable:
+        """The products that each complete catalogue spared, and the numbers of all of those."""
+        return StoredTable(self.spark, child(self.folder, "listings"))
+
+    def _record_listing(self, screened: DataFrame) -> None:
+        (number,) = screened.agg(F.max("file_no")).first()
+        version = self._listings.version()
+        known = version.properties["file_nos"] if version else []
+        if number is not None and number not in known:
+            spared = screened.where(F.col("reason") == merge.CONFLICT)
+            self._listings.append(spared.select(*PRODUCTS.key, "file_no"), file_nos=[*known, number])
+
+    def _without_outdated(self, screened: DataFrame, first_later_listing: Column) -> DataFrame:
+        if not (version := self._listings.version()):
+            return screened
+        numbers = constant(version.properties["file_nos"], "array<int>")
+        later = F.filter(numbers, lambda number: number >= first_later_listing)
+        return merge.reject_outdated(screened, PRODUCTS.key, later, self._listings.read())
+
     def _rows(self, target: Target) -> DataFrame:
         rows = self.table(target.name).read()
         require_columns(rows, target.name, target.columns)

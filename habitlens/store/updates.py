@@ -29,6 +29,11 @@ class Target:
         """The update rows that are meant for this table."""
         return updates.where(F.col("target_table") == self.name)
 
+    def with_file_numbers(self, rows: DataFrame) -> DataFrame:
+        """The table's columns and ``file_no``, which is null if it has never been merged into."""
+        number = F.col("file_no") if "file_no" in rows.columns else F.lit(None).cast("int")
+        return rows.select(*self.columns, number.alias("file_no"))
+
     def screen(self, rows: DataFrame) -> DataFrame:
         """``merge.screen`` of update rows, compared in this table's columns only."""
         return merge.screen(rows.select(*self.columns, "file_no"), self.key)

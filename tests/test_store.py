@@ -1,9 +1,12 @@
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from habitlens.errors import InvalidInput
 from habitlens.operators import merge
-from habitlens.sources.parquet import read_table
+from habitlens.sources import schemas
+from habitlens.sources.parquet import read_table, write_table
 from habitlens.store import exports, queries, sql
 from habitlens.store.tables import Store
 from habitlens.store.updates import PRODUCTS
@@ -67,6 +70,51 @@ def test_sync_without_a_listing_keeps_everything(store, updates):
     assert changes.counts == {"updated": 0, "inserted": 0, "deleted": 0, "kept": 40}
 
 
+def test_replayed_files_do_not_bring_deleted_products_back(spark, medium_dir, tmp_path):
+    store = Store(spark, str(tmp_path), medium_dir)
+    files = read_table(spark, medium_dir, "store_updates")
+    store.merge("products", PRODUCTS.rows_in(files))
+    store.sync_catalogue(files)
+    synced = store.table("products").read()
+    assert rows_of(store.merge("products", PRODUCTS.rows_in(files))) == rows_of(synced)
+    assert_matches_sql(synced, sql.REPLAYED_CATALOGUE, medium_dir)
+
+
+@pytest.mark.parametrize("arrival", ["abcde", "edcba", "dbeac"])
+def test_the_catalogue_does_not_depend_on_the_order_of_arrival(spark, tmp_path, arrival):
+    files = {
+        "a": ("products", 1, [(2, "a"), (5, "a"), (6, "a")]),
+        "b": ("products_full", 1, [(1, "b"), (2, "x"), (2, "y"), (4, "b"), (6, "b")]),
+        "c": ("products", 2, [(4, "c"), (7, "c"), (None, "c")]),
+        "d": ("products_full", 3, [(1, "d"), *((n, name) for n in (2, 3, 6, 7) for name in "xy")]),
+        "e": ("products", 4, [(1, "e"), (5, "e")]),
+    }
+    rows = [
+        dict(target_table=kind, file_no=number, received_at=when, product_id=n, product_name=name)
+        for turn, (kind, number, entries) in enumerate(map(files.get, arrival))
+        for when in [datetime(2021, 1, 1) + timedelta(turn)]
+        for n, name in entries
+    ]
+    initial = [{"product_id": n, "product_name": "old"} for n in (1, 2, 3, 4)]
+    write_table(spark.createDataFrame(initial, schemas.PRODUCTS), str(tmp_path), "products")
+    arrived = write_table(spark.createDataFrame(rows, schemas.STORE_UPDATES), str(tmp_path), "files")
+    catalogue = Store(spark, str(tmp_path / "store"), str(tmp_path)).receive_catalogue_files(arrived)
+    expected = [(1, "e", 4), (2, "a", 1), (5, "e", 4), (6, "b", 1), (7, "c", 2)]
+    assert rows_of(catalogue, "product_id", "product_name", "file_no") == expected
+
+
+def test_accounting_worked_by_hand(spark):
+    stored = spark.createDataFrame([(1, "old")], "id int, value string")
+    first = [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (3, "b"), (None, "a")]
+    rows = [*((*row, 1) for row in first), (2, "c", 2), (3, "c", 2)]
+    screened = merge.screen(spark.createDataFrame(rows, "id int, value string, file_no int"), ["id"])
+    # Per file: its rows, and those that repeat, are rejected, update and insert.
+    assert rows_of(merge.account(stored, screened, ["id"])) == [
+        (1, 6, 1, 3, 1, 1),
+        (2, 2, 0, 0, 1, 1),
+    ]
+
+
 def test_keys_are_compared_as_separate_values(spark):
     stored = spark.createDataFrame([(1, 23, "old")], "a int, b int, value string")
     update = spark.createDataFrame([(12, 3, "new", 1)], "a int, b int, value string, file_no int")
