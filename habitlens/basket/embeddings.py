@@ -22,6 +22,7 @@ CENTER_COLUMNS = ("center_users", "center_days", "center_cart_position", "center
 
 CLUSTERS = 6
 MAX_CLUSTERS = 10
+COLD_CLUSTER = -1
 
 _CENTER_SCHEMA = ", ".join(["cluster_size bigint", *(f"{name} double" for name in CENTER_COLUMNS)])
 
@@ -57,6 +58,21 @@ def embeddings(vectors: Vectors, clustering: Clustering) -> DataFrame:
     )
 
 
+def embeddings_with_cold(points: DataFrame) -> DataFrame:
+    """The ``embedding`` of each point of a clustered model that keeps cold products.
+
+    The first place of the one-hot cluster is that of ``COLD_CLUSTER``.
+    """
+    numbers = (F.col("coordinates")[place].alias(name) for place, name in enumerate(NUMERIC))
+    levels = (F.col("categories")[place].alias(name) for place, name in enumerate(CATEGORICAL))
+    vectors = Vectors.encode(points.select("id", *numbers, *levels), "id", NUMERIC, CATEGORICAL)
+    place = F.col("cluster") - COLD_CLUSTER
+    (last,) = points.agg(F.zeroifnull(F.max(place))).first()
+    embedding = F.concat(vectors.dense(), one_hot(place, last + 1)).alias("embedding")
+    clustered = vectors.points.join(points.select("id", "cluster"), "id")
+    return clustered.select(F.col("id").alias("product_id"), "cluster", embedding)
+
+
 def export_embeddings(vectors: Vectors, clustering: Clustering, path: str) -> DataFrame:
     """Write the embeddings as CSV with a named column for every value, and return them."""
     table = embeddings(vectors, clustering)

@@ -77,6 +77,24 @@ def against_baselines(model: Recommender, held_out: DataFrame, k: int = LIST_LEN
     )
 
 
+def user_scores(model: Recommender, held_out: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``precision`` and ``average_precision`` of every user with training orders."""
+    model.require_mode(Mode.HOLDOUT, "an evaluation")
+    baskets = _baskets(held_out)
+    lucky = (
+        _with_hits(model.recommend(k=k), baskets, "inner")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("rank")).alias("hit_ranks"))
+        .join(_basket_sizes(baskets), "user_id")
+        .select(
+            "user_id",
+            (F.size("hit_ranks") / k).alias("precision"),
+            _average_precision(k).alias("average_precision"),
+        )
+    )
+    return model.weights().select("user_id").distinct().join(lucky, "user_id", "left").fillna(0.0)
+
+
 def _baskets(held_out: DataFrame) -> DataFrame:
     return materialize(held_out.select("user_id", "product_id").distinct())
 

@@ -4,7 +4,7 @@ Order lines are aggregated before they meet the catalogue, so a best seller's li
 brought together, neither by a join nor for a median.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.basket.history import SHELF
@@ -39,12 +39,8 @@ def product_features(
     if buyers is None:
         buyers = lines.select("user_id", "product_id").distinct()
     reach = buyers.groupBy("product_id").agg(F.count("*").alias("n_users"))
-    features = repeat_habits(lines, products).join(reach, "product_id")
-    for column, name in MEDIANS.items():
-        values = quantiles.discrete_distribution(lines, ["product_id"], column)
-        medians = values.groupBy("product_id").agg(quantiles.median().alias(name))
-        features = features.join(medians, "product_id", "left")
-    return features.select(
+    features = _typical_values(lines).join(reach, "product_id")
+    return features.join(_shelved(products), "product_id").select(
         "product_id",
         *SHELF,
         "n_users",
@@ -84,5 +80,42 @@ def cold_start(features: DataFrame) -> DataFrame:
     return impute_median(materialize(features.withColumn("is_cold", F.isnull(GAP))), GAP)
 
 
+def _typical_values(lines: DataFrame) -> DataFrame:
+    """The three medians and the sums of every product, from one scan.
+
+    Lines are counted per product and value of each median's column, and the sums ride along.
+    """
+    gap = without_nan(F.col("days_since_prior_order"))
+    counted = (
+        lines.select("product_id", gap.alias("gap"), "reordered", *MEDIANS)
+        .unpivot(["product_id", "gap", "reordered"], list(MEDIANS), "column", "value")
+        .groupBy("product_id", "column", "value")
+        .agg(
+            F.count("value").alias("frequency"),
+            F.count("gap").alias("gaps"),
+            F.sum("gap").alias("days"),
+            F.sum("reordered").alias("reordered"),
+        )
+        .repartition("product_id")
+    )
+    per_column = (
+        quantiles.accumulate(counted, ["product_id", "column"])
+        .groupBy("product_id", "column")
+        .agg(
+            quantiles.median().alias("median"),
+            F.try_divide(F.sum("days"), F.sum("gaps")).alias(GAP),
+            F.zeroifnull(F.sum("reordered")).alias("total_reordered"),
+        )
+    )
+
+    def of(column: str, figure: str) -> Column:
+        return F.max(F.when(F.col("column") == column, F.col(figure)))
+
+    return per_column.groupBy("product_id").agg(
+        *(of(column, "median").alias(name) for column, name in MEDIANS.items()),
+        *(of("order_dow", name).alias(name) for name in (GAP, "total_reordered")),
+    )
+
+
 def _shelved(products: DataFrame) -> DataFrame:
     return products.select("product_id", *SHELF).dropna()

@@ -28,6 +28,14 @@ def hold_out_last_orders(lines: DataFrame) -> DataFrame:
     return lines.join(last, "user_id").select(*lines.columns, "last_order", split.alias("split"))
 
 
+def with_recency(lines: DataFrame, depth: int) -> DataFrame:
+    """Add ``recency``: 1 for a user's last order, 2 for the one before, up to ``depth + 1``."""
+    orders = lines.select("user_id", "order_number").distinct()
+    latest = top_k_within(orders, ["user_id"], [F.desc("order_number")], depth)
+    recency = F.coalesce("rank", F.lit(depth + 1)).alias("recency")
+    return lines.join(materialize(latest), orders.columns, "left").select(*lines.columns, recency)
+
+
 def purchase_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The ``weight`` of each user and known product: its number of order lines."""
     counts = lines.groupBy("user_id", "product_id").agg(F.count("*").alias("weight"))

@@ -3,19 +3,22 @@
     input/products.csv, input/purchases.csv    the exports to learn from
     data/                                      the prepared order lines
     models/all_orders, models/holdout          the two models, kept apart
+    models/backtest_N, models/with_cold        those of the backtest, and one with cold products
     output/                                    the submission, scores and lists
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlens.basket import LIST_LENGTH, evaluation
-from habitlens.basket.embeddings import MAX_CLUSTERS
-from habitlens.basket.history import catalogued_lines, hold_out_last_orders
+from habitlens.basket.embeddings import COLD_CLUSTER, MAX_CLUSTERS, NUMERIC, embeddings_with_cold
+from habitlens.basket.features import GAP
+from habitlens.basket.history import catalogued_lines, hold_out_last_orders, with_recency
 from habitlens.basket.lists import as_lists
 from habitlens.basket.model import Mode, Recommender, Training
+from habitlens.errors import InvalidInput
 from habitlens.functions.text import join_ids
 from habitlens.ml.splits import holdout_rows, train_rows
 from habitlens.operators.reshaping import union_all
@@ -53,15 +56,17 @@ class Workspace:
         """The prepared order lines as Parquet, which is what training reads."""
         return StoredTable(self.spark, child(self.folder, "data", "lines"))
 
-    def model(self, mode: Mode) -> Recommender:
-        """The stored model of that mode."""
-        return Recommender(self.spark, child(self.folder, "models", mode))
+    def model(self, name: Mode | str) -> Recommender:
+        """The stored model of that mode or name."""
+        return Recommender(self.spark, child(self.folder, "models", name))
 
     def read_inputs(self) -> list[DataFrame]:
-        """The exported order lines and catalogue, each parsed once."""
-        readers = (import_purchases, import_catalogue)
-        exports = map_jobs(self.spark, lambda read: read(self.spark, self.input_dir), readers)
-        return map_jobs(self.spark, materialize, exports)
+        """The exported order lines and catalogue. Only ``prepare`` makes a copy of the lines."""
+        return run_jobs(
+            self.spark,
+            lambda: import_purchases(self.spark, self.input_dir),
+            lambda: materialize(import_catalogue(self.spark, self.input_dir)),
+        )
 
     def prepare(self, purchases: DataFrame, products: DataFrame) -> DataFrame:
         """Check both inputs, then store and return the catalogued lines with their split."""
@@ -141,6 +146,81 @@ def evaluate(
     return scores.withColumn("mean_precision", scores.agg(F.avg("hits") / k).scalar())
 
 
+def backtest(
+    workspace: Workspace,
+    purchases: DataFrame,
+    products: DataFrame,
+    folds: int = 3,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Score the lists on each user's last order, the one before, and so on, by fold and weekday.
+
+    Every fold has its own model, trained on earlier orders alone. A user's weekday is the first
+    one in their test order.
+    """
+    if folds < 1:
+        raise InvalidInput(f"a backtest needs at least one fold, not {folds}")
+    lines = materialize(with_recency(catalogued_lines(purchases, products), folds))
+
+    def score(fold: int) -> DataFrame:
+        model, test = workspace.model(f"backtest_{fold}"), lines.where(F.col("recency") == fold)
+        model.train(lines.where(F.col("recency") > fold), products, Training(Mode.HOLDOUT), k)
+        weekdays = test.groupBy("user_id").agg(F.min("order_dow").alias("order_dow"))
+        scores = evaluation.user_scores(model, test, k).join(weekdays, "user_id")
+        return scores.withColumn("fold", F.lit(fold))
+
+    def over_fold(mean: str) -> Column:
+        fold = Window.partitionBy("fold")
+        return F.sum(F.col(mean) * F.col("users")).over(fold) / F.sum("users").over(fold)
+
+    per_user = union_all(map_jobs(workspace.spark, score, range(1, folds + 1)))
+    measures = ("precision", "average_precision")
+    summary = (
+        write_table(per_user, workspace.output_dir, "backtest_users")
+        .groupBy("fold", "order_dow")
+        .agg(F.count("*").alias("users"), *(F.avg(name).alias(f"mean_{name}") for name in measures))
+        .withColumns({f"fold_{name}": over_fold(f"mean_{name}") for name in measures})
+    )
+    return write_table(summary, workspace.output_dir, "backtest")
+
+
+def train_with_cold(
+    workspace: Workspace,
+    purchases: DataFrame,
+    products: DataFrame,
+    k: int = LIST_LENGTH,
+    max_clusters: int = MAX_CLUSTERS,
+) -> DataFrame:
+    """Train with the products seen only in first orders, and write the embeddings and the lists.
+
+    Returns each product's cluster, its neighbours, and the number of users it is listed for.
+    """
+    training = Training(Mode.ALL_ORDERS, max_clusters, keep_cold=True)
+    model, output = workspace.model("with_cold"), workspace.output_dir
+    points = model.train(purchases, products, training, k).vectors()
+    lists, _ = run_jobs(
+        workspace.spark,
+        lambda: write_table(as_lists(model.recommend(k=k)), output, "lists_with_cold"),
+        lambda: write_table(embeddings_with_cold(points), output, "embeddings_with_cold"),
+    )
+    listings = lists.select(F.explode("products").alias("product_id")).groupBy("product_id").count()
+    nearest = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "distance")))
+    return (
+        points.withColumnRenamed("id", "product_id")
+        .join(model.neighbors(k).groupBy("product_id").agg(nearest.alias("near")), "product_id")
+        .join(listings, "product_id", "left")
+        .select(
+            "product_id",
+            (F.col("cluster") == COLD_CLUSTER).alias("is_cold"),
+            F.col("coordinates")[NUMERIC.index(GAP)].alias(GAP),
+            "cluster",
+            F.col("near.neighbor_id").alias("neighbors"),
+            F.col("near.distance").alias("distances"),
+            F.zeroifnull("count").alias("listed_users"),
+        )
+    )
+
+
 def refresh(
     workspace: Workspace, store: Store, updates: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:

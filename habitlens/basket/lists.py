@@ -1,12 +1,11 @@
 """From a user's favourite products and their neighbours to a ranked list."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from habitlens.functions.arrays import let
 from habitlens.functions.numbers import TOLERANCE, tie_key
-from habitlens.operators.ranking import top_k_within
+from habitlens.plans.staging import materialize
 
 
 def rank_candidates(
@@ -15,19 +14,21 @@ def rank_candidates(
     """Each user's ``k`` best neighbours of their seeds, by ``(distance + 1) / weight``, ascending.
 
     A product that several seeds lead to keeps its best score, or without ``distinct`` may take
-    several places. A user has at most ``k * k`` candidates, however much they have bought.
+    several places. A user has at most ``k * k`` candidates, however much they have bought, so they
+    are ranked inside one row: the seeds are joined once and grouped once.
     """
-    score = (F.col("distance") + 1) / F.col("weight")
-    candidates = (
-        _with_cutoff(seeds, neighbors, k)
-        .join(neighbors, "product_id")
-        .where(score <= F.col("cutoff"))
-        .select("user_id", F.col("neighbor_id").alias("product_id"), score.alias("score"))
+    reach = materialize(
+        neighbors.groupBy("product_id")
+        .agg(F.collect_list(F.struct("neighbor_id", "distance")).alias("near"))
+        .select("product_id", "near.neighbor_id", "near.distance")
+    )
+    return (
+        seeds.join(reach, "product_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("weight", "neighbor_id", "distance")).alias("seeds"))
+        .select("user_id", F.posexplode(_best_candidates(F.col("seeds"), k, distinct)))
+        .select("user_id", (F.col("pos") + 1).alias("rank"), "col.product_id", "col.score")
     )
-    if distinct:
-        candidates = candidates.groupBy("user_id", "product_id").agg(F.min("score").alias("score"))
-    ranked = top_k_within(candidates, ["user_id"], [tie_key(F.col("score")), "product_id"], k)
-    return ranked.select("user_id", "rank", "product_id", "score")
 
 
 def mark_bought(ranked: DataFrame, weights: DataFrame) -> DataFrame:
@@ -46,14 +47,31 @@ def products_by_rank() -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
 
 
-def _with_cutoff(seeds: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
-    """The seeds that have neighbours, with a score above which no candidate can make the list.
+def _best_candidates(seeds: Column, k: int, distinct: bool) -> Column:
+    """The first ``k`` candidates of one user's seeds, as structs with ``product_id`` and ``score``.
 
-    Each is its own neighbour, so ``k`` of them already fill the list at ``1 / weight`` or better.
-    That rules out most candidates before they are shuffled and sorted.
+    Each seed is its own neighbour, so ``k`` of them already fill the list at ``1 / weight`` or
+    better. That rules out most candidates before they are sorted.
     """
-    described = neighbors.where(F.col("neighbor_id") == F.col("product_id")).select("product_id")
-    user = Window.partitionBy("user_id")
-    weakest = 1 / F.min("weight").over(user) + TOLERANCE
-    cutoff = F.when(F.count("*").over(user) >= k, weakest).otherwise(math.inf)
-    return seeds.join(described, "product_id").withColumn("cutoff", cutoff)
+
+    def in_order(cutoff: Column) -> Column:
+        def offers(seed: Column) -> Column:
+            def offer(product: Column, distance: Column) -> Column:
+                score = (distance + 1) / seed["weight"]
+                entry = F.struct(tie_key(score), product.alias("product_id"), score.alias("score"))
+                return F.when(cutoff.isNull() | (score <= cutoff), entry)
+
+            return F.array_compact(F.zip_with(seed["neighbor_id"], seed["distance"], offer))
+
+        return F.sort_array(F.flatten(F.transform(seeds, offers)))
+
+    def first_of_each(ordered: Column) -> Column:
+        products = ordered["product_id"]
+        return F.transform(
+            F.slice(F.array_distinct(products), 1, k),
+            lambda product: F.get(ordered, F.array_position(products, product).cast("int") - 1),
+        )
+
+    weakest = 1 / F.array_min(seeds["weight"]) + TOLERANCE
+    candidates = let(F.when(F.size(seeds) >= k, weakest), in_order)
+    return let(candidates, first_of_each) if distinct else F.slice(candidates, 1, k)

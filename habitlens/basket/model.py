@@ -38,7 +38,8 @@ class Training:
     """How a model is trained.
 
     With ``max_clusters``, the elbow rule picks a clustering and the cluster becomes a feature.
-    With ``keep_cold``, products seen only in first orders get the median gap and are kept.
+    With ``keep_cold``, products seen only in first orders get the median gap and are kept; they
+    form a cluster of their own and have no influence on the others.
     """
 
     mode: Mode = Mode.ALL_ORDERS
@@ -140,8 +141,13 @@ def _points(described: DataFrame, training: Training) -> DataFrame:
         described = features.cold_start(described)
     if training.max_clusters is None:
         return embeddings.product_points(described)
-    vectors = embeddings.product_vectors(described)
+    warm = described.where(~F.col("is_cold")) if training.keep_cold else described
+    vectors = embeddings.product_vectors(warm)
     assigned = elbow_kmeans(vectors, training.max_clusters).assign(vectors.points)
+    if training.keep_cold:
+        everyone = embeddings.product_points(described)
+        assigned = everyone.join(assigned.select("id", "cluster"), "id", "left")
+        assigned = assigned.fillna({"cluster": embeddings.COLD_CLUSTER})
     with_cluster = F.array_append("categories", F.col("cluster").cast("bigint"))
     return assigned.withColumn("categories", with_cluster).drop("distance")
 

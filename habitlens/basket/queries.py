@@ -15,8 +15,9 @@ from habitlens.plans.staging import materialize, new_folder
 from habitlens.sources.parquet import read_table, read_tables
 from habitlens.store.tables import Store
 
-# The share of the true neighbours that the approximate search aims to find.
-APPROXIMATE_RECALL = 0.96
+# The share of the true neighbours that the approximate search aims to find. Its cells are
+# small, so that the few which a product visits hold little besides its neighbours.
+APPROXIMATE_SEARCH = NeighborSearch(LIST_LENGTH, recall=0.95, cell_rows=128)
 
 
 def basket_prepare_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def product_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_neighbors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten near products for each, from a search that visits fewer cells."""
+    """Ten near products for each, from a search that visits only a few cells."""
     points = materialize(embeddings.product_points(product_features(spark, tables_dir)))
-    graph = NeighborSearch(LIST_LENGTH, recall=APPROXIMATE_RECALL).graph(points)
+    graph = APPROXIMATE_SEARCH.graph(points)
     return graph.select(F.col("id").alias("product_id"), "rank", "neighbor_id", "distance")
 
 
@@ -147,6 +148,16 @@ def basket_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh(_new_workspace(spark), store, updates)
 
 
+def basket_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision on the last three orders, by fold and weekday."""
+    return jobs.backtest(_new_workspace(spark), *_orders(spark, tables_dir))
+
+
+def basket_cold_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's cluster, neighbours and reach in the model that keeps cold products."""
+    return jobs.train_with_cold(_new_workspace(spark), *_orders(spark, tables_dir))
+
+
 def _orders(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     return read_tables(spark, tables_dir, "purchases", "products")
 

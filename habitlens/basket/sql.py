@@ -52,14 +52,15 @@ def _favourites(lines: str, k: int) -> str:
     """
 
 
-def _recommendations(lines: str, k: int) -> str:
+def _recommendations(lines: str, k: int, trained_on: str | None = None) -> str:
+    neighbors = _neighbors(trained_on or lines, k)
     return f"""
     SELECT user_id,
            row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9), product_id)::INT
                AS rank,
            product_id, score
     FROM (SELECT user_id, neighbor_id AS product_id, min((distance + 1) / weight) AS score
-          FROM ({_favourites(lines, k)}) JOIN ({_neighbors(lines, k)}) USING (product_id)
+          FROM ({_favourites(lines, k)}) JOIN ({neighbors}) USING (product_id)
           GROUP BY user_id, neighbor_id)
     QUALIFY rank <= {k}
     """
@@ -130,6 +131,12 @@ SELECT *, user_id NOT IN (SELECT user_id FROM purchases) AS is_new_user
 FROM ({_lists(_recommendations(_lines(f"({MERGED_PURCHASES})", f"({MERGED_PRODUCTS})"), 10))})
 """
 
+LISTS_BETWEEN_TRAININGS = f"""
+SELECT user_id, served.products, served.products IS DISTINCT FROM trained.products AS changed
+FROM ({_lists(_recommendations(_lines(f"({MERGED_PURCHASES})"), 10, _lines()))}) served
+LEFT JOIN ({_lists(_recommendations(_lines(), 10))}) trained USING (user_id)
+"""
+
 HOLDOUT_PRECISION = f"""
 SELECT user_id, l.products, len(basket)::INT AS basket_size,
        len(list_intersect(l.products, basket))::INT AS hits, hits / 10 AS precision_at_10
@@ -154,3 +161,28 @@ FROM (VALUES ('popular'), ('history'), ('neighbors')) methods(method) LEFT JOIN
      (SELECT count(*) AS users FROM scored)
 GROUP BY method, users
 """
+
+
+def _backtest_users(fold: int) -> str:
+    recency = "dense_rank() OVER (PARTITION BY user_id ORDER BY order_number DESC)"
+    train, test = (f"FROM ({_lines()}) QUALIFY {recency} {sign} {fold}" for sign in ">=")
+    return f"""
+    SELECT {fold} AS fold, order_dow,
+           [place FOR place IN range(1, 11) IF list_contains(basket, l.products[place])] AS places,
+           len(places) / 10 AS precision,
+           coalesce(list_sum([n / places[n] FOR n IN range(1, len(places) + 1)]), 0)
+               / least(10, len(basket)) AS average_precision
+    FROM (SELECT user_id, list(DISTINCT product_id) AS basket, min(order_dow) AS order_dow
+          FROM ({test}) SEMI JOIN ({train}) USING (user_id) GROUP BY user_id)
+    LEFT JOIN ({_lists(_recommendations(train, 10))}) l USING (user_id)
+    """
+
+
+BACKTEST_SCORES = f"""
+SELECT fold, order_dow, count(*) AS users, avg(precision) AS mean_precision,
+       avg(average_precision) AS mean_average_precision,
+       sum(sum(precision)) OVER folds / sum(count(*)) OVER folds AS fold_precision,
+       sum(sum(average_precision)) OVER folds / sum(count(*)) OVER folds AS fold_average_precision
+FROM ({" UNION ALL ".join(map(_backtest_users, (1, 2, 3)))})
+GROUP BY fold, order_dow WINDOW folds AS (PARTITION BY fold)
+"""

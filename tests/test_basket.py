@@ -2,20 +2,24 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from habitlens.basket import evaluation, jobs, lists, queries, sql
 from habitlens.basket.features import MEDIANS
 from habitlens.basket.model import Mode, Recommender, Training
 from habitlens.errors import InvalidInput, ModelStateError
+from habitlens.sources import schemas
 from habitlens.sources.csv import csv_path, write_csv
 from habitlens.sources.parquet import read_table, read_tables
 from habitlens.store.tables import Store
+from tests import brute_force
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.exporting import export
 
 STATED = {
     queries.basket_refresh_job: sql.REFRESHED_LISTS,
+    queries.basket_backtest_job: sql.BACKTEST_SCORES,
     queries.basket_prepare_data: sql.PREPARED_LINES,
     queries.basket_retrain_resume: sql.SHORT_AND_LONG_NEIGHBORS,
     queries.basket_recommend: sql.RECOMMENDATIONS,
@@ -155,6 +159,41 @@ def test_changed_settings_rebuild_the_vectors_and_can_keep_cold_products(spark,
     assert stage_versions(tmp_path) == [1, 2, 0]
 
 
+def test_cold_products_get_their_own_cluster_and_move_no_other(spark, awkward_dir, orders, tmp_path):
+    workspace = jobs.Workspace(spark, str(tmp_path))
+    result = jobs.train_with_cold(workspace, *orders).orderBy("product_id").toPandas()
+    starts = run_sql(sql.PRODUCT_COLD_START, awkward_dir).to_pandas().set_index("product_id")
+    for column in starts:
+        assert list(result[column]) == pytest.approx(list(starts[column][result.product_id]))
+    assert set(result.cluster[result.is_cold]) == {-1}
+    warm = list(result[~result.is_cold].set_index("product_id").cluster.items())
+    assert warm == rows_of(queries.product_embeddings(spark, awkward_dir), "product_id", "cluster")
+
+    stored = pd.read_parquet(tmp_path / "output" / "embeddings_with_cold.parquet")
+    vectors = np.stack(stored.sort_values("product_id").embedding)
+    distances = brute_force.distances(vectors, vectors)
+    nearest = np.argsort(distances.round(9) - np.eye(len(vectors)), axis=1, kind="stable")[:, :10]
+    assert np.array_equal(np.stack(result.neighbors), result.product_id.to_numpy()[nearest])
+    assert np.allclose(np.stack(result.distances), np.take_along_axis(distances, nearest, axis=1))
+    offered = lists_by_brute_force(workspace.model("with_cold")).values()
+    assert list(result.listed_users) == [sum(n in ids for ids in offered) for n in result.product_id]
+
+
+def test_baseline_scores_worked_by_hand(spark, tmp_path):
+    def lines(pairs):
+        rows = [{"user_id": user, "product_id": product} for user, product in pairs]
+        return spark.createDataFrame(rows, schemas.PURCHASES)
+
+    products = spark.createDataFrame([{"product_id": n} for n in (7, 8, 9)], schemas.PRODUCTS)
+    train = lines([(1, 7), (1, 7), (1, 8), (2, 9)])
+    model = Recommender(spark, str(tmp_path)).train(train, products, Training(Mode.HOLDOUT))
+    scores = rows_of(evaluation.against_baselines(model, lines([(1, 8), (1, 9), (2, 9)])))
+    # The best sellers are 7, 8, 9. No product has a shelf, so none has neighbours.
+    assert [row[:2] for row in scores] == [("history", 2), ("neighbors", 2), ("popular", 2)]
+    expected = [(0.1, (1 / 4 + 1) / 2), (0, 0), (0.15, ((1 / 2 + 2 / 3) / 2 + 1 / 3) / 2)]
+    assert np.allclose([row[2:] for row in scores], expected)
+
+
 def test_one_many_or_no_users_can_be_asked_for(model):
     everyone = rows_of(model.recommend())
     assert rows_of(model.recommend(2)) == [row for row in everyone if row[0] == 2]

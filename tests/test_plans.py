@@ -1,14 +1,16 @@
 """What the jobs need to survive on a cluster: shared storage, pruning and split hot keys."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from habitlens.basket import history
-from habitlens.basket.queries import user_top_products
+from habitlens.basket import history, lists
+from habitlens.basket.queries import product_features, user_top_products
 from habitlens.courses.facts import enrolled_attempts
-from habitlens.operators import ranking
+from habitlens.operators import merge, ranking
 from habitlens.plans import staging
 from habitlens.plans.parallel import map_jobs
 from habitlens.workforce.queries import staff_leaver_profiles
@@ -40,6 +42,11 @@ def executed_plan(result):
     return plan_of(result)
 
 
+def shuffles(plan):
+    """The keys of the exchanges in a plan as it was run."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan.split("== Initial Plan ==")[0])
+
+
 @pytest.mark.usefixtures("large_cluster")
 class TestHotKeys:
     def test_a_shared_account_is_split_when_its_last_order_is_attached(self, skewed):
@@ -52,6 +59,19 @@ class TestHotKeys:
         attempts = enrolled_attempts(skewed.toDF("attempt", "progress_id"), progresses, courses)
         assert "skew=true" in executed_plan(attempts)
 
+    @pytest.mark.usefixtures("many_slices")
+    def test_lists_shuffle_user_rows_thrice_and_split_a_best_seller(self, spark, skewed):
+        weights = staging.materialize(skewed.selectExpr("id user_id", "key product_id", "1 weight"))
+        itself = spark.range(30_000).selectExpr("id product_id", "id neighbor_id", "0d distance")
+        ranked = lists.rank_candidates(history.top_products(weights), itself, 10)
+        plan = executed_plan(lists.as_lists(ranked))
+        assert sorted(shuffles(plan)) == ["product_id", "product_id", "user_id", "user_id"]
+        assert "skew=true" in plan
+
+    def test_product_features_scan_the_order_lines_twice(self, spark, small_dir):
+        plan = plan_of(product_features(spark, small_dir))
+        assert len(re.findall(r"FileScan .*(user_id|order_dow)", plan)) == 2
+
     def test_a_lookup_is_broadcast_only_while_it_is_small(self, skewed, monkeypatch):
         sizes = skewed.groupBy("key").count()
         assert "BroadcastHashJoin" in executed_plan(skewed.join(staging.lookup_table(sizes), "key"))
@@ -71,6 +91,26 @@ def test_favourites_read_two_columns_and_are_cut_before_the_shuffle(spark, small
     assert "row_number(), 10, Partial" in plan
 
 
+def test_small_updates_never_shuffle_the_history(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    table = staging.materialize(spark.range(200_000).selectExpr("id", "hash(id) AS value"))
+    for file_no in (2, 1, 3):
+        updates = spark.range(100).selectExpr("id", f"{file_no} AS value", f"{file_no} AS file_no")
+        merged = merge.upsert(table, merge.accepted(merge.screen(updates, ["id"])), ["id"])
+        assert shuffles(executed_plan(merged)) == []
+        table = staging.materialize(merged)
+    assert table.where("value = 3 AND file_no = 3").count() == 100 and table.count() == 200_000
+
+
+def test_a_scope_frees_its_own_intermediates_only(spark):
+    outside = staging.materialize(spark.range(3))
+    before = set(Path(staging.shared_folder(spark)).iterdir())
+    with staging.scratch_scope(spark):
+        map_jobs(spark, staging.materialize, [outside, outside])
+        assert len(set(Path(staging.shared_folder(spark)).iterdir()) - before) == 2
+    assert set(Path(staging.shared_folder(spark)).iterdir()) == before and outside.count() == 3
+
+
 def test_the_leaver_filter_reaches_the_files(spark, small_dir):
     assert "PushedFilters: [In(reason_for_term" in plan_of(staff_leaver_profiles(spark, small_dir))
 
