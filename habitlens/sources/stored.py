@@ -8,7 +8,9 @@ Nothing is deleted here; expiring old versions is left to the owner of the stora
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +31,14 @@ class Version:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table kept under ``path``, for one writer and any number of readers."""
+    """The table kept under ``path``, for one writer and any number of readers.
+
+    A reader that filters on the columns of ``partition_by`` opens only the files that match.
+    """
 
     spark: SparkSession
     path: str
+    partition_by: tuple[str, ...] = ()
 
     def version(self, number: int | None = None) -> Version | None:
         """The complete version with that number, or the latest; none if there is no such."""
@@ -44,7 +50,7 @@ class StoredTable:
         version = self.version(number)
         if version is None:
             raise FileNotFoundError(f"no such table is stored in {self.path}")
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*version.folders)
+        return self._scan(version, version.folders)
 
     def starting_from(self, parquet_path: str) -> "StoredTable":
         """This table. If it is new, existing Parquet data becomes its first version, in place."""
@@ -62,13 +68,28 @@ class StoredTable:
         earlier = current.folders if current else []
         self._publish([*earlier, self._write(df)], df.schema, properties)
 
+    def compact(
+        self, folders: int, fold: Callable[[DataFrame], DataFrame], **properties: Any
+    ) -> None:
+        """Replace the rows of the last few appends by ``fold`` of them."""
+        current = self.version()
+        merged = fold(self._scan(current, current.folders[-folders:]))
+        self._publish([*current.folders[:-folders], self._write(merged)], merged.schema, properties)
+
+    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not self.partition_by:
+            return self.spark.read.schema(schema).parquet(*folders)
+        parts = (self.spark.read.schema(schema).parquet(folder) for folder in folders)
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
     def _manifest(self, number: int | None) -> str:
         """The path of a version's manifest, or a pattern for those of all versions."""
         return files.child(self.path, "manifests", f"{number:012}.json" if number else "*.json")
 
     def _write(self, df: DataFrame) -> str:
         folder = files.child(self.path, f"rows-{uuid.uuid4().hex}")
-        df.write.parquet(folder)
+        df.write.parquet(folder, partitionBy=list(self.partition_by) or None)
         return folder
 
     def _publish(self, folders: list[str], schema: StructType, properties: dict[str, Any]) -> None:

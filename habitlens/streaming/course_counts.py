@@ -15,7 +15,7 @@ from habitlens.sources import schemas
 from habitlens.sources.files import child
 from habitlens.sources.stored import StoredTable
 from habitlens.streaming.folded import FoldedTable
-from habitlens.streaming.job import StreamingJob
+from habitlens.streaming.job import StreamingJob, in_batches
 
 _KEYS = ["course_title", "month"]
 _LESSON = ["module_number", "lesson_number"]
@@ -48,7 +48,7 @@ class MonthlyCount(StreamingJob):
         def process(phases: DataFrame, batch_id: int) -> None:
             self._take_in(homework(lesson_facts(phases, self._school)), batch_id)
 
-        return stream.writeStream.foreachBatch(process)
+        return in_batches(stream, process)
 
     def _count(self, rows: DataFrame, batch_id: int) -> None:
         self._counts.add(rows.groupBy(*_KEYS).agg(F.count("*").alias(self.count_name)), batch_id)
@@ -71,23 +71,25 @@ class NewStudents(MonthlyCount):
             .agg(F.min(F.struct(*_LESSON)).alias("first"))
             .select("course_title", "first.*")
         )
-        self._counted = FoldedTable(
-            StoredTable(spark, child(folder, "counted_students")),
+        self.counted = FoldedTable(
+            StoredTable(spark, child(folder, "counted_students"), partition_by=("month",)),
             "course_title string, month date, student_id string",
         )
 
     def _take_in(self, attempts: DataFrame, batch_id: int) -> None:
-        starters = (
+        starters = materialize(
             attempts.join(self._first_homework, ["course_title", *_LESSON])
             .select("course_title", month_start(F.col("start_date")).alias("month"), "student_id")
             .dropna()
             .distinct()
         )
-        unseen = materialize(starters.join(self._counted.read(), starters.columns, "left_anti"))
+        months = [day for (day,) in starters.select(F.unix_date("month")).distinct().collect()]
+        counted = self.counted.read().where(F.unix_date("month").isin(months))
+        unseen = materialize(starters.join(counted, starters.columns, "left_anti"))
         # In this order, a batch that is replayed after a stop still finds its students unseen
         # for as long as they have not been counted.
         self._count(unseen, batch_id)
-        self._counted.add(unseen, batch_id)
+        self.counted.add(unseen, batch_id)
 
 
 class HomeworkLoad(MonthlyCount):

@@ -15,8 +15,9 @@ COMPACT_AFTER = 32
 class FoldedTable:
     """Batches are appended as they come, and ``fold`` merges them when the table is read.
 
-    ``fold`` must accept its own output, because after ``compact_after`` batches the folded rows
-    replace them. ``columns`` declares the table for as long as it is empty.
+    ``fold`` must accept its own output. More than ``compact_after`` batches are folded into one
+    part, as many such parts into a larger one, and so on, so a row is rewritten only a logarithmic
+    number of times. ``columns`` declares the table for as long as it is empty.
     """
 
     table: StoredTable
@@ -29,13 +30,18 @@ class FoldedTable:
         version = self.table.version()
         if version and version.properties.get("batch_id", -1) >= batch_id:
             return
-        self.table.append(rows, batch_id=batch_id)
-        if version and len(version.folders) >= self.compact_after:
-            self.table.replace(self.read(), batch_id=batch_id)
+        tiers = [*(version.properties.get("tiers", []) if version else []), 0]
+        run = self.compact_after + 1
+        self.table.append(rows, batch_id=batch_id, tiers=tiers)
+        while tiers[-run:] == [tiers[-1]] * run:
+            tiers = [*tiers[:-run], tiers[-1] + 1]
+            self.table.compact(run, self._folded, batch_id=batch_id, tiers=tiers)
 
     def read(self) -> DataFrame:
         """The folded rows of all stored batches."""
         if self.table.version() is None:
             return small_table(self.table.spark, [], self.columns)
-        rows = self.table.read()
+        return self._folded(self.table.read())
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows) if self.fold else rows

@@ -1,15 +1,27 @@
 """What all streaming jobs share: how they start, resume and read arriving files."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from habitlens.plans.staging import scratch_scope
 from habitlens.sources.files import child
 
 
+def in_batches(stream: DataFrame, take_in: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that calls ``take_in`` on each batch and its id, and then frees its intermediates."""
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            take_in(rows, batch_id)
+
+    return stream.writeStream.foreachBatch(process)
+
+
 class StreamingJob(ABC):
     """A job whose tables and progress live in ``folder``; a new one on that folder resumes it."""
 

@@ -10,18 +10,18 @@ from habitlens.operators import merge
 from habitlens.plans.parallel import map_jobs, run_jobs
 from habitlens.sources import schemas
 from habitlens.sources.files import child
-from habitlens.sources.parquet import table_path
+from habitlens.sources.parquet import read_table
 from habitlens.sources.stored import StoredTable
 from habitlens.store.updates import PURCHASES, TARGETS, Target, target_named
 from habitlens.streaming.folded import FoldedTable
-from habitlens.streaming.job import StreamingJob
+from habitlens.streaming.job import StreamingJob, in_batches
 
 
 class StoreUpdates(StreamingJob):
     """Applies update files to the tables of ``initial_dir``, which are only read.
 
     Files may come in any order and more than once, but all rows of a ``file_no`` must be in one
-    batch. A batch stores only its accepted rows; the history is rewritten when it is compacted.
+    batch. Only accepted rows are stored and compacted; the initial tables are never copied.
     """
 
     schema = schemas.STORE_UPDATES
@@ -32,14 +32,19 @@ class StoreUpdates(StreamingJob):
 
     def result(self) -> DataFrame:
         """The current order history."""
-        return self.table(PURCHASES.name).read()
+        return self.table(PURCHASES.name)
 
-    def table(self, name: str) -> FoldedTable:
-        """The table ``products`` or ``purchases``, with the ``file_no`` of updated rows."""
-        target = target_named(name)
-        initial = table_path(self._initial_dir, name)
-        stored = StoredTable(self.spark, child(self.folder, name)).starting_from(initial)
-        return FoldedTable(stored, self._columns(target), partial(_current, target))
+    def table(self, name: str) -> DataFrame:
+        """The current ``products`` or ``purchases``, with the ``file_no`` of updated rows."""
+        target, initial = target_named(name), read_table(self.spark, self._initial_dir, name)
+        merged = merge.upsert(initial, self.changes(name).read(), target.key)
+        return target.with_file_numbers(merged)
+
+    def changes(self, name: str) -> FoldedTable:
+        """The latest accepted row of every key of a table that has been updated."""
+        target, stored = target_named(name), StoredTable(self.spark, child(self.folder, name))
+        latest = partial(merge.latest_versions, key=target.key)
+        return FoldedTable(stored, self._columns(target), latest)
 
     def rejects(self, name: str) -> FoldedTable:
         """The update rows that were refused for a table, with the reason."""
@@ -51,21 +56,15 @@ class StoreUpdates(StreamingJob):
         return ", ".join(self.schema[name].simpleString() for name in (*target.columns, "file_no"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        def apply(updates: DataFrame, batch_id: int) -> None:
-            map_jobs(self.spark, partial(self._apply, updates, batch_id), TARGETS)
+        return in_batches(stream, self._take_in)
 
-        return stream.writeStream.foreachBatch(apply)
+    def _take_in(self, updates: DataFrame, batch_id: int) -> None:
+        map_jobs(self.spark, partial(self._apply, updates, batch_id), TARGETS)
 
     def _apply(self, updates: DataFrame, batch_id: int, target: Target) -> None:
         screened = target.screen(target.rows_in(updates))
         run_jobs(
             self.spark,
-            lambda: self.table(target.name).add(merge.accepted(screened), batch_id),
+            lambda: self.changes(target.name).add(merge.accepted(screened), batch_id),
             lambda: self.rejects(target.name).add(merge.rejected(screened), batch_id),
         )
-
-
-def _current(target: Target, rows: DataFrame) -> DataFrame:
-    if "file_no" not in rows.columns:
-        return rows.select(*target.columns, F.lit(None).cast("int").alias("file_no"))
-    return merge.latest_versions(rows, target.key).select(*target.columns, "file_no")

@@ -1,22 +1,28 @@
 from dataclasses import replace
+from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from habitlens.basket.sql import USER_TOP_PRODUCTS
+from habitlens.basket.model import Recommender
+from habitlens.basket.sql import LISTS_BETWEEN_TRAININGS, USER_TOP_PRODUCTS
 from habitlens.churn.queries import churn_features
 from habitlens.churn.scoring import ChurnModel
 from habitlens.courses import sql as courses_sql
 from habitlens.courses.facts import SCHOOL_TABLES, School
 from habitlens.engagement.sql import LATEST_POSTS
+from habitlens.plans.staging import shared_folder
 from habitlens.sources.parquet import read_table, read_tables, table_path
 from habitlens.sources.stored import StoredTable
 from habitlens.store.sql import MERGED_PRODUCTS, MERGED_PURCHASES
+from habitlens.streaming.basket_lists import BasketLists
 from habitlens.streaming.churn_scores import ChurnScores
 from habitlens.streaming.course_counts import HomeworkLoad, NewStudents
 from habitlens.streaming.folded import FoldedTable
@@ -24,7 +30,8 @@ from habitlens.streaming.latest_posts import LatestPosts
 from habitlens.streaming.store_updates import StoreUpdates
 from habitlens.streaming.top_products import TopProducts
 from tests import brute_force
-from tests.comparing import assert_matches_sql, rows_of
+from tests.awkward import BODIES_AND_POSTS
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
 def shuffled_thirds(tables_dir, name):
@@ -57,7 +64,10 @@ def deliver(tmp_path, monkeypatch):
         assert not new_job().result().isEmpty()
         for part in parts[1:]:
             pq.write_table(part, inbox / f"{next(numbers)}.parquet")
-        new_job().catch_up(str(inbox), files_per_batch=len(parts) // 2)
+        resumed, scratch = new_job(), Path(shared_folder(spark))
+        before = set(scratch.iterdir())
+        resumed.catch_up(str(inbox), files_per_batch=len(parts) // 2)
+        assert set(scratch.iterdir()) == before
         return new_job()
 
     return run
@@ -78,6 +88,9 @@ def test_monthly_counts_equal_the_batch_result(spark, awkward_dir, deliver, kind
     school = School(*read_tables(spark, awkward_dir, *SCHOOL_TABLES))
     job = deliver(kind, spark, shuffled_thirds(awkward_dir, "progress_phases"), school)
     assert_matches_sql(job.result(), stated[kind], awkward_dir)
+    if kind is NewStudents:
+        one_month = job.counted.read().where(F.unix_date("month").isin([17532]))
+        assert "PartitionFilters: [isnotnull(month" in plan_of(one_month)
 
 
 def test_a_late_page_does_not_overwrite_newer_counts(spark, awkward_dir, deliver):
@@ -86,15 +99,34 @@ def test_a_late_page_does_not_overwrite_newer_counts(spark, awkward_dir, deliver
     assert rows_of(job.unreadable.read(), "page_id") == [(page,) for page in range(14, 25)]
 
 
+def test_streamed_bodies_count_exactly_if_they_are_wholly_valid_json(spark, deliver):
+    fetched = [datetime(2021, 1, 1)] * len(BODIES_AND_POSTS)
+    columns = [list(range(len(fetched))), fetched, list(BODIES_AND_POSTS)]
+    pages = pa.table(columns, ["page_id", "fetched_at", "body"])
+    job = deliver(LatestPosts, spark, [pages[:3], pages[3:]], crash=False)
+    assert rows_of(job.result(), "post_id", "times_seen") == [(1, 1), (2, 1), (3, 1)]
+    assert job.unreadable.read().count() == len(pages) - 2
+
+
+def test_lists_follow_the_merged_history_without_retraining(spark, awkward_dir, tmp_path, deliver):
+    orders = read_tables(spark, awkward_dir, "purchases", "products")
+    model = Recommender(spark, str(tmp_path / "model")).train(*orders)
+    updates = pq.read_table(table_path(awkward_dir, "store_updates"))
+    files = [updates.filter(pc.field("file_no") == number) for number in (4, 7, 2, 4, 1, 6, 1)]
+    job = deliver(BasketLists, spark, files, awkward_dir, model.folder)
+    assert_matches_sql(job.result(), LISTS_BETWEEN_TRAININGS, awkward_dir)
+    assert not job.result().where("changed").isEmpty()
+
+
 def test_update_files_may_come_late_and_twice(spark, awkward_dir, deliver):
     updates = pq.read_table(table_path(awkward_dir, "store_updates"))
     files = [updates.filter(pc.field("file_no") == number) for number in (4, 7, 2, 4, 1, 6, 1)]
     job = deliver(StoreUpdates, spark, files, awkward_dir)
     assert_matches_sql(job.result(), MERGED_PURCHASES, awkward_dir)
-    assert_matches_sql(job.table("products").read(), MERGED_PRODUCTS, awkward_dir)
+    assert_matches_sql(job.table("products"), MERGED_PRODUCTS, awkward_dir)
     assert job.rejects("products").read().select("reason").distinct().count() == 2
 
-    compacting = replace(job.table("purchases"), compact_after=1)
+    compacting = replace(job.changes("purchases"), compact_after=3)
     compacting.add(job.result().where("file_no = 1"), batch_id=99)
     assert len(compacting.table.version().folders) == 1
     assert_matches_sql(job.result(), MERGED_PURCHASES, awkward_dir)
@@ -129,3 +161,9 @@ def test_a_folded_table_compacts_itself_and_ignores_replays(spark, tmp_path):
         totals.add(spark.range(5), batch_id)
     assert len(totals.table.version().folders) == 1
     assert rows_of(totals.read()) == [(30,)]
+    for batch_id in (3, 4, 5):
+        first = totals.table.version().folders[0]
+        totals.add(spark.range(5), batch_id)
+        assert totals.table.version().folders[0] == first
+    assert len(totals.table.version().folders) == 2
+    assert rows_of(totals.read()) == [(60,)]
