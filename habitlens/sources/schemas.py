@@ -139,3 +139,5 @@ SURVEY_ANSWERS = _schema(
     video_delay_ms=_DOUBLE,
     web_delay_ms=_DOUBLE,
 )
+
+PAY_GRID = _schema(job_position=_TEXT, hourly_mid=_DOUBLE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.plans.staging import new_folder
 from habitlens.sources.parquet import read_table
-from habitlens.workforce import attrition, composition, report
+from habitlens.workforce import attrition, composition, hypotheses, report
 
 
 def staff_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,5 +42,10 @@ def staff_pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attrition.pay_gaps(_employees(spark, tables_dir))
 
 
+def staff_hypothesis_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether ratings depend on the manager, and length of service on marital status or age."""
+    return hypotheses.hypothesis_tests(_employees(spark, tables_dir))
+
+
 def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "employees")

@@ -1,7 +1,5 @@
 """The workforce report: from the staff table to a folder of report tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from habitlens.plans.parallel import run_jobs
@@ -12,7 +10,7 @@ from habitlens.workforce import attrition, composition
 
 
 def write_report(
-    employees: DataFrame, report_dir: str, pay_grid: Mapping[str, float] = attrition.PAY_GRID
+    employees: DataFrame, report_dir: str, pay_grid: attrition.PayGrid = attrition.PAY_GRID
 ) -> DataFrame:
     """Write every report table and return the breakdowns by sex, race, marital status and age."""
     require_columns(employees, "employees", schemas.EMPLOYEES.names)

@@ -62,12 +62,16 @@ SELECT manager_name, count(*) AS leaver_count,
 FROM employees WHERE reason_for_term = 'unhappy' GROUP BY manager_name
 """
 
-STAFF_PAY_GAP = """
-WITH grid(job_position, hourly_mid) AS (
+_PAY_GRID = """
+grid(job_position, hourly_mid) AS (
     VALUES ('Line Operator I', 18), ('Line Operator II', 24), ('Shift Lead', 42),
            ('Stock Keeper', 20), ('Route Planner', 30), ('Payroll Clerk', 25),
            ('Systems Builder', 50), ('Helpdesk Agent', 28)
-), paid AS (
+)
+"""
+
+STAFF_PAY_GAP = f"""
+WITH {_PAY_GRID}, paid AS (
     SELECT employee_id, job_position, if(isnan(pay_rate), NULL, pay_rate) AS pay_rate,
            hourly_mid::DOUBLE AS hourly_mid
     FROM employees JOIN grid USING (job_position) WHERE reason_for_term = 'more money'
@@ -76,3 +80,53 @@ SELECT *, 100 * (pay_rate - hourly_mid) / hourly_mid AS gap_pct,
        row_number() OVER (ORDER BY round(gap_pct, 9) NULLS LAST, employee_id)::INT AS rank
 FROM paid
 """
+
+PAY_REVIEW = f"""
+WITH {_PAY_GRID}, gaps AS (
+    SELECT job_position, if(reason_for_term = 'more money', 'more money', 'other') AS segment,
+           hourly_mid::DOUBLE AS hourly_mid,
+           if(isfinite(pay_rate), 100 * (pay_rate - hourly_mid) / hourly_mid, NULL) AS gap
+    FROM employees LEFT JOIN grid USING (job_position)
+)
+SELECT job_position, segment, hourly_mid, count(*) AS headcount, count(gap) AS compared_count,
+       count(*) FILTER (gap < 0) AS below_count, avg(gap) AS mean_gap_pct,
+       median(gap) AS median_gap_pct
+FROM gaps GROUP BY ALL
+"""
+
+
+def _variance_ratio(hypothesis: str, group: str) -> str:
+    return f"""
+    SELECT '{hypothesis}', n, k,
+           if(k > 1, explained / (k - 1) / nullif(residual / nullif(n - k, 0), 0), NULL),
+           greatest(k - 1, 0), if(k > 1, explained / nullif(explained + residual, 0), NULL)
+    FROM (SELECT count(*) AS n, count(DISTINCT level) AS k, sum((own - overall) ** 2) AS explained,
+                 sum((days - own) ** 2) AS residual
+          FROM (SELECT *, avg(days) OVER (PARTITION BY level) AS own, avg(days) OVER () AS overall
+                FROM (SELECT {group} AS level, days_employed AS days FROM employees)
+                WHERE level IS NOT NULL AND days IS NOT NULL))
+    """
+
+
+_AGE_BAND = "CASE WHEN age < 25 THEN 4 WHEN age >= 65 THEN 13 ELSE age // 5 END"
+
+HYPOTHESIS_TESTS = f"""
+WITH cells AS (
+    SELECT *, sum(headcount) OVER (PARTITION BY manager_name)
+              * sum(headcount) OVER (PARTITION BY performance_score)
+              / sum(headcount) OVER () AS expected
+    FROM ({MANAGER_SCORE_MIX})
+), totals AS (
+    SELECT coalesce(sum(headcount), 0)::BIGINT AS n, count(DISTINCT manager_name) AS managers,
+           count(DISTINCT performance_score) AS scores,
+           sum((headcount - expected) ** 2 / expected) AS chi_square,
+           if(n > 0, (managers - 1) * (scores - 1), 0) AS freedom
+    FROM cells
+)
+SELECT 'score_by_manager' AS hypothesis, n AS employee_count, managers AS group_count,
+       if(freedom > 0, chi_square, NULL) AS statistic, freedom AS degrees_of_freedom,
+       sqrt(statistic / (n * (least(managers, scores) - 1))) AS effect_size
+FROM totals
+UNION ALL {_variance_ratio("tenure_by_marital_status", "maritaldesc")}
+UNION ALL {_variance_ratio("tenure_by_age", _AGE_BAND)}
+"""

@@ -4,9 +4,12 @@ from dataclasses import replace
 
 import pytest
 
+from habitlens.errors import InvalidInput
 from habitlens.sources.jdbc import Database
 from habitlens.sources.parquet import read_table
 from habitlens.workforce import attrition, composition, database, queries, report, sql
+from habitlens.workforce.hypotheses import hypothesis_tests
+from habitlens.workforce.pay_review import write_pay_review
 from tests.comparing import assert_matches_sql, rows_of
 from tests.exporting import written_tables
 
@@ -16,6 +19,7 @@ STATED = {
     queries.staff_leaver_profiles: sql.STAFF_LEAVER_PROFILES,
     queries.staff_leavers_by_manager: sql.STAFF_LEAVERS_BY_MANAGER,
     queries.staff_pay_gap: sql.STAFF_PAY_GAP,
+    queries.staff_hypothesis_tests: sql.HYPOTHESIS_TESTS,
     queries.manager_score_counts: sql.MANAGER_SCORE_COUNTS,
     queries.manager_score_mix: sql.MANAGER_SCORE_MIX,
 }
@@ -82,3 +86,30 @@ def test_age_bands_are_a_parameter(employees):
 def test_pay_grid_is_a_parameter(employees):
     gaps = attrition.pay_gaps(employees, {"Owner": 0.0})
     assert set(rows_of(gaps, "job_position", "gap_pct")) == {("Owner", None)}
+
+
+def test_pay_review_reads_its_grid_from_a_file(spark, tables_dir, tmp_path):
+    grid = tmp_path / "grid.csv"
+    rows = [f"{midpoint},{position}" for position, midpoint in attrition.PAY_GRID.items()]
+    grid.write_text("\n".join(["hourly_mid,job_position", *rows, rows[0], ",Owner"]))
+    staff = read_table(spark, tables_dir, "employees")
+    assert_matches_sql(write_pay_review(staff, str(grid), str(tmp_path)), sql.PAY_REVIEW, tables_dir)
+    assert_matches_sql(read_table(spark, str(tmp_path), "pay_gaps"), sql.STAFF_PAY_GAP, tables_dir)
+
+
+def test_a_grid_that_contradicts_itself_is_refused(spark, employees):
+    grid = spark.createDataFrame([("Owner", 1.0), ("Owner", 2.0)], ["job_position", "hourly_mid"])
+    with pytest.raises(InvalidInput, match="several midpoints for 'Owner'"):
+        attrition.pay_gaps(employees, grid)
+
+
+def test_hypotheses_worked_by_hand(spark):
+    rows = [("A", "good", "wed", 1), ("A", "good", "wed", 3), ("B", "poor", "single", 5)]
+    columns = "manager_name string, performance_score string, maritaldesc string, days_employed int"
+    staff = spark.createDataFrame(rows, columns).selectExpr("*", "30 AS age")
+    by_manager, by_age, by_status = rows_of(hypothesis_tests(staff))
+    assert by_manager[1:] == pytest.approx((3, 2, 3, 1, 1))
+    assert by_age[1:] == (3, 1, None, 0, None)
+    # The squares are 6 between the groups and 2 within them.
+    assert by_status[1:] == pytest.approx((3, 2, 3, 1, 0.75))
+    assert {row[1:] for row in rows_of(hypothesis_tests(staff.limit(0)))} == {(0, 0, None, 0, None)}
