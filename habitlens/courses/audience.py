@@ -8,6 +8,7 @@ from habitlens.operators import quantiles
 from habitlens.operators.cleaning import within_deviations
 from habitlens.operators.profiling import histogram
 from habitlens.operators.reshaping import fill_gaps
+from habitlens.plans.staging import materialize
 
 AGE_YEAR = 2021
 PLAUSIBLE_DEVIATIONS = 3
@@ -46,7 +47,7 @@ def demographics(facts: DataFrame, ages: DataFrame, per_student: bool = False) -
     An unknown or implausible age counts as the median plausible one. Ages are weighted by
     attempts, so active students weigh more, unless ``per_student`` is set.
     """
-    known = ages.where("plausible").select("student_id", "age")
+    known = materialize(ages.where("plausible").select("student_id", "age"))
     typical = quantiles.discrete_distribution(known, [], "age").agg(quantiles.median()).scalar()
     by_age = (
         facts.dropna()
