@@ -15,6 +15,7 @@ from habitlens.basket.lists import as_lists
 from habitlens.basket.model import Mode
 from habitlens.churn import comparison, customers, tuning
 from habitlens.churn.scoring import ChurnModel
+from habitlens.churn.tuned_comparison import write_tuned_comparison
 from habitlens.courses import report as courses
 from habitlens.courses.audience import AGE_YEAR
 from habitlens.courses.facts import SCHOOL_TABLES, School
@@ -27,6 +28,7 @@ from habitlens.sources.parquet import read_table, read_tables, write_table
 from habitlens.sources.stored import StoredTable
 from habitlens.store.tables import Store
 from habitlens.store.updates import merge_report
+from habitlens.streaming.basket_lists import BasketLists
 from habitlens.streaming.churn_scores import ChurnScores
 from habitlens.streaming.course_counts import HomeworkLoad, NewStudents
 from habitlens.streaming.job import StreamingJob
@@ -34,6 +36,8 @@ from habitlens.streaming.latest_posts import LatestPosts
 from habitlens.streaming.store_updates import StoreUpdates
 from habitlens.streaming.top_products import TopProducts
 from habitlens.workforce import report as workforce
+from habitlens.workforce.hypotheses import hypothesis_tests
+from habitlens.workforce.pay_review import write_pay_review
 
 
 def submit(
@@ -51,6 +55,20 @@ def evaluate(
     return jobs.evaluate(workspace, *workspace.read_inputs(), k, max_clusters)
 
 
+def backtest(spark: SparkSession, work_dir: str, folds: int = 3, k: int = LIST_LENGTH) -> DataFrame:
+    """Retrain and score the recommender on each of the customers' last few orders."""
+    workspace = jobs.Workspace(spark, work_dir)
+    return jobs.backtest(workspace, *workspace.read_inputs(), folds, k)
+
+
+def cold_products(
+    spark: SparkSession, work_dir: str, k: int = LIST_LENGTH, max_clusters: int = MAX_CLUSTERS
+) -> DataFrame:
+    """Train the recommender with the products that were seen only in first orders."""
+    workspace = jobs.Workspace(spark, work_dir)
+    return jobs.train_with_cold(workspace, *workspace.read_inputs(), k, max_clusters)
+
+
 def recommend(
     spark: SparkSession, work_dir: str, users: list[int], k: int = LIST_LENGTH
 ) -> DataFrame:
@@ -83,6 +101,12 @@ def sync_catalogue(spark: SparkSession, store_dir: str, tables_dir: str) -> Data
     return changes.products.groupBy("action").count()
 
 
+def receive_catalogue(spark: SparkSession, store_dir: str, tables_dir: str) -> DataFrame:
+    """Take partial and complete product files into the store in the order of their arrival."""
+    store = Store(spark, store_dir, tables_dir)
+    return store.receive_catalogue_files(read_table(spark, tables_dir, "store_updates"))
+
+
 def course_report(
     spark: SparkSession,
     exports_dir: str,
@@ -101,6 +125,16 @@ def staff_report(spark: SparkSession, tables_dir: str, report_dir: str) -> DataF
     return workforce.write_report(read_table(spark, tables_dir, "employees"), report_dir)
 
 
+def pay_review(spark: SparkSession, tables_dir: str, grid_csv: str, report_dir: str) -> DataFrame:
+    """Compare each position's pay with the midpoints of a pay grid file."""
+    return write_pay_review(read_table(spark, tables_dir, "employees"), grid_csv, report_dir)
+
+
+def staff_hypotheses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test whether ratings depend on the manager, and service on marital status or age."""
+    return hypothesis_tests(read_table(spark, tables_dir, "employees"))
+
+
 def post_report(
     spark: SparkSession, pages_dir: str, report_dir: str, time_zone: str = "UTC"
 ) -> DataFrame:
@@ -135,10 +169,15 @@ def churn_tune(
     return write_table(searches[search](), report_dir, f"{search}_search").where("chosen")
 
 
-def churn_tuning_gain(spark: SparkSession, customers_csv: str, report_dir: str) -> DataFrame:
+def churn_tuning_gain(
+    spark: SparkSession,
+    customers_csv: str,
+    report_dir: str,
+    search: Literal["quick", "full"] = "quick",
+) -> DataFrame:
     """Compare all six churn classifiers before and after tuning."""
-    split = comparison.write_split(customers.read_cleaned(spark, customers_csv), report_dir)
-    return write_table(tuning.before_and_after(split, report_dir), report_dir, "tuning_gain")
+    grids = tuning.FULL_GRIDS if search == "full" else tuning.QUICK_GRIDS
+    return write_tuned_comparison(customers.read_cleaned(spark, customers_csv), report_dir, grids)
 
 
 def churn_train(spark: SparkSession, customers_csv: str, model_dir: str) -> DataFrame:
@@ -157,6 +196,13 @@ def follow_updates(spark: SparkSession, inbox: str, job_dir: str, tables_dir: st
     return _caught_up(StoreUpdates(spark, job_dir, tables_dir), inbox)
 
 
+def follow_lists(
+    spark: SparkSession, inbox: str, job_dir: str, tables_dir: str, model_dir: str
+) -> DataFrame:
+    """Update the recommendations of the customers named in newly arrived order files."""
+    return _caught_up(BasketLists(spark, job_dir, tables_dir, model_dir), inbox)
+
+
 def follow_orders(spark: SparkSession, inbox: str, job_dir: str, tables_dir: str) -> DataFrame:
     """Update each customer's favourites with newly arrived order lines."""
     return _caught_up(TopProducts(spark, job_dir, read_table(spark, tables_dir, "products")), inbox)
@@ -188,12 +234,17 @@ def _caught_up(job: StreamingJob, inbox: str) -> DataFrame:
 COMMANDS = (
     submit,
     evaluate,
+    backtest,
+    cold_products,
     recommend,
     refresh,
     merge,
     sync_catalogue,
+    receive_catalogue,
     course_report,
     staff_report,
+    pay_review,
+    staff_hypotheses,
     post_report,
     satisfaction_study,
     churn_compare,
@@ -202,6 +253,7 @@ COMMANDS = (
     churn_train,
     follow_customers,
     follow_updates,
+    follow_lists,
     follow_orders,
     follow_attempts,
     follow_pages,
