@@ -4,8 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,9 @@ from habitlens.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 2**20
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# A thread's scope is a Spark local property, which the jobs that it runs in parallel inherit.
+_SCOPE_PROPERTY = "habitlens.scratchScope"
+_folders_by_scope: dict[str, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,11 +74,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the intermediates that were made inside; none may be read afterwards."""
-    with ExitStack() as removals:
-        removals.callback(_scope.reset, _scope.set(removals))
+    context, scope = spark.sparkContext, uuid.uuid4().hex
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    _folders_by_scope[scope] = []
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
         yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        for own_folder in _folders_by_scope.pop(scope):
+            files.remove(spark, own_folder)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -98,5 +106,5 @@ def _stage(df: DataFrame) -> tuple[DataFrame, str]:
 
 def _remove_later(spark: SparkSession, own_folder: str) -> None:
     files.remove_at_exit(spark, own_folder)
-    if scope := _scope.get():
-        scope.callback(files.remove, spark, own_folder)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    _folders_by_scope.get(scope, []).append(own_folder)
