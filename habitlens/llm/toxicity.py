@@ -26,7 +26,11 @@ DIMENSIONS = 8
 _EPOCHS, _FEWEST_STEPS = 4, 8000
 _VECTOR_RATE, _SOFTMAX_RATE = 0.5, 0.05
 _SMALLEST_STEP = 1e-3
-_CHANCE_EVIDENCE = 4.0
+# A log-likelihood ratio that a few of the buckets reach by chance, and the repeats of an n-gram
+# within one text that count towards it.
+_CHANCE_EVIDENCE, _TELLING_REPEATS = 15.0, 4
+# The log ratio of two frequencies beyond which a bucket learns no faster.
+_CLEAR_PREFERENCE = 4.0
 _SMALL_BLOCK_BYTES = 2**17
 
 
@@ -93,7 +97,10 @@ def train(sample: Sample, seed: int = 0) -> ToxicityModel:
 
     steps = _step_sizes(sample)
     useful = steps >= _SMALLEST_STEP
-    bags = [(grams[useful[grams]], shares[useful[grams]]) for grams, shares in _bags(sample.texts)]
+    bags = [
+        (grams[useful[grams]], counts[useful[grams]] / max(counts.sum(), 1))
+        for grams, counts in _bags(sample.texts)
+    ]
     # Dividing by its reach stops a very short text from throwing its n-grams far off.
     reach = np.array([steps[grams] @ shares**2 for grams, shares in bags])
     reach = np.maximum(reach, np.median(reach[sample.labels == 1]) or 1)
@@ -116,24 +123,25 @@ def train(sample: Sample, seed: int = 0) -> ToxicityModel:
 
 
 def _step_sizes(sample: Sample) -> np.ndarray:
-    """How fast each bucket learns: the more clearly one class prefers it, the faster, up to 1.
+    """How fast each bucket learns: the more clearly toxic texts prefer it, the faster, up to 1.
 
     Insults are a few words in a hundred. At one common rate, thousands of harmless n-grams would
-    memorise the sample before those few stood out.
+    memorise the sample before those few stood out, and would learn to excuse them.
     """
     seen = np.zeros((2, 2**BUCKET_BITS))
-    for (grams, _), label in zip(_bags(sample.texts), sample.labels):
-        seen[label, grams] += 1
+    for (grams, counts), label in zip(_bags(sample.texts), sample.labels):
+        seen[label, grams] += np.minimum(counts, _TELLING_REPEATS)
     class_shares = (seen.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
     seen += class_shares
     lift = np.log(seen / (seen.sum(axis=0) * class_shares))
     evidence = np.maximum(2 * (seen * lift).sum(axis=0), 0)
-    contrast = ((lift[1] - lift[0]) * evidence / (evidence + _CHANCE_EVIDENCE)) ** 2
+    preference = np.clip(lift[1] - lift[0], 0, _CLEAR_PREFERENCE)
+    contrast = (preference * evidence / (evidence + _CHANCE_EVIDENCE)) ** 2
     return (contrast / max(contrast.max(), 1e-9)).astype(np.float32)
 
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct buckets and the share of its n-grams in each."""
+    """For each text, its distinct buckets and the number of its n-grams in each."""
     for block in block_slices(texts, _SMALL_BLOCK_BYTES):
         words = Words.of(texts[block])
         buckets, owners = _grams(words.distinct)
@@ -142,7 +150,7 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first, last in pairwise(offsets_of(words.counts())):
             ids = words.ids[first:last]
             grams, counts = np.unique_counts(buckets[ranges(starts[ids], lengths[ids])])
-            yield grams, (counts / max(counts.sum(), 1)).astype(np.float32)
+            yield grams, counts.astype(np.float32)
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
