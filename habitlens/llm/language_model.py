@@ -116,8 +116,8 @@ def score_likelihood(
     texts. A null or empty text is the end mark alone. Rows with null or repeated keys are scored
     apart, other columns are ignored, and an empty table gives no rows.
 
-    Common words, the only possible hot keys, are looked up inside the scan. The other words are
-    joined with the stored counts, so the texts are never shuffled.
+    Common words are looked up inside the scan, so they are no hot keys. Only the other words are
+    joined with the stored counts, and the texts are never shuffled.
     """
     scorer = _BlockScorer(model.trie, model.log_probabilities, model.common, model.documents)
     partial = materialize(

@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_ROWS, documents
 
 def test_excess_is_shared_again_until_no_source_is_over(spark):
     sizes = {"B": 10, "a": 100, "é": 60, None: 130}
-    docs = documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
+    docs = documents(spark, [(size, "w " * size, name) for name, size in sizes.items()])
     targets = source_targets(docs, Recipe((3, 1, 2), volume=1.5, max_rate=2))
     # Of 450 words B takes its most, 20, and then é its most, 120. The rest is split 1 to 3.
     assert rows_of(targets, "source", "weight", "target") == [

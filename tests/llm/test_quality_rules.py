@@ -23,7 +23,8 @@ def counts_by_brute_force(text: str | None) -> tuple[int, ...]:
     words, lines = split(text or ""), [line for line in (text or "").split("\n") if split(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -46,7 +47,8 @@ def test_verdicts_on_the_documents(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(verdicts))
     assert_matches_sql(verdicts.drop("kept", "rule"), sql.TEXT_COUNTS, medium_dir)
-    graded = verdicts.where("NOT base_failed").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    graded = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept, good = np.array(rows_of(graded, "kept", "quality")).T
     assert kept[good == 1].mean() > 0.99 and kept[good == 0].mean() < 0.1
 

@@ -22,7 +22,8 @@ def assert_gapless(placed: DataFrame) -> None:
 
 def test_shares_follow_weights_and_only_the_changed_shard_trades_records(spark):
     layouts = [1, 2, 1, 4], [1, 2, 1, 4, 2], [1, 0, 1, 4]
-    rows = spark.range(40_000).select(*(rendezvous_shard(F.col("id"), w) for w in layouts)).collect()
+    choices = [rendezvous_shard(F.col("id"), weights) for weights in layouts]
+    rows = spark.range(40_000).select(*choices).collect()
     for shards, weights in zip(zip(*rows), layouts):
         shares = [shards.count(shard) / len(rows) for shard in range(len(weights))]
         assert shares == pytest.approx([weight / sum(weights) for weight in weights], abs=0.01)
