@@ -8,6 +8,8 @@ Every stage reads a null text as empty, takes texts whole, passes other columns
 and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.llm.compression_classifier import fit_compression_model, keep_good
@@ -16,8 +18,9 @@ from habitlens.llm.mixing import mix_sources
 from habitlens.llm.near_duplicates import drop_near_duplicates
 from habitlens.llm.queries import RECIPE, SHARD_WEIGHTS
 from habitlens.llm.sharding import assign_shards
-from habitlens.plans.staging import materialize
-from habitlens.sources.parquet import read_table
+from habitlens.plans.staging import new_folder, scratch_scope
+from habitlens.session import build_session
+from habitlens.sources.parquet import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each result is written as Parquet and reread by the next stage."""
+    """``write_stages`` into a new folder below ``spark.checkpoint.dir``."""
+    return write_stages(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Apply the stages in turn. Each writes a Parquet table of its name, which the next rereads."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), output_dir, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to sharded training data.")
+    parser.add_argument("tables_dir")
+    parser.add_argument("output_dir")
+    folders = parser.parse_args()
+    shards = write_stages(build_session("corpus pipeline"), folders.tables_dir, folders.output_dir)
+    shards.groupBy("shard").count().orderBy("shard").show(len(SHARD_WEIGHTS))
