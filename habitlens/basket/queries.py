@@ -15,8 +15,7 @@ from habitlens.plans.staging import materialize, new_folder
 from habitlens.sources.parquet import read_table, read_tables
 from habitlens.store.tables import Store
 
-# The share of the true neighbours that the approximate search aims to find. Its cells are
-# small, so that the few which a product visits hold little besides its neighbours.
+# Its cells are small, so that the few which a product visits hold little besides its neighbours.
 APPROXIMATE_SEARCH = NeighborSearch(LIST_LENGTH, recall=0.95, cell_rows=128)
 
 

@@ -9,7 +9,6 @@ import pickle
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,9 @@ CROWDING = 4
 
 _DRAWS = 2**53
 
+# From some rows of a cell and the cell's row in a table of trees, to rows with a ``leaf``.
+Step = Callable[[pa.Table, dict], pa.Table]
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -79,16 +81,12 @@ class CellIndex:
         """
         return self._descend(visitors, _leaves_in_reach)
 
-    def _descend(self, rows: DataFrame, step: "Step") -> DataFrame:
+    def _descend(self, rows: DataFrame, step: Step) -> DataFrame:
         for trees in self.levels:
             rows = materialize(_renumbered(rows, trees, _in_leaves(rows, trees, step)))
         return rows
 
 
-# From some rows of a cell and the cell's row in a table of trees, to rows with a ``leaf``.
-Step = Callable[[pa.Table, dict], pa.Table]
-
-
 def _cut_trees(samples: DataFrame, fewest: int) -> DataFrame:
     """The stored ``tree`` of every cell whose sample can be split."""
 

@@ -116,8 +116,9 @@ class Store:
         version = self._listings.version()
         known = version.properties["file_nos"] if version else []
         if number is not None and number not in known:
-            spared = screened.where(F.col("reason") == merge.CONFLICT)
-            self._listings.append(spared.select(*PRODUCTS.key, "file_no"), file_nos=[*known, number])
+            contested = screened.where(F.col("reason") == merge.CONFLICT)
+            spared = contested.select(*PRODUCTS.key, "file_no")
+            self._listings.append(spared, file_nos=[*known, number])
 
     def _without_outdated(self, screened: DataFrame, first_later_listing: Column) -> DataFrame:
         if not (version := self._listings.version()):

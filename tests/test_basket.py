@@ -159,7 +159,7 @@ def test_changed_settings_rebuild_the_vectors_and_can_keep_cold_products(spark,
     assert stage_versions(tmp_path) == [1, 2, 0]
 
 
-def test_cold_products_get_their_own_cluster_and_move_no_other(spark, awkward_dir, orders, tmp_path):
+def test_cold_products_form_a_cluster_and_move_no_other(spark, awkward_dir, orders, tmp_path):
     workspace = jobs.Workspace(spark, str(tmp_path))
     result = jobs.train_with_cold(workspace, *orders).orderBy("product_id").toPandas()
     starts = run_sql(sql.PRODUCT_COLD_START, awkward_dir).to_pandas().set_index("product_id")
@@ -176,7 +176,8 @@ def test_cold_products_get_their_own_cluster_and_move_no_other(spark, awkward_di
     assert np.array_equal(np.stack(result.neighbors), result.product_id.to_numpy()[nearest])
     assert np.allclose(np.stack(result.distances), np.take_along_axis(distances, nearest, axis=1))
     offered = lists_by_brute_force(workspace.model("with_cold")).values()
-    assert list(result.listed_users) == [sum(n in ids for ids in offered) for n in result.product_id]
+    reach = [sum(product in ids for ids in offered) for product in result.product_id]
+    assert list(result.listed_users) == reach
 
 
 def test_baseline_scores_worked_by_hand(spark, tmp_path):

@@ -96,9 +96,10 @@ def test_the_catalogue_does_not_depend_on_the_order_of_arrival(spark, tmp_path,
         for n, name in entries
     ]
     initial = [{"product_id": n, "product_name": "old"} for n in (1, 2, 3, 4)]
-    write_table(spark.createDataFrame(initial, schemas.PRODUCTS), str(tmp_path), "products")
-    arrived = write_table(spark.createDataFrame(rows, schemas.STORE_UPDATES), str(tmp_path), "files")
-    catalogue = Store(spark, str(tmp_path / "store"), str(tmp_path)).receive_catalogue_files(arrived)
+    folder = str(tmp_path)
+    write_table(spark.createDataFrame(initial, schemas.PRODUCTS), folder, "products")
+    arrived = write_table(spark.createDataFrame(rows, schemas.STORE_UPDATES), folder, "files")
+    catalogue = Store(spark, f"{folder}/store", folder).receive_catalogue_files(arrived)
     expected = [(1, "e", 4), (2, "a", 1), (5, "e", 4), (6, "b", 1), (7, "c", 2)]
     assert rows_of(catalogue, "product_id", "product_name", "file_no") == expected
 
@@ -107,7 +108,7 @@ def test_accounting_worked_by_hand(spark):
     stored = spark.createDataFrame([(1, "old")], "id int, value string")
     first = [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (3, "b"), (None, "a")]
     rows = [*((*row, 1) for row in first), (2, "c", 2), (3, "c", 2)]
-    screened = merge.screen(spark.createDataFrame(rows, "id int, value string, file_no int"), ["id"])
+    screened = merge.screen(spark.createDataFrame(rows, ["id", "value", "file_no"]), ["id"])
     # Per file: its rows, and those that repeat, are rejected, update and insert.
     assert rows_of(merge.account(stored, screened, ["id"])) == [
         (1, 6, 1, 3, 1, 1),
