@@ -10,6 +10,7 @@ blocks of texts ask and buckets of shingles answer, in packed arrays:
 """
 
 import io
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -18,15 +19,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from habitlens.llm.blocks import Words, block_slices, string_hashes
 from habitlens.llm.ragged import offsets_of, pack, run_offsets, scramble, unpack, window_hashes
 
 _DIGEST = np.dtype("V16")
-_CARGO = "shingles binary, counts binary, postings binary"
-_QUESTIONS = f"bucket long, block binary, start long, {_CARGO}"
-_ANSWERS = f"block binary, places binary, {_CARGO}"
+_BLOCKS_PER_BUCKET = _BUCKETS_PER_TASK = 4
+# The step between the numbers of one partition's blocks: a prime above any partition's number.
+_BLOCK_STRIDE = 2**31 - 1
+_CARGO = "block long, shingles binary, counts binary, postings binary"
+_QUESTIONS = f"bucket long, start long, {_CARGO}"
+_ANSWERS = f"places binary, {_CARGO}"
 _VECTORS = "digest binary, shingles binary, weights binary, total double"
 
 
@@ -63,21 +69,29 @@ def shingle_vectors(
     1 + ln((texts + 1) / (texts with it + 1)). Only shingles that another text has too are listed;
     the others can match nothing and count in the ``total`` alone.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(2 * tasks, math.ceil(total_bytes / block_bytes))
+    needed = total_bytes // (_BLOCKS_PER_BUCKET * block_bytes) + 1
+    configured = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, math.ceil(needed / _BUCKETS_PER_TASK))
+    buckets = tasks * math.ceil(needed / tasks)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = itertools.count(TaskContext.get().partitionId(), _BLOCK_STRIDE)
         for batch in batches:
             for block in block_slices(batch["text"], block_bytes):
-                yield from _questions(batch[block], width, buckets).to_batches()
+                yield from _questions(batch[block], next(numbers), width, buckets).to_batches()
 
     def weigh(answers: pa.Table) -> pa.Table:
         return _vectors(answers, text_count, min_shared)
 
+    def dealt_in_turn(rows: DataFrame, group: str) -> GroupedData:
+        """Groups are few and large, so hashing them would give some tasks several times more."""
+        seated = rows.withColumn("task", (F.col(group) % tasks).cast("int"))
+        return seated.repartitionById(tasks, "task").groupBy("task", group)
+
     # Sorting makes a task that is run again, after an executor was lost, form the same blocks.
     questions = texts.sortWithinPartitions("digest").mapInArrow(ask, _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, _ANSWERS)
-    return answers.groupBy("block").applyInArrow(weigh, _VECTORS)
+    answers = dealt_in_turn(questions, "bucket").applyInArrow(_answers, _ANSWERS)
+    return dealt_in_turn(answers, "block").applyInArrow(weigh, _VECTORS)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +108,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return windows[order], owners[starts][order]
 
 
-def _questions(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
+def _questions(block: pa.RecordBatch, number: int, width: int, buckets: int) -> pa.Table:
     """One row per bucket that the block has shingles for. One of them carries its postings."""
     shingles, texts = _shingles(block["text"], width)
     postings = run_offsets(shingles, texts)
@@ -104,16 +118,15 @@ def _questions(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     bucket = ((distinct >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
     cuts = run_offsets(bucket)
 
-    digests, name = unpack(block["digest"], _DIGEST)[0], block["digest"][0].as_py()
-    carried = [None] * (len(cuts) - 1)
+    digests, carried = unpack(block["digest"], _DIGEST)[0], [None] * (len(cuts) - 1)
     if carried:
         own = _Postings(digests, _narrow(holders), texts, _narrow(np.diff(postings)))
-        carried[int.from_bytes(name) % len(carried)] = own.to_bytes()
+        carried[number % len(carried)] = own.to_bytes()
     return pa.table(
         {
             "bucket": bucket[cuts[:-1]],
-            "block": pa.repeat(name, len(carried)),
             "start": cuts[:-1],
+            "block": pa.repeat(number, len(carried)),
             "shingles": pack(distinct, cuts),
             "counts": pack(holders.astype(np.uint32), cuts),
             "postings": pa.array(carried, pa.binary()),
@@ -131,8 +144,8 @@ def _answers(questions: pa.Table) -> pa.Table:
     places = shared + np.repeat(questions["start"].to_numpy() - offsets[:-1], np.diff(cuts))
     answers = pa.table(
         {
-            "block": questions["block"],
             "places": pack(places.astype(np.uint32), cuts),
+            "block": questions["block"],
             "shingles": pack(shingles[shared], cuts),
             "counts": pack(counts[shared], cuts),
             "postings": questions["postings"],
