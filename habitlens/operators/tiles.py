@@ -41,7 +41,8 @@ def cogroup_tiles(
             side.join(crowded, "cell", "left")
             .withColumn(own, F.pmod(F.xxhash64("id"), own_blocks))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-            .select(*side.columns, own, other)
+            # Fresh names let Spark tell the sides apart if both come from one table.
+            .select(*(F.col(name).alias(name) for name in side.columns), own, other)
             .repartition(tasks, *TILE)
         )
 
