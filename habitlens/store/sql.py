@@ -88,7 +88,7 @@ FROM products ANTI JOIN listed USING (product_id)
 
 REPLAYED_CATALOGUE = f"""
 WITH versions AS (
-    SELECT *, NULL::INT AS file_no, -2 ** 40 AS turn FROM products
+    SELECT *, NULL::INT AS file_no, -1e12 AS turn FROM products
     UNION ALL SELECT *, file_no FROM ({_accepted(PRODUCTS, "target_table = 'products'")})
     UNION ALL SELECT *, file_no + 0.5 FROM ({_accepted(PRODUCTS, "target_table = 'products_full'")})
 ), listings AS (
