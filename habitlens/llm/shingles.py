@@ -66,7 +66,7 @@ def shingle_vectors(
 
     ``texts`` has ``text_count`` distinct rows of ``digest`` and ``text``. A shingle is ``width``
     words in lower case, or all words of a shorter text. It weighs its repeats in the text times
-    1 + ln((texts + 1) / (texts with it + 1)). Only shingles that another text has too are listed;
+    its ``inverse_frequency``. Only shingles that another text has too are listed;
     the others can match nothing and count in the ``total`` alone.
     """
     needed = total_bytes // (_BLOCKS_PER_BUCKET * block_bytes) + 1
@@ -162,7 +162,7 @@ def _vectors(answers: pa.Table, text_count: int, min_shared: float) -> pa.Table:
     counts[places] = unpack(answers["counts"], np.float64)[0]
     shingles, counts = np.repeat(shingles, block.holders), np.repeat(counts, block.holders)
 
-    weights = block.repeats * (1 + np.log((text_count + 1) / (counts + 1)))
+    weights = block.repeats * inverse_frequency(counts, text_count)
     totals = np.bincount(block.texts, weights)
     in_common = np.bincount(block.texts, weights * (counts > 1))
     listed = np.flatnonzero((counts > 1) & (in_common >= min_shared * totals)[block.texts])
@@ -179,5 +179,14 @@ def _vectors(answers: pa.Table, text_count: int, min_shared: float) -> pa.Table:
     )
 
 
+def inverse_frequency(holders: np.ndarray, text_count: int) -> np.ndarray:
+    """1 + log((texts + 1) / (holders + 1)), to the base texts + 1, so between 1 and 2.
+
+    With the natural logarithm, a text would weigh the less the more variants of it there are, until
+    one changed word outweighed it: the largest groups of near copies would be the ones to escape.
+    """
+    return 2 - np.log(holders + 1) / math.log(text_count + 1)
+
+
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))

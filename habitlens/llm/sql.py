@@ -15,7 +15,7 @@ WITH RECURSIVE texts AS (
     FROM words QUALIFY place <= greatest(length - 4, 1)
 ), weights AS (
     SELECT id, shingle, count(*) * (
-        1 + ln(((SELECT count(*) FROM texts) + 1) / (count(*) OVER (PARTITION BY shingle) + 1))
+        2 - log((SELECT count(*) FROM texts) + 1, count(*) OVER (PARTITION BY shingle) + 1)
     ) AS weight
     FROM shingles GROUP BY id, shingle
 ), totals AS (

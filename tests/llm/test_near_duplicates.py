@@ -26,7 +26,7 @@ def classes_by_brute_force(texts: list[str]) -> list[int]:
     holders = Counter(shingle for bag in bags.values() for shingle in bag)
     for bag in bags.values():
         for shingle in bag:
-            bag[shingle] *= 1 + math.log((len(bags) + 1) / (holders[shingle] + 1))
+            bag[shingle] *= 1 + math.log((len(bags) + 1) / (holders[shingle] + 1), len(bags) + 1)
     labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         left, right = bags[texts[a]], bags[texts[b]]
@@ -63,6 +63,13 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, similarity):
     assert rows_of(found) == [(n, label, expected.count(label)) for n, label in enumerate(expected)]
 
 
+def test_near_copies_that_make_up_most_of_the_corpus_are_one_class(spark):
+    variants = [edited(prose(1, 200), seed, 1) for seed in range(1500)]
+    docs = documents(spark, enumerate([*variants, *map(prose, range(2, 502))]))
+    sizes = Counter(row.class_id for row in near_duplicate_classes(docs).collect())
+    assert sorted(sizes.values()) == [1] * 500 + [1500]
+
+
 def test_classes_match_sql(spark, medium_dir):
     result = queries.near_duplicates(spark, medium_dir)
     assert_matches_sql(result, sql.NEAR_DUPLICATE_CLASSES, medium_dir)
