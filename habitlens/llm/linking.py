@@ -20,15 +20,21 @@ from habitlens.plans.staging import lookup_table, materialize
 
 # What a text's row and bands take up, counted in shingles.
 _ROW_OVERHEAD = 32
+_SLACK_MARGIN = 1e-6
 
 
 def link_similar(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
     """The ``component`` of each ``node`` that shares a band with a text similar enough to it.
 
-    ``vectors`` is stored and has ``node``, ``shingles``, ``weights``, ``total``, ``bands`` and
-    ``own_share``, the part of the weight that no other text has.
+    ``vectors`` is stored and has ``node``, ``shingles``, their number ``size``, ``weights``,
+    ``total``, ``bands`` and ``own_share``, the part of the weight that no other text has.
+
+    Two texts have no more in common than the mean of what each shares with anyone. A text's
+    ``slack`` is how far it could lift that mean above the threshold, so texts whose slacks add up
+    to less than zero are certainly not linked.
     """
-    circles = _circles(vectors)
+    slack = F.col("total") * (1 - F.col("own_share") - 2 * threshold / (1 + threshold))
+    circles = _circles(vectors.withColumn("slack", slack + _SLACK_MARGIN))
     sizes = circles.groupBy("circle").agg(F.sum("size").alias("all"))
     large = lookup_table(sizes.where(F.col("all") > tile_shingles))
     leads = F.col("node") == F.col("circle")
@@ -40,6 +46,8 @@ def link_similar(vectors: DataFrame, threshold: float, tile_shingles: int) -> Da
         return components
 
     followers = circles.join(large, "circle", "left_semi").where(~leads)
+    best = lookup_table(followers.groupBy("circle").agg(F.max("slack").alias("best")))
+    followers = followers.join(best, "circle").where(F.col("slack") + F.col("best") >= 0)
     followers = followers.withColumns({"component": F.col("node"), "home": F.col("circle")})
     followers = relabel(relabel(followers, "component", components), "home", components)
     second = materialize(followers.withColumn("probe", F.col("component") != F.col("home")))
@@ -52,14 +60,19 @@ def link_similar(vectors: DataFrame, threshold: float, tile_shingles: int) -> Da
 
 
 def _circles(vectors: DataFrame) -> DataFrame:
-    members = vectors.select("node", "own_share", "size", F.explode("bands").alias("bucket"))
+    members = vectors.select("node", "slack", "size", F.explode("bands").alias("bucket"))
     leaders = materialize(
         members.groupBy("bucket")
-        .agg(F.min_by("node", "own_share").alias("circle"), F.count("*").alias("members"))
+        .agg(
+            F.max_by("node", "slack").alias("circle"),
+            F.max("slack").alias("best"),
+            F.count("*").alias("members"),
+        )
         .where(F.col("members") > 1)
     )
+    hopeful = members.join(leaders, "bucket").where(F.col("slack") + F.col("best") >= 0)
     size = (F.col("size") + _ROW_OVERHEAD).alias("size")
-    return materialize(members.join(leaders, "bucket").select("circle", "node", size).distinct())
+    return materialize(hopeful.select("circle", "node", "slack", size).distinct())
 
 
 def _verify(
