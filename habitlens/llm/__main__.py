@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from habitlens.llm import queries
 from habitlens.session import build_session
-from habitlens.sources.parquet import write_table
+from habitlens.sources.parquet import read_table, table_path
 
 JOBS = (
     queries.near_duplicates,
@@ -22,7 +22,7 @@ JOBS = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Write the table of the job's name into the output folder, and show its first rows."""
+    """Write a new table of the job's name into the output folder, and show its first rows."""
     parser = argparse.ArgumentParser(prog="python -m habitlens.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
@@ -31,8 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("output_dir")
         command.set_defaults(job=job)
     chosen = parser.parse_args(argv)
-    result = chosen.job(build_session(f"habitlens {chosen.job.__name__}"), chosen.tables_dir)
-    write_table(result, chosen.output_dir, chosen.job.__name__).show()
+    name = chosen.job.__name__
+    spark = build_session(f"habitlens {name}")
+    chosen.job(spark, chosen.tables_dir).write.parquet(table_path(chosen.output_dir, name))
+    read_table(spark, chosen.output_dir, name).show()
 
 
 if __name__ == "__main__":

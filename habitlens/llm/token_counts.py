@@ -1,6 +1,6 @@
 """Counting the tokens that a byte-pair tokenizer with word ends makes of each text.
 
-All pre-tokens of a block lie in one ragged array. In each round every one of them merges its own
+All pre-tokens of a block lie in one ragged array. In each step every one of them merges its own
 lowest-ranked pair, so a block needs as many array passes as its longest pre-token needs merges.
 Nothing is shuffled, and no token ids are ever stored.
 """
