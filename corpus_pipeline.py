@@ -20,7 +20,7 @@ from habitlens.llm.queries import RECIPE, SHARD_WEIGHTS
 from habitlens.llm.sharding import assign_shards
 from habitlens.plans.staging import new_folder, scratch_scope
 from habitlens.session import build_session
-from habitlens.sources.parquet import read_table, write_table
+from habitlens.sources.parquet import read_table, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each writes a Parquet table of its name, which the next rereads."""
+    """Apply the stages in turn. Each writes a new table of its name, which the next one reads."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), output_dir, name)
+            stage(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
+        docs = read_table(spark, output_dir, name)
     return docs
 
 
