@@ -26,7 +26,7 @@ from habitlens.llm.columns import SIDE_TABLE_BYTES, spare_name, text_digest, who
 from habitlens.llm.linking import link_similar
 from habitlens.llm.minhash import band_keys, weighted_signature
 from habitlens.llm.ragged import offsets_of, unpack
-from habitlens.llm.shingles import shingle_vectors
+from habitlens.llm.shingles import VECTOR_COLUMNS, answered_blocks, block_vectors
 from habitlens.plans.staging import lookup_table, materialize
 
 _ROUNDING = 1e-9
@@ -109,24 +109,19 @@ def _signed_vectors(narrow: DataFrame, copies: DataFrame, similarity: Similarity
     text_count, total_bytes = copies.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     repeated = copies.where(F.col("class_size") > 1).withColumn("leads", F.lit(True))
     distinct = _one_row_each(narrow, lookup_table(repeated, SIDE_TABLE_BYTES), "id", "text")
-    vectors = shingle_vectors(
-        distinct.select(text_digest("text").alias("digest"), whole_text("text").alias("text")),
-        text_count,
-        total_bytes,
-        similarity.shingle_words,
-        similarity.threshold - _ROUNDING,
-        similarity.block_bytes,
-    )
+    texts = distinct.select(text_digest("text").alias("digest"), whole_text("text").alias("text"))
+    blocks = answered_blocks(texts, total_bytes, similarity.shingle_words, similarity.block_bytes)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_with_bands(batch, similarity.bands, similarity.band_samples) for batch in batches)
+    def sign(answers: pa.Table) -> pa.Table:
+        vectors = block_vectors(answers, text_count, similarity.threshold - _ROUNDING)
+        return _with_bands(vectors, similarity.bands, similarity.band_samples)
 
-    schema = f"{vectors.schema.toDDL()}, size long, own_share double, bands array<long>"
-    signed = vectors.mapInArrow(sign, schema)
+    schema = f"{VECTOR_COLUMNS}, size long, own_share double, bands array<long>"
+    signed = blocks.applyInArrow(sign, schema)
     return materialize(signed.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _with_bands(vectors: pa.RecordBatch, bands: int, band_samples: int) -> pa.RecordBatch:
+def _with_bands(vectors: pa.Table, bands: int, band_samples: int) -> pa.Table:
     """The shingles that only one text has are sampled as one element of their joint weight.
 
     That changes no similarity, and so no chance of sharing a band.

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from habitlens.llm.blocks import Words, block_slices, string_hashes
 from habitlens.llm.ragged import offsets_of, pack, run_offsets, scramble, unpack, window_hashes
 
+VECTOR_COLUMNS = "digest binary, shingles binary, weights binary, total double"
+
 _DIGEST = np.dtype("V16")
 _BLOCKS_PER_BUCKET = _BUCKETS_PER_TASK = 4
 # The step between the numbers of one partition's blocks: a prime above any partition's number.
@@ -33,7 +35,6 @@ _BLOCK_STRIDE = 2**31 - 1
 _CARGO = "block long, shingles binary, counts binary, postings binary"
 _QUESTIONS = f"bucket long, start long, {_CARGO}"
 _ANSWERS = f"places binary, {_CARGO}"
-_VECTORS = "digest binary, shingles binary, weights binary, total double"
 
 
 class _Postings(NamedTuple):
@@ -54,20 +55,13 @@ class _Postings(NamedTuple):
         return cls(**np.load(io.BytesIO(zstandard.decompress(stored))))
 
 
-def shingle_vectors(
-    texts: DataFrame,
-    text_count: int,
-    total_bytes: int,
-    width: int,
-    min_shared: float,
-    block_bytes: int,
-) -> DataFrame:
-    """The weights of the texts that have at least ``min_shared`` of their weight in common.
-
-    ``texts`` has ``text_count`` distinct rows of ``digest`` and ``text``. A shingle is ``width``
-    words in lower case, or all words of a shorter text. It weighs its repeats in the text times
-    its ``inverse_frequency``. Only shingles that another text has too are listed;
-    the others can match nothing and count in the ``total`` alone.
+def answered_blocks(
+    texts: DataFrame, total_bytes: int, width: int, block_bytes: int
+) -> GroupedData:
+    """One group of answers per block of texts, for ``block_vectors``.
+
+    ``texts`` has distinct rows of ``digest`` and ``text``. A shingle is ``width`` words in lower
+    case, or all words of a shorter text.
     """
     needed = total_bytes // (_BLOCKS_PER_BUCKET * block_bytes) + 1
     configured = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -80,9 +74,6 @@ def shingle_vectors(
             for block in block_slices(batch["text"], block_bytes):
                 yield from _questions(batch[block], next(numbers), width, buckets).to_batches()
 
-    def weigh(answers: pa.Table) -> pa.Table:
-        return _vectors(answers, text_count, min_shared)
-
     def dealt_in_turn(rows: DataFrame, group: str) -> GroupedData:
         """Groups are few and large, so hashing them would give some tasks several times more."""
         seated = rows.withColumn("task", (F.col(group) % tasks).cast("int"))
@@ -91,7 +82,37 @@ def shingle_vectors(
     # Sorting makes a task that is run again, after an executor was lost, form the same blocks.
     questions = texts.sortWithinPartitions("digest").mapInArrow(ask, _QUESTIONS)
     answers = dealt_in_turn(questions, "bucket").applyInArrow(_answers, _ANSWERS)
-    return dealt_in_turn(answers, "block").applyInArrow(weigh, _VECTORS)
+    return dealt_in_turn(answers, "block")
+
+
+def block_vectors(answers: pa.Table, text_count: int, min_shared: float) -> pa.Table:
+    """The ``VECTOR_COLUMNS`` of a block's texts that have ``min_shared`` of their weight in common.
+
+    A shingle weighs its repeats in the text times its ``inverse_frequency``. Only shingles that
+    another text has too are listed; the others can match nothing and count in the ``total`` alone.
+    """
+    block = _Postings.from_bytes(answers["postings"].drop_null()[0].as_py())
+    places = unpack(answers["places"], np.uint32)[0]
+    shingles, counts = np.zeros(len(block.holders), np.uint64), np.ones(len(block.holders))
+    shingles[places] = unpack(answers["shingles"], np.uint64)[0]
+    counts[places] = unpack(answers["counts"], np.float64)[0]
+    shingles, counts = np.repeat(shingles, block.holders), np.repeat(counts, block.holders)
+
+    weights = block.repeats * inverse_frequency(counts, text_count)
+    totals = np.bincount(block.texts, weights)
+    in_common = np.bincount(block.texts, weights * (counts > 1))
+    listed = np.flatnonzero((counts > 1) & (in_common >= min_shared * totals)[block.texts])
+    listed = listed[np.argsort(block.texts[listed], kind="stable")]
+    cuts = run_offsets(block.texts[listed])
+    kept = block.texts[listed[cuts[:-1]]]
+    return pa.table(
+        {
+            "digest": pack(block.digests[kept], np.arange(len(cuts))),
+            "shingles": pack(shingles[listed], cuts),
+            "weights": pack(weights[listed], cuts),
+            "total": totals[kept],
+        }
+    )
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,31 +175,6 @@ def _answers(questions: pa.Table) -> pa.Table:
     return answers.filter(pc.or_(pc.is_valid(answers["postings"]), pa.array(np.diff(cuts) > 0)))
 
 
-def _vectors(answers: pa.Table, text_count: int, min_shared: float) -> pa.Table:
-    block = _Postings.from_bytes(answers["postings"].drop_null()[0].as_py())
-    places = unpack(answers["places"], np.uint32)[0]
-    shingles, counts = np.zeros(len(block.holders), np.uint64), np.ones(len(block.holders))
-    shingles[places] = unpack(answers["shingles"], np.uint64)[0]
-    counts[places] = unpack(answers["counts"], np.float64)[0]
-    shingles, counts = np.repeat(shingles, block.holders), np.repeat(counts, block.holders)
-
-    weights = block.repeats * inverse_frequency(counts, text_count)
-    totals = np.bincount(block.texts, weights)
-    in_common = np.bincount(block.texts, weights * (counts > 1))
-    listed = np.flatnonzero((counts > 1) & (in_common >= min_shared * totals)[block.texts])
-    listed = listed[np.argsort(block.texts[listed], kind="stable")]
-    cuts = run_offsets(block.texts[listed])
-    kept = block.texts[listed[cuts[:-1]]]
-    return pa.table(
-        {
-            "digest": pack(block.digests[kept], np.arange(len(cuts))),
-            "shingles": pack(shingles[listed], cuts),
-            "weights": pack(weights[listed], cuts),
-            "total": totals[kept],
-        }
-    )
-
-
 def inverse_frequency(holders: np.ndarray, text_count: int) -> np.ndarray:
     """1 + log((texts + 1) / (holders + 1)), to the base texts + 1, so between 1 and 2.
 
