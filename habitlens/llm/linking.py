@@ -20,6 +20,7 @@ from habitlens.plans.staging import lookup_table, materialize
 
 # What a text's row and bands take up, counted in shingles.
 _ROW_OVERHEAD = 32
+_MEMBERS_PER_PROBE = 32
 _SLACK_MARGIN = 1e-6
 
 
@@ -80,14 +81,17 @@ def _verify(
 ) -> DataFrame:
     """Edges between components, from comparing each circle's probes with all its members.
 
-    Probes are dealt to the rows of a grid and members to its columns; a tile is one crossing.
+    Probes are dealt to the rows of a grid and members to its columns; a tile is one crossing. Each
+    column needs its own copy of the probes, so the fewer those are, the narrower it can be.
     """
+    probes = F.sum(F.when(F.col("probe"), F.col("size")))
+    width = F.least(probes * _MEMBERS_PER_PROBE, F.lit(tile_shingles))
     probe, rows, columns = F.col("probe"), F.col("rows"), F.col("columns")
     grids = lookup_table(
         members.groupBy("circle")
         .agg(
-            F.ceil(F.sum(F.when(probe, F.col("size"))) / tile_shingles).alias("rows"),
-            F.ceil(F.sum("size") / tile_shingles).alias("columns"),
+            F.ceil(probes / tile_shingles).alias("rows"),
+            F.ceil(F.sum("size") / width).alias("columns"),
             (F.min("component") != F.max("component")).alias("open"),
         )
         .where(F.col("open") & (rows > 0))
