@@ -1,8 +1,9 @@
 """Counting the tokens that a byte-pair tokenizer with word ends makes of each text.
 
 All pre-tokens of a block lie in one ragged array. In each step every one of them merges its own
-lowest-ranked pair, so a block needs as many array passes as its longest pre-token needs merges.
-Nothing is shuffled, and no token ids are ever stored.
+lowest-ranked pair, so a block needs as many array passes as its longest sequence needs merges.
+Pre-tokens are first cut between bytes that no merge joins, which changes no count and keeps the
+sequences short in scripts without spaces. Nothing is shuffled, and no token ids are ever stored.
 """
 
 import json
@@ -56,6 +57,10 @@ class MergeTable:
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         left, right, self.merged = np.array(ids, np.int32).reshape(-1, 3).T.copy()
         self.pairs = pd.Index(left * self.width + right)
+        byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
+        self.joinable = np.zeros((256, 256), bool)
+        for a, b in merges:
+            self.joinable[byte_of[a[-1]], byte_of[b[0]]] = True
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """How many symbols each non-empty pre-token has left when no pair can be merged."""
@@ -63,11 +68,17 @@ class MergeTable:
         last = np.cumsum(lengths) - 1
         symbols = self.inner[spelled]
         symbols[last] = self.final[spelled[last]]
-        is_last = np.zeros(len(symbols), bool)
+        is_last = ~self.joinable[spelled, np.roll(spelled, -1)]
         is_last[last] = True
+        owners = np.searchsorted(last, np.flatnonzero(is_last))
+        return np.bincount(owners, self._survivors(symbols, is_last), len(lengths))
+
+    def _survivors(self, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """Merge all sequences in step; one that is finished leaves the arrays."""
         ranks = np.full(len(symbols), _NO_MERGE, np.int32)
         changed = ~is_last
-        counts, active = lengths.copy(), np.arange(len(lengths))
+        counts = np.diff(np.flatnonzero(is_last), prepend=-1)
+        active = np.arange(len(counts))
         while len(active):
             stale = np.flatnonzero(changed & ~is_last)
             ranks[stale] = self._ranks(symbols[stale], symbols[stale + 1])

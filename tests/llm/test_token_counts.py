@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,6 +44,12 @@ def test_runs_of_equal_pairs_merge_from_the_left():
     assert COUNTER.count(pa.array(texts)).tolist() == by_library(texts)
 
 
+@pytest.mark.parametrize("letters", [range(0x61, 0x7B), range(0xE01, 0xE2F), range(0x4E00, 0x6000)])
+def test_long_texts_without_spaces_count_as_in_the_library(letters):
+    text = "".join(map(chr, random.Random(1).choices(letters, k=50_000)))
+    assert COUNTER.count(pa.array([text])).tolist() == by_library([text])
+
+
 def test_documents_count_as_in_the_library(spark, medium_dir):
     docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pydict()
     expected = [
