@@ -2,6 +2,9 @@
 
 A lattice has a node between any two bytes and an edge wherever a piece fits. The lattices of many
 strings share flat arrays, and the recursions advance through all of them one byte at a time.
+
+Every segmentation passes through a *junction*, a node that no edge spans. The stretches between
+junctions are therefore independent and advance side by side, even within one very long string.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from habitlens.llm.ragged import offsets_of, ranges, run_offsets, unpack
+from habitlens.llm.ragged import offsets_of, owners_of, ranges, run_offsets, unpack
 
 # Flattens the head of Zipf's law, by which ranks are turned into probabilities.
 _RANK_SHIFT = 10
@@ -76,21 +79,29 @@ class Lattice:
     def __init__(self, strings: pa.Array, trie: PieceTrie):
         spelled, lengths = unpack(strings, np.uint8)
         offsets = offsets_of(lengths + 1)
-        self.first, self.last, self.node_count = offsets[:-1], offsets[1:] - 1, offsets[-1]
-        symbols = np.full(self.node_count, _PAST_THE_END, np.int16)
-        symbols[ranges(self.first, lengths)] = spelled
+        self.node_count = nodes = offsets[-1]
+        symbols = np.full(nodes, _PAST_THE_END, np.int16)
+        symbols[ranges(offsets[:-1], lengths)] = spelled
         starts, ends, pieces = trie.matches(symbols)
 
-        # Edges are ordered by how far into its string their end lies, then by that end.
-        depth = np.arange(self.node_count) - np.repeat(self.first, lengths + 1)
-        order = np.argsort(depth[ends] * self.node_count + ends)
+        opened, closed = (np.bincount(places, minlength=nodes) for places in (starts + 1, ends))
+        is_junction = np.cumsum(opened - closed) == 0
+        self.junctions = np.flatnonzero(is_junction)
+        self.owners = owners_of(lengths + 1)[self.junctions]
+        depth = ends - np.maximum.accumulate(np.arange(nodes) * is_junction)[starts]
+        # Every stretch sets out from node 0, where no edge arrives.
+        starts = np.where(is_junction[starts], 0, starts)
+
+        # Edges are ordered by how far into its stretch their end lies, then by that end.
+        order = np.argsort(depth * nodes + ends)
         self.starts, self.ends, self.pieces = starts[order], ends[order], pieces[order]
         self.arrivals = run_offsets(self.ends)
-        self.levels = run_offsets(depth[self.ends[self.arrivals[:-1]]])
+        self.levels = run_offsets(depth[order[self.arrivals[:-1]]])
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The natural logarithm of each string's probability, summed over its segmentations."""
-        return self._forward(log_probabilities[self.pieces])[self.last]
+        reach = self._forward(log_probabilities[self.pieces])
+        return np.bincount(self.owners, reach[self.junctions])
 
     def expected_counts(self, log_probabilities: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         """How often each piece is used on average, if each string occurs ``repeats`` times."""
@@ -98,14 +109,14 @@ class Lattice:
         reach = self._forward(weights)
         traffic = np.exp(reach[self.starts] + weights - reach[self.ends])
         passing = np.zeros(self.node_count)
-        passing[self.last] = repeats
+        passing[self.junctions] = repeats[self.owners]
         for high, low in pairwise(self.arrivals[self.levels[::-1]]):
             traffic[low:high] *= passing[self.ends[low:high]]
             passing[self.starts[low:high]] += traffic[low:high]
         return np.bincount(self.pieces, traffic, len(log_probabilities))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        """For every node, the log probability of the bytes before it."""
+        """For every node, the log probability of the bytes since the junction before it."""
         reach = np.zeros(self.node_count)
         for first, last in pairwise(self.levels):
             arrivals = self.arrivals[first:last]

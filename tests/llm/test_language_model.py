@@ -44,6 +44,15 @@ def test_recursions_equal_the_sums_over_all_segmentations():
     assert lattice.expected_counts(LOG_PROBABILITIES, repeats) == pytest.approx(uses)
 
 
+def test_a_long_string_advances_in_the_steps_of_its_longest_stretch():
+    short, long = (Lattice(pa.array(["abéz" * n]), PieceTrie(PIECES)) for n in (1, 50_000))
+    assert len(long.levels) == len(short.levels)
+    expected = 50_000 * math.log(probability("abéz"))
+    assert long.log_likelihoods(LOG_PROBABILITIES) == pytest.approx([expected])
+    uses = short.expected_counts(LOG_PROBABILITIES, np.array([50_000]))
+    assert long.expected_counts(LOG_PROBABILITIES, np.array([1])) == pytest.approx(uses)
+
+
 def test_scores_worked_by_hand(spark):
     model = fit_language_model(documents(spark, [(1, "ab AB b"), (2, None)]), SCORES, adaptations=0)
     assert (model.documents, model.tokens, model.distinct_tokens) == (2, 5, 3)
