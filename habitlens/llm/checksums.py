@@ -15,7 +15,7 @@ def passes_luhn(number: str) -> bool:
 
 def passes_mod_97(account: str) -> bool:
     """Whether an international bank account number has a possible length and right check digits."""
-    compact = account.replace(" ", "")
+    compact = account.replace(" ", "").replace("-", "")
     as_number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
     return 15 <= len(compact) <= 34 and int(as_number) % 97 == 1
 

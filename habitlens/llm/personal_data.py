@@ -40,6 +40,33 @@ class Recognizer:
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
+# The length of an international bank account number by country (ISO 13616). It tells where a number
+# that is written in groups ends, whatever follows it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -79,9 +106,9 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         regex.compile(
-            r"\b[A-Z]{2}[0-9]{2}"
+            rf"\b(?=[A-Z][A-Z][0-9])(?:{_IBAN_OF_KNOWN_LENGTH}|[A-Z][A-Z][0-9][0-9]"
             r"(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
-            r"(?: [0-9]{1,3})?)\b"
+            r"(?: [0-9]{1,3})?))\b"
         ),
         checksums.passes_mod_97,
         0.8,

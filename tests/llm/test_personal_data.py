@@ -22,6 +22,7 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a@._-+ (\n0é😀", "a@b.c", "1.2", "256", "007", "+1 555", "4111111111111111", "55501"]
+MALTESE_ACCOUNT = "MT84 MALT 0110 0001 2345 MTLC AST0 01S"
 
 
 def base_spans_by_brute_force(text: str) -> list[tuple[str, int, int]]:
@@ -54,6 +55,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     [
         ("pay GB82 WEST 1234 5698 7654 32 SOON", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("pay DE89370400440532013000.", [("iban", "DE89370400440532013000")]),
+        ("BE68 5390 0754 7034 2024", [("iban", "BE68 5390 0754 7034")]),
+        ("BE68-5390-0754-7034 15 EUR", [("iban", "BE68-5390-0754-7034")]),
+        (f"to {MALTESE_ACCOUNT} NOW", [("iban", MALTESE_ACCOUNT)]),
         ("pay GB83 WEST 1234 5698 7654 32", []),
         ("Visa 4111 1111 1111 1111 12 2030", [("loose_card", "4111 1111 1111 1111")]),
         ("card 4111 1111 1111 1111", [("card", "4111 1111 1111 1111")]),
