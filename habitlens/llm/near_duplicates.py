@@ -93,18 +93,22 @@ def _classes(
     size = F.zeroifnull(F.octet_length("text")).alias("bytes")
     with _freeing_shuffles(docs.sparkSession):
         rows = materialize(narrow.select("id", text_digest("text").alias("digest"), size))
-        copies = materialize(
-            rows.groupBy("digest").agg(
-                F.min("id").alias("class_id"),
-                F.count("*").alias("class_size"),
-                F.max("bytes").alias("bytes"),
-            )
-        )
+        copies = materialize(_exact_classes(rows))
         vectors = _signed_vectors(narrow, copies, similarity)
         linked = link_similar(vectors, similarity.threshold - _ROUNDING, similarity.tile_shingles)
         return rows, _merge_classes(copies, vectors.select("node", "digest").join(linked, "node"))
 
 
+def _exact_classes(rows: DataFrame) -> DataFrame:
+    """One row per digest. It is ``tied`` if the key does not tell all rows of that text apart."""
+    keyed = rows.groupBy("digest", "bytes", "id").count()
+    return keyed.groupBy("digest", "bytes").agg(
+        F.min("id").alias("class_id"),
+        F.sum("count").alias("class_size"),
+        (F.max("count") > 1).alias("tied"),
+    )
+
+
 def _signed_vectors(narrow: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     text_count, total_bytes = copies.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     repeated = copies.where(F.col("class_size") > 1).withColumn("leads", F.lit(True))
@@ -148,7 +152,7 @@ def _merge_classes(copies: DataFrame, components: DataFrame) -> DataFrame:
     texts = materialize(
         copies.join(components, "digest", "left")
         .where(linked | (F.col("class_size") > 1))
-        .select(group, "digest", "class_id", "class_size")
+        .select(group, "digest", "class_id", "class_size", "tied")
     )
     first = F.min(F.struct(F.isnull("class_id").alias("unnamed"), "class_id", "digest"))
     groups = texts.groupBy("group").agg(first.alias("first"), F.sum("class_size").alias("rows"))
@@ -157,18 +161,26 @@ def _merge_classes(copies: DataFrame, components: DataFrame) -> DataFrame:
         F.col("first.class_id").alias("class_id"),
         F.col("rows").alias("class_size"),
         (F.col("first.digest") == F.col("digest")).alias("leads"),
+        "tied",
     )
     return lookup_table(classes, SIDE_TABLE_BYTES)
 
 
 def _one_row_each(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
-    """The rows outside the listed classes, and the leading row of each class."""
-    digest = spare_name(docs, "digest")
-    rows = docs.withColumn(digest, text_digest(text))
-    same_text = rows[digest] == classes["digest"]
-    is_leader = same_text & classes["leads"] & rows[key].eqNullSafe(classes["class_id"])
-    leaders = rows.join(classes, is_leader, "left_semi").dropDuplicates([digest])
-    return rows.join(classes, same_text, "left_anti").union(leaders).drop(digest)
+    """The rows outside the listed classes, and the leading row of each class.
+
+    One join decides both. Only leaders whose key and text are repeated have to meet each other.
+    """
+    digest, name = spare_name(docs, "digest"), spare_name(docs, "group")
+    facts = F.struct("leads", "class_id", "tied").alias(name)
+    listed = classes.select(F.col("digest").alias(digest), facts)
+    rows = docs.withColumn(digest, text_digest(text)).join(listed, digest, "left")
+    own = F.col(name)
+    leads = own["leads"] & F.col(key).eqNullSafe(own["class_id"])
+    kept = rows.where(own.isNull() | (leads & ~own["tied"]))
+    if not classes.where(F.col("leads") & F.col("tied")).isEmpty():
+        kept = kept.union(rows.where(leads & own["tied"]).dropDuplicates([digest]))
+    return kept.drop(digest, name)
 
 
 @contextmanager

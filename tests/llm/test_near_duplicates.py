@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from habitlens.errors import InvalidInput
-from habitlens.llm import queries, sql
+from habitlens.llm import near_duplicates, queries, sql
 from habitlens.llm.components import connected_components
 from habitlens.llm.minhash import weighted_signature
 from habitlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.comparing import assert_matches_sql, rows_of
+from habitlens.plans.staging import materialize
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
@@ -95,6 +96,15 @@ def test_exactly_one_row_of_each_class_stays(spark):
     corpora.assert_clutter_survives(kept)
 
 
+def test_texts_meet_classes_too_large_to_broadcast_in_one_join(spark, configure, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SIDE_TABLE_BYTES", 1)
+    texts = [prose(1), prose(1), edited(prose(1), 1, 1), prose(2)]
+    kept = drop_near_duplicates(materialize(documents(spark, enumerate(texts))))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(kept).count("Join") == 1 and "Broadcast" not in plan_of(kept)
+    assert rows_of(kept, "doc_id") == [(0,), (3,)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     assert drop_near_duplicates(documents(spark, rows)).count() == len(rows)
