@@ -5,7 +5,8 @@ seeds, the shortest matches that count. Where the seeds could cover enough of an
 tiled greedily, and the share of the item's tokens under tiles is its coverage.
 
 The benchmark is the query set. It is indexed in blocks of bounded size, and the documents stream
-past each block, so they are not shuffled and a frequent seed is no hot key.
+past each block, so a frequent seed is no hot key. The first block is searched in the very scan that
+returns the documents: a benchmark of one block shuffles nothing, however many of them hold an item.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.errors import InvalidInput
@@ -59,26 +60,17 @@ def find_overlaps(
     """One row per document row and item it holds: key, ``item_id``, ``coverage`` and ``tiles``.
 
     ``benchmark`` has ``item_id`` and ``text``; its repeated rows count once. Places in tiles count
-    tokens from 0, and ``digest`` stands for the document's text. Null and empty texts, and any
-    others with fewer than ``min_match`` tokens, match nothing on either side. Null and repeated ids
-    are carried as they are, other columns are ignored, and an empty table gives no rows.
+    tokens from 0. Null and empty texts, and any others with fewer than ``min_match`` tokens, match
+    nothing on either side; long ones are searched whole. Null and repeated ids are carried as they
+    are, other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    found = []
-    for items in _item_blocks(benchmark, tiling.block_bytes):
-        index = _SeedIndex(items, tiling)
-        overlaps = rows.select("*", F.inline(map_texts(index.search, index.result_type, "text")))
-        columns = "item_id", "coverage", "tiles", text_digest("text").alias("digest")
-        found.append(materialize(overlaps.select(F.col("id").alias(key), *columns)))
+    searches = _searches(benchmark, tiling, text)
+    found = [materialize(docs.select(key, F.inline(overlaps))) for overlaps in searches]
     return reduce(DataFrame.union, found)
 
 
 def flag_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    tiling: Tiling = Tiling(),
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), text: str = "text"
 ) -> DataFrame:
     """Add ``contaminated``, the ``n_items`` held, and the best one's ``item_id`` and ``coverage``.
 
@@ -86,46 +78,67 @@ def flag_contamination(
     coverage 0 and no item. Existing columns of these names are replaced; for the rest see
     ``find_overlaps``.
     """
-    digest, name = spare_name(docs, "digest"), spare_name(docs, "held")
-    best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage"))
-    by_text = (
-        find_overlaps(docs, benchmark, tiling, key, text)
-        .select(F.col("digest").alias(digest), "item_id", "coverage")
-        .distinct()
-        .groupBy(digest)
-        .agg(best.withField("n_items", F.count("*")).alias(name))
-    )
+    judged, name = _with_summary(docs, benchmark, tiling, text)
     held = F.col(name)
     verdict = {
-        "contaminated": held.isNotNull(),
-        "n_items": F.zeroifnull(held["n_items"]),
-        "item_id": held["item_id"],
-        "coverage": F.zeroifnull(held["coverage"]),
+        "contaminated": held["n_items"] > 0,
+        "n_items": held["n_items"],
+        "item_id": held["best"]["item_id"],
+        "coverage": F.zeroifnull(held["best"]["coverage"]),
     }
-    return (
-        docs.withColumn(digest, text_digest(text))
-        .join(lookup_table(by_text, SIDE_TABLE_BYTES), digest, "left")
-        .withColumns(verdict)
-        .drop(digest, name)
-    )
+    return judged.withColumns(verdict).drop(name)
 
 
 def decontaminate(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    tiling: Tiling = Tiling(),
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, in whose own text ``find_overlaps`` finds no item."""
-    digest = spare_name(docs, "digest")
-    overlaps = find_overlaps(docs, benchmark, tiling, key, text)
-    leaked = overlaps.select(F.col("digest").alias(digest)).distinct()
-    return (
-        docs.withColumn(digest, text_digest(text))
-        .join(lookup_table(leaked, SIDE_TABLE_BYTES), digest, "left_anti")
-        .drop(digest)
-    )
+    judged, name = _with_summary(docs, benchmark, tiling, text)
+    return judged.where(F.col(name)["n_items"] == 0).drop(name)
+
+
+def _with_summary(
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling, text: str
+) -> tuple[DataFrame, str]:
+    """The rows with a new column that sums up what each holds, and that column's name.
+
+    Blocks after the first are searched beforehand, so that no task holds two. What they find is
+    joined back by the text's digest.
+    """
+    digest, name = spare_name(docs, "digest"), spare_name(docs, "held")
+    held, keyed = F.col(name), docs.withColumn(digest, text_digest(text))
+    summaries = map(_summarise, _searches(benchmark, tiling, text))
+    first = next(summaries)
+    later = [
+        materialize(keyed.select(digest, found.alias(name)).where(held["n_items"] > 0).distinct())
+        for found in summaries
+    ]
+    if not later:
+        return docs.withColumn(name, first), name
+    total = _summary(F.sum(held["n_items"]), F.min(held["best"]))
+    by_text = reduce(DataFrame.union, later).groupBy(digest).agg(total.alias(name))
+    n_items = first["n_items"] + F.zeroifnull(held["n_items"])
+    joined = keyed.join(lookup_table(by_text, SIDE_TABLE_BYTES), digest, "left").drop(digest)
+    return joined.withColumn(name, _summary(n_items, F.least(first["best"], held["best"]))), name
+
+
+def _summarise(overlaps: Column) -> Column:
+    def ranked(overlap: Column) -> Column:
+        fields = (overlap[field].alias(field) for field in ("item_id", "coverage"))
+        return F.struct((-overlap["coverage"]).alias("order"), *fields)
+
+    return _summary(F.size(overlaps).cast("long"), F.array_min(F.transform(overlaps, ranked)))
+
+
+def _summary(n_items: Column, best: Column) -> Column:
+    return F.struct(n_items.alias("n_items"), best.alias("best"))
+
+
+def _searches(benchmark: DataFrame, tiling: Tiling, text: str) -> Iterator[Column]:
+    """For each block of the benchmark in turn, a column of the overlaps with its items."""
+    for items in _item_blocks(benchmark, tiling.block_bytes):
+        index = _SeedIndex(items, tiling)
+        yield map_texts(index.search, index.result_type, text)
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

@@ -10,7 +10,7 @@ from habitlens.llm import queries
 from habitlens.llm.decontamination import Tiling, decontaminate, find_overlaps, flag_contamination
 from habitlens.llm.ragged import scramble
 from habitlens.llm.tiling import greedy_tiles
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, benchmark, documents, prose
 
@@ -72,16 +72,23 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, medium_dir)
     assert any(quotes for _, quotes in expected)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("operator", [decontaminate, flag_contamination])
+def test_one_block_of_items_is_searched_in_the_scan(spark, operator):
+    plan = plan_of(operator(documents(spark, ODD_ROWS), benchmark(spark, [(1, prose(1))])))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(block_bytes=200)], ids=str)
+def test_odd_rows(spark, tiling):
     docs = corpora.cluttered(documents(spark, ODD_ROWS), "coverage", "item_id", "contaminated")
     rows = [(9, prose(2)), (9, prose(2)), (8, prose(2)), (None, prose(3)), (5, None), (6, "one")]
-    flagged = flag_contamination(docs, benchmark(spark, rows))
+    flagged = flag_contamination(docs, benchmark(spark, rows), tiling)
     verdicts = rows_of(flagged, "contaminated", "doc_id", "n_items", "item_id", "coverage")
     assert verdicts[-2:] == [(True, None, 1, None, 1), (True, 1, 2, 8, 1)]
     assert [(row[0], *row[2:]) for row in verdicts[:-2]] == [(False, 0, None, 0)] * 10
     corpora.assert_clutter_survives(flagged)
 
-    kept = decontaminate(docs, benchmark(spark, rows))
+    kept = decontaminate(docs, benchmark(spark, rows), tiling)
     assert rows_of(kept) == [row for row in rows_of(docs) if row[1] not in (prose(2), prose(3))]
 
 
