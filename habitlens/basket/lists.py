@@ -17,11 +17,22 @@ def rank_candidates(
     several places. A user has at most ``k * k`` candidates, however much they have bought, so they
     are ranked inside one row: the seeds are joined once and grouped once.
     """
-    reach = materialize(
+    return rank_within_reach(seeds, neighbor_lists(neighbors), k, distinct)
+
+
+def neighbor_lists(neighbors: DataFrame) -> DataFrame:
+    """A stored row per product, with the ids and distances of its few neighbours as arrays."""
+    return materialize(
         neighbors.groupBy("product_id")
         .agg(F.collect_list(F.struct("neighbor_id", "distance")).alias("near"))
         .select("product_id", "near.neighbor_id", "near.distance")
     )
+
+
+def rank_within_reach(
+    seeds: DataFrame, reach: DataFrame, k: int, distinct: bool = True
+) -> DataFrame:
+    """``rank_candidates`` on ready ``neighbor_lists``, for callers that rank again and again."""
     return (
         seeds.join(reach, "product_id")
         .groupBy("user_id")

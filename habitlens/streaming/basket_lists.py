@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from habitlens.basket import LIST_LENGTH
 from habitlens.basket.history import purchase_weights, top_products
-from habitlens.basket.lists import as_lists, rank_candidates
+from habitlens.basket.lists import as_lists, neighbor_lists, rank_within_reach
 from habitlens.basket.model import Mode, Recommender
 from habitlens.operators import merge
 from habitlens.operators.ranking import top_k_within
@@ -36,7 +36,7 @@ class BasketLists(StoreUpdates):
         super().__init__(spark, folder, initial_dir)
         model = Recommender(spark, model_dir)
         model.require_mode(Mode.ALL_ORDERS, "serving lists")
-        self._k, self._neighbors = k, model.neighbors(k)
+        self._k, self._reach = k, neighbor_lists(model.neighbors(k))
         self._history, self._products = read_tables(spark, initial_dir, "purchases", "products")
         self._first_lists = StoredTable(spark, child(folder, "first_lists"))
         if self._first_lists.version() is None:
@@ -63,7 +63,7 @@ class BasketLists(StoreUpdates):
             for lines in (self._history, self.changes(PURCHASES.name).read())
         )
         weights = purchase_weights(merge.upsert(history, changes, PURCHASES.key), self._products)
-        ranked = rank_candidates(top_products(weights, self._k), self._neighbors, self._k)
+        ranked = rank_within_reach(top_products(weights, self._k), self._reach, self._k)
         # A user who is left without any candidate is stored too, to withdraw the earlier list.
         lists = users.join(as_lists(ranked), "user_id", "left")
         self._new_lists.add(lists.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
