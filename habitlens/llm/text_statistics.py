@@ -10,6 +10,9 @@ from habitlens.llm.columns import WORD, whole_text
 
 REPEAT_WINDOW = 8
 
+# Equal windows agree on their first word and those this far behind it; unequal ones seldom do.
+_TELLING_STEPS = (2, 5, 7)
+
 # Each feature is a count of ``text_statistics`` over another one.
 RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
@@ -34,9 +37,8 @@ def text_statistics(text: Column | str) -> Column:
     """
 
     def of_text(whole: Column) -> Column:
-        words = F.regexp_extract_all(whole, F.lit(WORD), 0)
         lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-        return let(words, lambda w: let(lines, lambda filled: _counts(w, filled)))
+        return let(_words(whole), lambda w: let(lines, lambda filled: _counts(w, filled)))
 
     return let(whole_text(text), of_text)
 
@@ -49,38 +51,52 @@ def features(statistics: Column) -> dict[str, Column]:
     }
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``; splitting at one plain character needs no regular expression."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _counts(words: Column, lines: Column) -> Column:
-    def with_views(packed: Column, hashes: Column) -> Column:
+    """One scan sets the lower-case letters aside; the few other characters are then classified."""
+
+    def with_views(packed: Column, others: Column) -> Column:
         def characters(of_class: str) -> Column:
-            return F.length(F.array_join(F.regexp_extract_all(packed, F.lit(of_class), 0), ""))
+            return F.length(_only(others, of_class))
 
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(packed),
-            "n_symbols": characters(r"[#*$%&|<>]+"),
-            "n_capitals": characters(r"\p{Lu}+"),
-            "n_non_letters": characters(r"\P{L}+"),
+            "n_symbols": characters(r"[#*$%&|<>]"),
+            "n_capitals": characters(r"\p{Lu}"),
+            "n_non_letters": characters(r"\P{L}"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_echo_words": F.size(F.filter(hashes, lambda h, i: h == F.get(hashes, i - 1))),
-            "n_repeat_words": _repeat_words(words, hashes),
+            "n_echo_words": F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
+            "n_repeat_words": _repeat_words(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(F.array_join(words, ""), lambda p: let(hashes, lambda h: with_views(p, h)))
+    def with_packed(packed: Column) -> Column:
+        return let(_only(packed, r"\P{Ll}"), lambda others: with_views(packed, others))
 
+    return let(F.array_join(words, ""), with_packed)
 
-def _repeat_words(words: Column, hashes: Column) -> Column:
+
+def _only(text: Column, of_class: str) -> Column:
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"{of_class}+"), 0), "")
+
+
+def _repeat_words(words: Column) -> Column:
     """Hashes narrow the windows down to a few suspects, whose words are then compared.
 
-    A window's key is 32 bits of hash followed by its start, so that sorting plain numbers brings
-    equal windows together.
+    Most texts are settled by their hashes being distinct. In the others, a window's key is 32 bits
+    of hash followed by its start, so that sorting plain numbers brings equal windows together.
     """
 
-    def key(_: Column, start: Column) -> Column:
-        window = F.hash(F.slice(hashes, start + 1, REPEAT_WINDOW)).cast("long")
-        return F.shiftleft(window, 32) + start
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.hash(word, *(F.get(words, start + step) for step in _TELLING_STEPS))
 
     def spelled(suspect: Column) -> Column:
         start = suspect.bitwiseAND(2**31 - 1).cast("int")
@@ -91,10 +107,16 @@ def _repeat_words(words: Column, hashes: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    first_words = F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0)))
-    suspects = _with_twin(F.transform(first_words, key), lambda k: F.shiftright(k, 32))
-    repeated = _with_twin(F.transform(suspects, spelled), lambda suspect: suspect["window"])
-    return let(F.sort_array(F.transform(repeated, lambda window: window["start"])), covered)
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda h, start: F.shiftleft(h.cast("long"), 32) + start)
+        suspects = _with_twin(keys, lambda key: F.shiftright(key, 32))
+        repeated = _with_twin(F.transform(suspects, spelled), lambda suspect: suspect["window"])
+        starts = F.sort_array(F.transform(repeated, lambda window: window["start"]))
+        all_distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_distinct, 0).otherwise(let(starts, covered))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
+    return let(F.transform(first_words, window_hash), count)
 
 
 def _with_twin(values: Column, leading_part: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,8 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,27 @@ def test_counts_equal_brute_force_on_random_and_odd_rows(spark):
     corpora.assert_clutter_survives(judged)
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    window = list("abcdefgh")
+    variants = [[*window[:place], "x", *window[place + 1 :]] for place in range(8)]
+    texts = [" ".join([*window, "between", *second]) for second in [*variants, window]]
+    judged = apply_quality_rules(documents(spark, list(enumerate(texts))), NO_RULES)
+    assert rows_of(judged, "doc_id", "n_repeat_words") == list(enumerate([0] * 8 + [16]))
+
+
+def test_characters_and_echoes_are_counted_in_any_script_and_across_any_blank(spark):
+    draw = random.Random(2)
+    characters = "aaAяЯǅ語7#😀\u00a0\u0301    \t\n\v\f\r"
+    texts = ["".join(draw.choices(characters, k=draw.randrange(120))) for _ in range(200)]
+    for row in apply_quality_rules(documents(spark, list(enumerate(texts))), NO_RULES).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", row.text)
+        kinds = [category(character) for character in "".join(words)]
+        assert tuple(row[name] for name in COUNTS) == counts_by_brute_force(row.text)
+        assert row.n_capitals == kinds.count("Lu")
+        assert row.n_non_letters == sum(not kind.startswith("L") for kind in kinds)
+        assert row.n_echo_words == sum(word == before for before, word in pairwise(words))
+
+
 def test_verdicts_on_the_documents(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(verdicts))
