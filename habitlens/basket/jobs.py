@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from habitlens.basket import LIST_LENGTH, evaluation
 from habitlens.basket.embeddings import COLD_CLUSTER, MAX_CLUSTERS, NUMERIC, embeddings_with_cold
 from habitlens.basket.features import GAP
-from habitlens.basket.history import catalogued_lines, hold_out_last_orders, with_recency
+from habitlens.basket.history import known_lines, prepared_lines, with_recency
 from habitlens.basket.lists import as_lists
 from habitlens.basket.model import Mode, Recommender, Training
 from habitlens.errors import InvalidInput
@@ -75,14 +75,16 @@ class Workspace:
             lambda: require_input(purchases, "purchases", schemas.PURCHASES.names),
             lambda: require_input(products, "products", schemas.PRODUCTS.names),
         )
-        self.lines.replace(hold_out_last_orders(catalogued_lines(purchases, products)))
+        self.lines.replace(prepared_lines(purchases, products))
         return self.lines.read()
 
     def export_prepared(self) -> None:
-        """Write the prepared lines as the CSV exports ``main``, ``train`` and ``test``."""
+        """Write the prepared lines as the gzipped CSV exports ``main``, ``train`` and ``test``."""
         lines = self.lines.read()
         parts = {"main": lines, "train": train_rows(lines), "test": holdout_rows(lines)}
-        map_jobs(self.spark, lambda name: write_csv(parts[name], self._export(name)), parts)
+        map_jobs(
+            self.spark, lambda name: write_csv(parts[name], self._export(name), gzip=True), parts
+        )
 
     def read_exported(self) -> DataFrame:
         """The rows of the ``train`` and ``test`` exports."""
@@ -160,7 +162,8 @@ def backtest(
     """
     if folds < 1:
         raise InvalidInput(f"a backtest needs at least one fold, not {folds}")
-    lines = materialize(with_recency(catalogued_lines(purchases, products), folds))
+    known = known_lines(purchases.select(*schemas.PURCHASES.names), products)
+    lines = materialize(with_recency(known, folds).drop("order_id", "order_number"))
 
     def score(fold: int) -> DataFrame:
         model, test = workspace.model(f"backtest_{fold}"), lines.where(F.col("recency") == fold)

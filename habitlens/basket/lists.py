@@ -1,10 +1,11 @@
 """From a user's favourite products and their neighbours to a ranked list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.arrays import let
 from habitlens.functions.numbers import TOLERANCE, tie_key
+from habitlens.operators.key_filter import with_known_keys
 from habitlens.plans.staging import materialize
 
 
@@ -21,10 +22,10 @@ def rank_candidates(
 
 
 def neighbor_lists(neighbors: DataFrame) -> DataFrame:
-    """A stored row per product, with the ids and distances of its few neighbours as arrays."""
+    """A stored row per product, with its neighbours' ids and distances, nearest first."""
     return materialize(
         neighbors.groupBy("product_id")
-        .agg(F.collect_list(F.struct("neighbor_id", "distance")).alias("near"))
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("near"))
         .select("product_id", "near.neighbor_id", "near.distance")
     )
 
@@ -34,7 +35,7 @@ def rank_within_reach(
 ) -> DataFrame:
     """``rank_candidates`` on ready ``neighbor_lists``, for callers that rank again and again."""
     return (
-        seeds.join(reach, "product_id")
+        _with_contenders(seeds, reach, k)
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("weight", "neighbor_id", "distance")).alias("seeds"))
         .select("user_id", F.posexplode(_best_candidates(F.col("seeds"), k, distinct)))
@@ -58,23 +59,38 @@ def products_by_rank() -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
 
 
-def _best_candidates(seeds: Column, k: int, distinct: bool) -> Column:
-    """The first ``k`` candidates of one user's seeds, as structs with ``product_id`` and ``score``.
+def _with_contenders(seeds: DataFrame, reach: DataFrame, k: int) -> DataFrame:
+    """The seeds with those of their neighbours that can make the user's list.
 
     Each seed is its own neighbour, so ``k`` of them already fill the list at ``1 / weight`` or
-    better. That rules out most candidates before they are sorted.
+    better. That rules out most candidates before they are shuffled.
     """
+    stored = materialize(seeds.select("user_id", "product_id", "weight"))
+    user, weight, cutoff = Window.partitionBy("user_id"), F.col("weight"), F.col("cutoff")
+    weakest = F.when(F.count("*").over(user) >= k, 1 / F.min(weight).over(user) + TOLERANCE)
+    near = F.filter("distance", lambda gap: cutoff.isNull() | (_score(gap, weight) <= cutoff))
+    return (
+        with_known_keys(stored, reach.select("product_id"))
+        .withColumn("cutoff", weakest)
+        .join(reach, "product_id")
+        .withColumn("distance", near)
+        .withColumn("neighbor_id", F.slice("neighbor_id", 1, F.size("distance")))
+    )
+
 
-    def in_order(cutoff: Column) -> Column:
-        def offers(seed: Column) -> Column:
-            def offer(product: Column, distance: Column) -> Column:
-                score = (distance + 1) / seed["weight"]
-                entry = F.struct(tie_key(score), product.alias("product_id"), score.alias("score"))
-                return F.when(cutoff.isNull() | (score <= cutoff), entry)
+def _score(distance: Column, weight: Column) -> Column:
+    return (distance + 1) / weight
+
+
+def _best_candidates(seeds: Column, k: int, distinct: bool) -> Column:
+    """The first ``k`` candidates of a user's seeds, as structs of ``product_id`` and ``score``."""
 
-            return F.array_compact(F.zip_with(seed["neighbor_id"], seed["distance"], offer))
+    def offers(seed: Column) -> Column:
+        def offer(product: Column, distance: Column) -> Column:
+            score = _score(distance, seed["weight"])
+            return F.struct(tie_key(score), product.alias("product_id"), score.alias("score"))
 
-        return F.sort_array(F.flatten(F.transform(seeds, offers)))
+        return F.zip_with(seed["neighbor_id"], seed["distance"], offer)
 
     def first_of_each(ordered: Column) -> Column:
         products = ordered["product_id"]
@@ -83,6 +99,5 @@ def _best_candidates(seeds: Column, k: int, distinct: bool) -> Column:
             lambda product: F.get(ordered, F.array_position(products, product).cast("int") - 1),
         )
 
-    weakest = 1 / F.array_min(seeds["weight"]) + TOLERANCE
-    candidates = let(F.when(F.size(seeds) >= k, weakest), in_order)
+    candidates = F.sort_array(F.flatten(F.transform(seeds, offers)))
     return let(candidates, first_of_each) if distinct else F.slice(candidates, 1, k)

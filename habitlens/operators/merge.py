@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.nulls import any_null
+from habitlens.operators.key_filter import without_keys
 from habitlens.operators.ranking import top_k_within
 from habitlens.plans.staging import materialize
 
@@ -50,14 +51,14 @@ def latest_versions(updates: DataFrame, key: Sequence[str]) -> DataFrame:
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored table after accepted updates, with the ``file_no`` that each row came from.
 
-    An updated key keeps only its latest row. Other stored rows all stay, repeats included. The
-    updates are staged so that Spark knows their size: small ones spare the table any shuffle.
+    An updated key keeps only its latest row. Other stored rows all stay, repeats included. Of the
+    stored rows, at most those that an update may replace are shuffled.
     """
     key = list(key)
     winners = materialize(latest_versions(updates, key))
     if "file_no" in stored.columns:
         winners = materialize(_not_overtaken(winners, stored, key))
-    untouched = stored.join(winners, key, "left_anti")
+    untouched = without_keys(stored, winners.select(*key))
     return winners.unionByName(untouched, allowMissingColumns=True)
 
 

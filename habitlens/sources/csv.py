@@ -13,6 +13,9 @@ _DIALECT = {"header": True, "escape": '"'}
 # Naming a null marker that no text equals makes Spark tell an empty field (null) from "" (text).
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
+# A gzip file is read by one task, so the parts are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO", "maxRecordsPerFile": 1_000_000}
+
 
 def csv_path(folder: str, name: str) -> str:
     """Where a folder keeps the export ``name``: one file, or a folder of part files."""
@@ -54,11 +57,11 @@ def read_csv(
     return rows.select(*schema.names).withColumns(in_utc)
 
 
-def write_csv(df: DataFrame, path: str, keep_empty_text: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, keep_empty_text: bool = True, gzip: bool = False) -> None:
     """Write a folder of part files in place of an earlier export.
 
     Null is an empty field. Empty text is ``""``, or also an empty field without
-    ``keep_empty_text``.
+    ``keep_empty_text``. With ``gzip`` the parts are ``.csv.gz``, which ``read_csv`` reads alike.
     """
     require_replaceable(df.sparkSession, path)
     df.write.options(
@@ -67,6 +70,7 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = True) -> None:
         emptyValue='""' if keep_empty_text else "",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         **_DIALECT,
+        **(_GZIP if gzip else {}),
     ).csv(path, mode="overwrite")
 
 

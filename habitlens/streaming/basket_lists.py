@@ -8,6 +8,7 @@ from habitlens.basket.history import purchase_weights, top_products
 from habitlens.basket.lists import as_lists, neighbor_lists, rank_within_reach
 from habitlens.basket.model import Mode, Recommender
 from habitlens.operators import merge
+from habitlens.operators.key_filter import likely_matches
 from habitlens.operators.ranking import top_k_within
 from habitlens.plans.staging import materialize
 from habitlens.sources.files import child
@@ -58,11 +59,13 @@ class BasketLists(StoreUpdates):
     def _take_in(self, updates: DataFrame, batch_id: int) -> None:
         self._apply(updates, batch_id, PURCHASES)
         users = materialize(PURCHASES.rows_in(updates).select("user_id").dropna().distinct())
-        history, changes = (
-            lines.join(users, "user_id", "left_semi")
-            for lines in (self._history, self.changes(PURCHASES.name).read())
-        )
-        weights = purchase_weights(merge.upsert(history, changes, PURCHASES.key), self._products)
+        details = set(PURCHASES.columns) - set(PURCHASES.key)
+        # The few other users that this lets through drop out again in the last join.
+        history = materialize(likely_matches(self._history.drop(*details), users))
+        changes = self.changes(PURCHASES.name).read().join(users, "user_id", "left_semi")
+        merged = merge.upsert(history, changes.drop(*details), PURCHASES.key)
+        lines = materialize(merged.select("user_id", "product_id"))
+        weights = purchase_weights(lines, self._products)
         ranked = rank_within_reach(top_products(weights, self._k), self._reach, self._k)
         # A user who is left without any candidate is stored too, to withdraw the earlier list.
         lists = users.join(as_lists(ranked), "user_id", "left")

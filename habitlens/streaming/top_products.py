@@ -6,11 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from habitlens.basket import LIST_LENGTH
 from habitlens.basket.history import purchase_weights, top_products
+from habitlens.plans.parallel import task_count
 from habitlens.sources import schemas
 from habitlens.sources.files import child
 from habitlens.sources.stored import StoredTable
 from habitlens.streaming.folded import FoldedTable
-from habitlens.streaming.job import StreamingJob
+from habitlens.streaming.job import StreamingJob, in_batches
+
+# The fewest and the most stored weights that one task adds up.
+TASK_ROWS = (50_000, 500_000)
 
 
 class TopProducts(StreamingJob):
@@ -32,11 +36,14 @@ class TopProducts(StreamingJob):
         return top_products(self.weights.read(), k)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._count)
+        return in_batches(stream, self._count)
 
     def _count(self, lines: DataFrame, batch_id: int) -> None:
         self.weights.add(purchase_weights(lines, self._products), batch_id)
 
 
 def _summed(weights: DataFrame) -> DataFrame:
-    return weights.groupBy("user_id", "product_id").agg(F.sum("weight").alias("weight"))
+    """Each batch has a pair once at most, so little is lost by shuffling before adding up."""
+    pair = ("user_id", "product_id")
+    tasks = task_count(weights.sparkSession, weights.count(), *TASK_ROWS)
+    return weights.repartition(tasks, *pair).groupBy(*pair).agg(F.sum("weight").alias("weight"))

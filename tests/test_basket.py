@@ -238,3 +238,26 @@ def test_sketched_features_are_close_to_the_exact_ones(spark, request, folder):
         known = lines.dropna(subset=column)
         for side in (known[column] < known[median], known[column] > known[median]):
             assert side.groupby(known.product_id).mean().max() <= 0.51
+
+
+def test_an_evaluation_exports_its_prepared_lines_compressed(spark, orders, tmp_path):
+    jobs.evaluate(jobs.Workspace(spark, str(tmp_path)), *orders)
+    parts = {(path.parent.stem, path.suffix) for path in tmp_path.glob("data/*.csv/part-*")}
+    assert parts == {("main", ".gz"), ("train", ".gz"), ("test", ".gz")}
+
+
+def test_prepared_exports_are_whole_and_headed_for_other_readers(spark, tmp_path):
+    lines = [(n // 5, n // 20, n // 5 % 4, 1, 9, 7.0, n % 5, n % 5, 0) for n in range(200)]
+    # This later order has only an unknown product, so it is not the user's last order.
+    lines.append((999, 0, 9, 1, 9, 7.0, 77, 1, 0))
+    catalogue = [{"product_id": n, "aisle_id": n, "department_id": 1} for n in range(5)]
+    workspace = jobs.Workspace(spark, str(tmp_path))
+    workspace.prepare(
+        spark.createDataFrame(lines, schemas.PURCHASES),
+        spark.createDataFrame(catalogue, schemas.PRODUCTS),
+    )
+    workspace.export_prepared()
+    for name, count in {"main": 200, "train": 150, "test": 50}.items():
+        rows = pd.concat(map(pd.read_csv, tmp_path.glob(f"data/{name}.csv/part-*.csv.gz")))
+        assert list(rows.columns) == workspace.lines.read().columns
+        assert list(rows.last_order) == [3] * count

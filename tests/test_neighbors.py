@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,6 +7,7 @@ from hypothesis import strategies as st
 from habitlens.basket import queries, sql
 from habitlens.operators.cell_index import CROWDING, CellIndex
 from habitlens.operators.neighbors import NeighborSearch
+from habitlens.operators.points import Block
 from tests import brute_force
 from tests.comparing import rows_of, run_sql
 
@@ -102,3 +104,31 @@ def test_approximate_product_neighbors_are_nearly_all_right(spark, request, fold
     vectors = run_sql(sql.PRODUCT_VECTORS, tables_dir).to_pandas().set_index("product_id").vector
     offsets = np.stack(vectors[near.product_id]) - np.stack(vectors[near.neighbor_id])
     assert np.allclose(near.distance, np.linalg.norm(offsets, axis=1))
+
+
+@pytest.mark.parametrize("apart", [None, "fold"])
+def test_the_search_stays_exact_when_tiles_are_cut_into_leaves(spark, apart):
+    cloud = Cloud(5, 1500)
+    points = cloud.table(spark)
+    found = NeighborSearch(6, apart=apart, cell_rows=300, leaf_rows=8).join(points, points)
+    distances = brute_force.distances(cloud.dense, cloud.dense).round(9)
+    if apart:
+        distances[cloud.folds[:, None] == cloud.folds] = np.inf
+    assert neighbor_ids(found) == np.argsort(distances, axis=1, kind="stable")[:, :6].tolist()
+
+
+def test_a_query_meets_few_items_of_a_large_tile(monkeypatch):
+    count, pairs, measure = 8000, [], Block.all_squares
+
+    def counting(queries, items):
+        pairs.append(len(queries) * len(items))
+        return measure(queries, items)
+
+    monkeypatch.setattr(Block, "all_squares", counting)
+    places = np.random.default_rng(6).random((count, 2))
+    columns = [np.arange(count), places.tolist(), [[0]] * count, [np.inf] * count, [0] * count]
+    tile = pa.table(columns, ["id", "coordinates", "categories", "radius", "turn"])
+    matches, _ = NeighborSearch(5)._match(tile, tile)
+    found = matches.sort_by("id")["neighbor_id"].to_numpy().reshape(count, 5)
+    assert found[::20].tolist() == brute_force.nearest(places[::20], places, 5).tolist()
+    assert sum(pairs) < count**2 / 10

@@ -15,6 +15,7 @@ from habitlens.plans import staging
 from habitlens.plans.parallel import map_jobs
 from habitlens.workforce.queries import staff_leaver_profiles
 from tests.comparing import plan_of
+from tests.shuffling import NO_BROADCAST, shuffled
 
 
 @pytest.fixture
@@ -130,3 +131,34 @@ def test_parallel_jobs_keep_their_order_and_pass_failures_on(spark):
     assert map_jobs(spark, lambda size: spark.range(size).count(), range(8)) == list(range(8))
     with pytest.raises(ZeroDivisionError):
         map_jobs(spark, lambda size: 1 / size, range(8))
+
+
+def test_large_updates_shuffle_only_the_rows_that_they_may_replace(spark, configure):
+    configure(NO_BROADCAST)
+    table = spark.range(300_000).selectExpr("id", "0 AS value")
+    updates = spark.range(0, 300_020, 20).selectExpr("id", "1 AS value", "1 AS file_no")
+    merged = merge.upsert(table, updates, ["id"])
+    assert 0 < shuffled(merged).rows < 35_000
+    assert dict(merged.groupBy("value").count().collect()) == {0: 285_000, 1: 15_001}
+
+
+def test_candidates_that_cannot_make_a_list_are_not_shuffled(spark, configure):
+    configure(NO_BROADCAST)
+    seeds = spark.range(10_000).selectExpr("id div 10 user_id", "id % 10 product_id", "1 weight")
+    neighbors = spark.range(100).selectExpr(
+        "id % 10 AS product_id", "id AS neighbor_id", "double(id div 10) AS distance"
+    )
+    ranked = lists.rank_candidates(seeds, neighbors, 10)
+    assert 0 < shuffled(ranked).size < 10_000 * 250
+    assert [row.products for row in lists.as_lists(ranked).collect()] == [list(range(10))] * 1000
+    one_short = lists.rank_candidates(seeds, neighbors.where("product_id > 0"), 10)
+    assert lists.as_lists(one_short).first().products == [*range(1, 10), 11]
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_recency_keeps_the_lines_of_a_user_together(spark, configure):
+    configure(NO_BROADCAST)
+    lines = spark.range(600).selectExpr("id div 6 AS user_id", "int(id % 6 * 2) AS order_number")
+    rows = history.with_recency(lines, 3).select("*", F.spark_partition_id()).collect()
+    assert {row[1:3] for row in rows} == {(10, 1), (8, 2), (6, 3), (4, 4), (2, 4), (0, 4)}
+    assert len(rows) == 600 and len({(row.user_id, row[-1]) for row in rows}) == 100

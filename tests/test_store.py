@@ -11,6 +11,7 @@ from habitlens.store import exports, queries, sql
 from habitlens.store.tables import Store
 from habitlens.store.updates import PRODUCTS
 from tests.comparing import assert_matches_sql, rows_of
+from tests.shuffling import NO_BROADCAST, long_history
 
 STATED = {
     queries.merge_purchases: sql.MERGED_PURCHASES,
@@ -131,3 +132,13 @@ def test_narrowing_never_changes_an_integer(spark, tmp_path):
     written = read_table(spark, str(tmp_path), "lines")
     assert written.dtypes == [("id", "bigint"), ("fits", "int"), ("lowest", "int"), ("x", "float")]
     assert rows_of(written) == rows_of(lines)
+
+
+def test_a_large_merge_leaves_the_untouched_lines_in_their_order(spark, tmp_path, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    history = write_table(long_history(spark), str(tmp_path), "purchases")
+    updates = history.where("order_id < 15000").withColumn("file_no", F.lit(1))
+    merged = Store(spark, str(tmp_path / "store"), str(tmp_path)).merge("purchases", updates)
+    stayed = merged.where("file_no IS NULL").select("order_id").toArrow().to_pandas().order_id
+    assert sorted(stayed) == list(range(15_000, 300_000)) and merged.count() == 300_000
+    assert (stayed.diff() == 1).mean() > 0.95

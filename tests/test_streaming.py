@@ -18,6 +18,7 @@ from habitlens.churn.scoring import ChurnModel
 from habitlens.courses import sql as courses_sql
 from habitlens.courses.facts import SCHOOL_TABLES, School
 from habitlens.engagement.sql import LATEST_POSTS
+from habitlens.operators import key_filter, merge
 from habitlens.plans.staging import shared_folder
 from habitlens.sources.parquet import read_table, read_tables, table_path
 from habitlens.sources.stored import StoredTable
@@ -32,6 +33,7 @@ from habitlens.streaming.top_products import TopProducts
 from tests import brute_force
 from tests.awkward import BODIES_AND_POSTS
 from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.shuffling import NO_BROADCAST, long_history, shuffled
 
 
 def shuffled_thirds(tables_dir, name):
@@ -167,3 +169,46 @@ def test_a_folded_table_compacts_itself_and_ignores_replays(spark, tmp_path):
         assert totals.table.version().folders[0] == first
     assert len(totals.table.version().folders) == 2
     assert rows_of(totals.read()) == [(60,)]
+
+
+def test_lists_take_a_users_history_without_shuffling_the_rest(
+    spark, awkward_dir, tmp_path, configure, monkeypatch
+):
+    orders = read_tables(spark, awkward_dir, "purchases", "products")
+    model = Recommender(spark, str(tmp_path / "model")).train(*orders)
+    job = BasketLists(spark, str(tmp_path / "job"), awkward_dir, model.folder)
+    moved, upsert = [], merge.upsert
+
+    def watched(stored, updates, key):
+        moved.append(shuffled(stored).rows)
+        return upsert(stored, updates, key)
+
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(merge, "upsert", watched)
+    monkeypatch.setattr(key_filter, "BROADCAST_KEYS", 0)
+    read_table(spark, awkward_dir, "store_updates").write.parquet(str(tmp_path / "files"))
+    job.catch_up(str(tmp_path / "files"))
+    assert moved == [0]
+    assert_matches_sql(job.result(), LISTS_BETWEEN_TRAININGS, awkward_dir)
+
+
+def test_many_streamed_updates_do_not_shuffle_the_history(spark, tmp_path, configure):
+    configure(NO_BROADCAST)
+    long_history(spark).write.parquet(table_path(str(tmp_path), "purchases"))
+    updates = long_history(spark).selectExpr("*", "1 AS file_no", "'purchases' AS target_table")
+    updates.where("order_id % 20 = 0").write.parquet(str(tmp_path / "files"))
+    job = StoreUpdates(spark, str(tmp_path / "job"), str(tmp_path))
+    job.catch_up(str(tmp_path / "files"))
+    merged = job.result()
+    assert 0 < shuffled(merged).rows < 35_000
+    assert dict(merged.groupBy("file_no").count().collect()) == {None: 285_000, 1: 15_000}
+
+
+def test_more_stored_weights_are_added_up_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("habitlens.streaming.top_products.TASK_ROWS", (100, 100))
+    job = TopProducts(spark, str(tmp_path), spark.range(10).toDF("product_id"))
+    batch = spark.range(1000).selectExpr("id div 10 user_id", "id % 10 product_id", "1L weight")
+    for number in range(3):
+        job.weights.add(batch, number)
+        assert job.weights.read().rdd.getNumPartitions() == 10 * (number + 1)
+    assert rows_of(job.result(), "weight") == [(3,)] * 1000
