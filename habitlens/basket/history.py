@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from habitlens.basket import LIST_LENGTH
 from habitlens.operators.bundles import count_in_bundles
 from habitlens.operators.key_filter import with_known_keys
+from habitlens.operators.lookup import attach
 from habitlens.operators.ranking import top_k_within
 from habitlens.plans.parallel import run_jobs
 from habitlens.plans.staging import lookup_table, materialize
@@ -24,15 +25,16 @@ def known_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def catalogued_lines(purchases: DataFrame, products: DataFrame, *carry: str) -> DataFrame:
     """The order lines of known products, with their aisle and department, and then ``carry``."""
-    joined = purchases.select(*schemas.PURCHASES.names, *carry).join(products, "product_id")
+    shelves = products.select("product_id", *SHELF).dropna(subset="product_id")
+    joined = attach(purchases.select(*schemas.PURCHASES.names, *carry), shelves, "product_id")
     return joined.select(*schemas.PURCHASES.names, *SHELF, *carry)
 
 
 def prepared_lines(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The catalogued lines with their ``last_order`` and ``split``.
 
-    The shelf comes last: a join by product scatters each order, and scattered lines take much more
-    room in a later shuffle.
+    The shelf comes last: a catalogue too large to broadcast scatters each order, and scattered
+    lines take much more room in a later shuffle.
     """
     known = known_lines(purchases.select(*schemas.PURCHASES.names), products)
     return catalogued_lines(hold_out_last_orders(known), products, "last_order", "split")
@@ -44,9 +46,9 @@ def hold_out_last_orders(lines: DataFrame) -> DataFrame:
     The last orders are aggregated and joined back, because a window would send all lines of a
     shared account to one task.
     """
-    last = materialize(lines.groupBy("user_id").agg(F.max("order_number").alias("last_order")))
+    last = lines.groupBy("user_id").agg(F.max("order_number").alias("last_order"))
     split = F.when(F.col("order_number") == F.col("last_order"), "test").otherwise("train")
-    return lines.join(last, "user_id").select(*lines.columns, "last_order", split.alias("split"))
+    return attach(lines, last.dropna(subset="user_id"), "user_id").withColumn("split", split)
 
 
 def with_recency(lines: DataFrame, depth: int) -> DataFrame:
