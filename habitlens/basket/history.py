@@ -9,7 +9,7 @@ from habitlens.operators.key_filter import with_known_keys
 from habitlens.operators.lookup import attach
 from habitlens.operators.ranking import top_k_within
 from habitlens.plans.parallel import run_jobs
-from habitlens.plans.staging import lookup_table, materialize
+from habitlens.plans.staging import lookup_table
 from habitlens.sources import schemas
 
 SHELF = ("aisle_id", "department_id")
@@ -55,11 +55,15 @@ def with_recency(lines: DataFrame, depth: int) -> DataFrame:
     """Add ``recency``: 1 for a user's last order, 2 for the one before, up to ``depth + 1``."""
     orders = lines.select("user_id", "order_number").distinct()
     latest = top_k_within(orders, ["user_id"], [F.desc("order_number")], depth)
-    numbers = F.sort_array(F.collect_list("order_number"), asc=False).alias("latest")
+    names = [f"_latest_{rank}" for rank in range(1, depth + 1)]
+    numbers = (
+        F.max(F.when(F.col("rank") == rank, F.col("order_number"))).alias(name)
+        for rank, name in enumerate(names, start=1)
+    )
     # Joining by user alone keeps their lines together, so repeats are counted before a shuffle.
-    joined = lines.join(materialize(latest.groupBy("user_id").agg(numbers)), "user_id", "left")
-    place = F.array_position("latest", F.col("order_number")).cast("int")
-    recency = F.when(place > 0, place).otherwise(depth + 1)
+    joined = attach(lines, latest.groupBy("user_id").agg(*numbers), "user_id")
+    place = F.array_position(F.array(*names), F.col("order_number")).cast("int")
+    recency = F.when(F.col("user_id").isNotNull() & (place > 0), place).otherwise(depth + 1)
     return joined.select(*lines.columns, recency.alias("recency"))
 
 

@@ -32,3 +32,12 @@ def test_preparing_shuffles_no_order_lines(spark, configure):
     lines = history.prepared_lines(long_history(spark), catalogue(spark))
     assert shuffled(lines).rows < 5_000
     assert lines.where("aisle_id = product_id % 7 AND split = 'test'").count() == 300_000
+
+
+def test_numbering_recent_orders_shuffles_no_order_lines(spark, configure):
+    configure(EVERY_TABLE_IS_LARGE)
+    lines = spark.range(60_000).selectExpr("nullif(id div 60, 0) user_id", "id % 6 order_number")
+    numbered = history.with_recency(lines, 3)
+    assert shuffled(numbered).rows < 2_000
+    counts = dict(numbered.groupBy("recency").count().collect())
+    assert counts == {1: 9_990, 2: 9_990, 3: 9_990, 4: 30_030}
