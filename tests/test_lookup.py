@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from habitlens.basket import history
+from habitlens.basket import history, jobs
 from habitlens.operators import lookup
 from tests.shuffling import long_history, shuffled
 
@@ -41,3 +41,13 @@ def test_numbering_recent_orders_shuffles_no_order_lines(spark, configure):
     assert shuffled(numbered).rows < 2_000
     counts = dict(numbered.groupBy("recency").count().collect())
     assert counts == {1: 9_990, 2: 9_990, 3: 9_990, 4: 30_030}
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_prepared_lines_are_exported_in_the_order_that_they_came_in(spark, configure, tmp_path):
+    configure(EVERY_TABLE_IS_LARGE)
+    workspace = jobs.Workspace(spark, str(tmp_path))
+    products = catalogue(spark).selectExpr("*", "'' product_name", "'' aisle", "'' department")
+    workspace.prepare(long_history(spark).where("order_id < 5000"), products)
+    workspace.export_prepared()
+    assert [row.order_id for row in workspace.read_exported().collect()] == list(range(5000))
