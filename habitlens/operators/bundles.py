@@ -37,7 +37,8 @@ def count_in_bundles(
     also gets the ``sums``. Groups that agree in ``together``, which must follow from their keys,
     share a ``BUNDLE``, and the result is partitioned by that.
     """
-    tasks, chunk_rows = task_count(rows.sparkSession, size, *TASK_ROWS), CHUNK_ROWS
+    # After a single partition, Spark would run every later grouping and window in that one task.
+    tasks, chunk_rows = max(2, task_count(rows.sparkSession, size, *TASK_ROWS)), CHUNK_ROWS
     keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
     totals = [F.sum(name).alias(name) for name in sums]
     fields = rows.groupBy(*keys).agg(F.count("*").cast("int").alias("count"), *totals).schema
