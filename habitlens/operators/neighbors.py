@@ -108,7 +108,7 @@ class NeighborSearch:
         setting_out = {"radius": F.lit(np.inf), "turn": F.lit(0)}
         queries = queries.select("id", *position).withColumns(setting_out)
         items = items.select("id", *position, *self.carry)
-        items = materialize(top_k_within(items, position, ["id"], self.k).drop("rank"))
+        items = materialize(_first_copies(items, position, self.k))
         count, fewest = items.count(), max(_FEWEST_CELL_SAMPLES, 2 * self.k)
         if count <= self.cell_rows:
             return self._visit(*(side.withColumn("cell", F.lit(0)) for side in (queries, items)))
@@ -233,6 +233,15 @@ class NeighborSearch:
             yield part.start + rows, columns
 
 
+def _first_copies(items: DataFrame, position: list[str], k: int) -> DataFrame:
+    """Of the items at each position, the ``k`` with the smallest ids.
+
+    A hash leads the sort, because comparing two arrays of doubles makes Spark rebuild both.
+    """
+    hashed = items.withColumn("_digest", F.xxhash64(*position))
+    return top_k_within(hashed, ["_digest", *position], ["id"], k).select(*items.columns)
+
+
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(leaves, kind="stable")
     names, starts = np.unique(leaves[order], return_index=True)

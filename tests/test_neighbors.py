@@ -5,9 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from habitlens.basket import queries, sql
+from habitlens.operators import neighbors
 from habitlens.operators.cell_index import CROWDING, CellIndex
 from habitlens.operators.neighbors import NeighborSearch
 from habitlens.operators.points import Block
+from habitlens.operators.ranking import top_k_within
 from tests import brute_force
 from tests.comparing import rows_of, run_sql
 
@@ -52,6 +54,24 @@ def test_join_equals_brute_force_for_any_layout(spark, seed, k, cell_rows, block
     assert neighbor_ids(found) == brute_force.nearest(asked.dense, known.dense, k).tolist()
 
 
+def test_copies_are_reduced_by_a_sort_that_a_number_leads(spark, monkeypatch):
+    reductions = []
+
+    def watched(rows, keys, order, k):
+        best = top_k_within(rows, keys, order, k)
+        if "coordinates" in keys:
+            reductions.append(best.toPandas()[keys[0]])
+        return best
+
+    monkeypatch.setattr(neighbors, "top_k_within", watched)
+    cloud = Cloud(1, 600)
+    NeighborSearch(4).graph(cloud.table(spark))
+    _, copies = np.unique(cloud.dense, axis=0, return_counts=True)
+    (leading_key,) = reductions
+    assert leading_key.dtype == np.int64
+    assert sorted(leading_key.value_counts()) == sorted(copies.clip(max=4))
+
+
 def test_a_point_is_its_own_first_neighbor_even_among_copies(spark):
     cloud = Cloud(1, 600)
     graph = NeighborSearch(4, cell_rows=50).graph(cloud.table(spark)).orderBy("id", "rank")
