@@ -175,6 +175,17 @@ def test_comparison_scores_the_written_predictions(spark, medium_dir, tmp_path):
         assert row.roc_auc >= row.baseline_auc - allowance
 
 
+def test_compared_models_share_one_copy_of_the_training_rows(split, tmp_path, monkeypatch):
+    made, train = [], train_rows(split)
+    monkeypatch.setattr(classifiers, "checkpoint", lambda rows: made.append(1) or checkpoint(rows))
+    models = {"tree": classifiers.DecisionTree(2), "forest": classifiers.RandomForest(3, 2)}
+    comparison.write_predictions(models, train, split, str(tmp_path))
+    assert len(made) == 1
+    assert not list(Path(shared_folder(split.sparkSession)).glob("*/rdd-*"))
+    alone = models["forest"].fit(train)(split).toPandas().sort_values("id")
+    assert list(written_predictions(tmp_path, "forest").probability) == list(alone.probability)
+
+
 def test_prediction_profile_bins_the_written_predictions(split, tmp_path):
     profile = comparison.prediction_profile(split, str(tmp_path), QUICK_MODELS).toPandas()
     predictions = [written_predictions(tmp_path, model) for model in QUICK_MODELS]
